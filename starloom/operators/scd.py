@@ -278,17 +278,20 @@ def scd2_replay(
     spans = changes.withColumn("end_idx", F.lead("idx").over(ordered)).filter(
         F.col("state").isNotNull()
     )
-    sets = rows.select(*spec.columns, "_h").dropDuplicates([*nk, "_h"])
+    sets = rows.select(*[F.col(c).alias(f"_set_{c}") for c in spec.columns], "_h").dropDuplicates(
+        [*[f"_set_{c}" for c in nk], "_h"]
+    )
     cond = F.col("state") == F.col("_h")
     for c in nk:
-        cond = cond & spans[c].eqNullSafe(sets[c])
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_set_{c}"))
     starts = indexed.select(F.col("idx").alias("_si"), F.col("run_date").alias("start_date"))
     ends = indexed.select(
         F.col("idx").alias("_ei"), F.date_sub("run_date", 1).alias("end_date")
     )
     versioned = (
-        spans.join(sets, cond, "inner")
-        .select(*[sets[c] for c in spec.columns], "idx", "end_idx")
+        spans.select(*nk, "state", "idx", "end_idx")
+        .join(sets, cond, "inner")
+        .select(*[F.col(f"_set_{c}").alias(c) for c in spec.columns], "idx", "end_idx")
         .join(F.broadcast(starts), F.col("idx") == F.col("_si"), "inner")
         .join(F.broadcast(ends), F.col("end_idx") == F.col("_ei"), "left")
         .select(*spec.columns, "start_date", "end_date")

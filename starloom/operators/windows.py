@@ -9,7 +9,8 @@ aggregates in two levels instead:
 1. rows are pre-aggregated to distinct ``(group, order)`` tuples (map-side
    combine),
 2. the tuples are range-partitioned on ``(group, order)``, which splits a hot
-   group across many partitions, and materialised so partition ids are fixed,
+   group across many partitions, and written once to the shared folder so
+   partition ids stay fixed however often the plan is re-read,
 3. each partition computes its local prefix, and a small table of per
    partition totals gives every partition the total of everything before it.
 
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import ensure_checkpoint_dir
+from starloom.session import new_run_dir
 
 _PID = "_range_partition"
 _AGGS = {"sum": F.sum, "max": F.max}
@@ -59,18 +60,18 @@ def group_prefix(
     group; 0 for sums, NULL for max when there are none).
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     keys = list(partition_by) + list(order_by)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     flags = [ascending] * len(order_by) if isinstance(ascending, bool) else list(ascending)
     tuples = df.groupBy(*keys).agg(
         *[_AGGS[kind](col).alias(f"{name}_at") for name, (kind, col) in measures.items()]
     )
-    ranged = (
-        tuples.repartitionByRange(n, *_sort_orders(keys, [True] * len(partition_by) + flags))
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint()
-    )
+    # Materialised once so every later read sees the same partition ids.
+    path = new_run_dir(spark, "prefix")
+    tuples.repartitionByRange(
+        n, *_sort_orders(keys, [True] * len(partition_by) + flags)
+    ).withColumn(_PID, F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     local_w = (
         Window.partitionBy(_PID, *partition_by)
         .orderBy(*_sort_orders(order_by, flags))

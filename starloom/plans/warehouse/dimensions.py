@@ -209,10 +209,9 @@ def customer_history(src: Sources, run_dates: DataFrame | None = None) -> DataFr
             .filter(F.col("run_date").isNotNull())
             .distinct()
         )
-    flat = extract.flatten_customers(versions, src)
-    staged = customers_image(
-        flat,
-        F.to_date(versions["valid_from"]).alias("from_date"),
-        F.to_date(versions["valid_to"]).alias("to_date"),
+    dated = versions.withColumns(
+        {"from_date": F.to_date("valid_from"), "to_date": F.to_date("valid_to")}
     )
+    flat = extract.flatten_customers(dated, src)
+    staged = customers_image(flat, "from_date", "to_date")
     return scd2_replay(staged, run_dates, CUSTOMERS)

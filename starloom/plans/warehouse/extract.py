@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from starloom.sources.snapshots import (
     as_date,
-    bounded_broadcast,
     latest_order_lines,
     snapshot_as_of,
     valid_on,
@@ -52,20 +51,20 @@ COLOR_LIST = "color"
 
 def code_names(src: Sources, list_name: str, prefix: str) -> DataFrame:
     """``(code_id, code_name)`` of one code list, broadcast (the lists do not grow)."""
-    codes = src.code_lists.filter(F.col("list_name") == list_name).select(
+    codes = src.reference("code_lists").filter(F.col("list_name") == list_name)
+    return codes.select(
         F.col("code_id").alias(f"{prefix}_code_id"), F.col("code_name").alias(f"{prefix}_code_name")
     )
-    return bounded_broadcast(codes)
 
 
 def places(src: Sources) -> DataFrame:
     """City with its province and country: one row per ``city_id``."""
-    provinces = src.state_provinces.select(
+    provinces = src.reference("state_provinces").select(
         "state_province_id", "state_province_code", "state_province_name", "country_name",
         "formal_name",
     )
-    joined = src.cities.select("city_id", "city_name", "state_province_id").join(
-        bounded_broadcast(provinces), "state_province_id", "left"
+    joined = src.reference("cities").select("city_id", "city_name", "state_province_id").join(
+        provinces, "state_province_id", "left"
     )
     return joined.drop("state_province_id")
 
@@ -77,7 +76,7 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
 def flatten_customers(rows: DataFrame, src: Sources) -> DataFrame:
     """Customer rows with category and delivery/postal place columns (all lookups optional)."""
     cats = code_names(src, CUSTOMER_CATEGORY_LIST, "cat")
-    place = bounded_broadcast(places(src))
+    place = places(src)
     delivery = _prefixed(place, "delivery_")
     postal = _prefixed(place, "postal_")
     return (
@@ -119,11 +118,21 @@ def extract_suppliers(src: Sources, run_date: dt.date | str) -> DataFrame:
     )
 
 
-def orders_in_range(src: Sources, first: dt.date | str, last: dt.date | str) -> DataFrame:
-    """Orders dated in ``[first, last]``, repeated rows once (the date filter reaches the scan)."""
-    return src.sales_orders.filter(
-        F.col("order_date").between(F.lit(as_date(first)), F.lit(as_date(last)))
-    ).dropDuplicates(["order_id"])
+def orders_in_range(
+    src: Sources,
+    first: dt.date | str,
+    last: dt.date | str,
+    days: list[dt.date] | None = None,
+) -> DataFrame:
+    """Orders dated in ``[first, last]`` (and in ``days`` when given), repeated rows once.
+
+    Both conditions are plain comparisons with literals, so they reach the
+    Parquet scan as pushed filters.
+    """
+    cond = F.col("order_date").between(F.lit(as_date(first)), F.lit(as_date(last)))
+    if days is not None:
+        cond = cond & F.col("order_date").isin([as_date(d) for d in days])
+    return src.sales_orders.filter(cond).dropDuplicates(["order_id"])
 
 
 def lines_of_orders(src: Sources, orders: DataFrame) -> DataFrame:
@@ -140,6 +149,25 @@ def lines_of_orders(src: Sources, orders: DataFrame) -> DataFrame:
     return latest.join(order_ids, "order_id", "left_semi")
 
 
+def staged_rows_per_day(
+    src: Sources, first: dt.date | str, last: dt.date | str
+) -> DataFrame:
+    """``(order_date, staged_rows)``: rows the orders stage holds per day (days with orders).
+
+    An order stages one row per latest line, or one row when it has none, so
+    the count needs no name lookups.
+    """
+    orders = orders_in_range(src, first, last).select("order_id", "order_date")
+    per_order = lines_of_orders(src, orders).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines")
+    )
+    return (
+        orders.join(per_order, "order_id", "left")
+        .groupBy("order_date")
+        .agg(F.sum(F.greatest(F.coalesce("_lines", F.lit(0)), F.lit(1))).cast("long").alias("staged_rows"))
+    )
+
+
 def _as_of(left: DataFrame, versions: DataFrame, id_col: str, left_id: str, cols: list[str], tag: str):
     """Left-join each row to the version of ``versions`` valid on its ``order_date``."""
     v = version_intervals(versions, id_col).select(
@@ -154,14 +182,19 @@ def _as_of(left: DataFrame, versions: DataFrame, id_col: str, left_id: str, cols
     return left.join(v, cond, "left")
 
 
-def staged_orders(src: Sources, first: dt.date | str, last: dt.date | str) -> DataFrame:
+def staged_orders(
+    src: Sources,
+    first: dt.date | str,
+    last: dt.date | str,
+    days: list[dt.date] | None = None,
+) -> DataFrame:
     """The orders stage for ``[first, last]`` without the emptiness guard.
 
     One row per (order, latest line); an order without lines gives one row
     with NULL line columns. Names come from the master versions valid on the
     order date; unknown or NULL ids give NULL names and keep the row.
     """
-    orders = orders_in_range(src, first, last).select(
+    orders = orders_in_range(src, first, last, days).select(
         "order_id", "order_date", "customer_id", "salesperson_person_id"
     )
     lines = lines_of_orders(src, orders).select(
@@ -170,7 +203,7 @@ def staged_orders(src: Sources, first: dt.date | str, last: dt.date | str) -> Da
     rows = orders.join(lines, "order_id", "left")
     rows = _as_of(rows, src.customer_accounts, "customer_id", "customer_id",
                   ["customer_name", "delivery_city_id"], "cust")
-    place = _prefixed(bounded_broadcast(places(src)), "p_")
+    place = _prefixed(places(src), "p_")
     rows = rows.join(place, rows["cust_delivery_city_id"] == place["p_city_id"], "left")
     rows = _as_of(rows, src.stock_items, "stock_item_id", "stock_item_id",
                   ["stock_item_name", "supplier_id"], "item")

@@ -2,24 +2,311 @@
 
 Each function takes the Spark session and the folder holding the source
 tables (one Parquet file per table) and returns the job's result. Jobs that
-write (stages, dimension snapshots, fact partitions) write under the shared
-folder named by ``spark.checkpoint.dir`` unless given a target folder.
+write (stages, dimension snapshots, fact partitions) write under ``target``
+when given, else under a new folder in the shared folder named by
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.operators.history import history_violations
+from starloom.plans.warehouse import dimensions as dm
+from starloom.plans.warehouse import extract as ex
 from starloom.plans.warehouse import report
+from starloom.plans.warehouse.facts import build_order_facts as build_facts
+from starloom.plans.warehouse.load import (
+    EMPTY_DAY,
+    LOADED,
+    Warehouse,
+    batches,
+    day_range,
+)
+from starloom.session import new_run_dir
+from starloom.sources.sinks import SnapshotStore, replace_table, require_rows
+from starloom.sources.snapshots import as_date, snapshot_as_of
 from starloom.sources.tables import Sources
 
+FIRST_DAY = report.DEFAULT_FIRST_DAY
+LAST_DAY = report.DEFAULT_LAST_DAY
+RUN_DATE = dt.date(2024, 12, 31)
+DAYS_PER_BATCH = 366
+
+
+def _stage(spark: SparkSession, name: str, guard: DataFrame, stage: DataFrame, target: str | None):
+    """Fail with 50001 before touching the stage when ``guard`` is empty; else replace it."""
+    require_rows(guard, name)
+    path = f"{target or new_run_dir(spark, 'stage')}/{name}"
+    replace_table(stage, path)
+    return spark.read.parquet(path)
+
+
+# Extracts -------------------------------------------------------------------------
+
+
+def extract_customers(spark, source_dir, run_date=RUN_DATE, target=None) -> DataFrame:
+    src = Sources(spark, source_dir)
+    guard = snapshot_as_of(src.customer_accounts, run_date, ["customer_id", "valid_from"])
+    return _stage(spark, "customers_stage", guard, ex.extract_customers(src, run_date), target)
+
+
+def extract_products(spark, source_dir, run_date=RUN_DATE, target=None) -> DataFrame:
+    src = Sources(spark, source_dir)
+    guard = snapshot_as_of(src.stock_items, run_date, ["stock_item_id", "valid_from"])
+    return _stage(spark, "products_stage", guard, ex.extract_products(src, run_date), target)
+
+
+def extract_salespeople(spark, source_dir, run_date=RUN_DATE, target=None) -> DataFrame:
+    src = Sources(spark, source_dir)
+    stage = ex.extract_salespeople(src, run_date)
+    return _stage(spark, "salespeople_stage", stage, stage, target)
+
+
+def extract_suppliers(spark, source_dir, run_date=RUN_DATE, target=None) -> DataFrame:
+    src = Sources(spark, source_dir)
+    guard = snapshot_as_of(src.supplier_accounts, run_date, ["supplier_id", "valid_from"])
+    return _stage(spark, "suppliers_stage", guard, ex.extract_suppliers(src, run_date), target)
+
+
+def extract_orders(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, target=None) -> DataFrame:
+    src = Sources(spark, source_dir)
+    guard = ex.orders_in_range(src, first, last)
+    return _stage(spark, "orders_stage", guard, ex.staged_orders(src, first, last), target)
+
+
+def extract_row_guard(spark, source_dir, first=FIRST_DAY, last=LAST_DAY) -> DataFrame:
+    """Per day of the range: rows a one-day orders extract would stage, and its status."""
+    src = Sources(spark, source_dir)
+    counts = ex.staged_rows_per_day(src, first, last)
+    staged = F.coalesce(F.col("staged_rows"), F.lit(0)).cast("long")
+    return day_range(spark, first, last).join(counts, "order_date", "left").select(
+        "order_date",
+        staged.alias("staged_rows"),
+        F.when(staged > 0, F.lit("ok")).otherwise(F.lit(EMPTY_DAY)).alias("status"),
+    )
+
+
+# Dimensions -----------------------------------------------------------------------
+
+_DIM_COLUMNS = {
+    dm.CUSTOMERS.name: [dm.CUSTOMERS.key, *dm.CUSTOMERS.columns, "start_date", "end_date"],
+    dm.PRODUCTS.name: [dm.PRODUCTS.key, *dm.PRODUCTS.columns, "start_date", "end_date"],
+    dm.SUPPLIERS.name: [dm.SUPPLIERS.key, *dm.SUPPLIERS.columns, "start_date", "end_date"],
+    dm.CITIES.name: [
+        "city_key", "city_name", "state_prov_code", "state_prov_name", "country_name",
+        "country_formal_name",
+    ],
+    dm.SALESPEOPLE.name: [dm.SALESPEOPLE.key, *dm.SALESPEOPLE.columns],
+}
+
+
+def _run(spark, source_dir, spec, run_dates, target) -> DataFrame:
+    store = SnapshotStore(spark, target or new_run_dir(spark, spec.name))
+    result = dm.run_dimension(Sources(spark, source_dir), spec, run_dates, store)
+    return result.dimension.select(*_DIM_COLUMNS[spec.name])
+
+
+def scd2_customers(spark, source_dir, run_dates: Sequence = dm.DEFAULT_RUN_DATES, target=None):
+    return _run(spark, source_dir, dm.CUSTOMERS, run_dates, target)
+
+
+def scd2_products(spark, source_dir, run_dates: Sequence = dm.DEFAULT_RUN_DATES, target=None):
+    return _run(spark, source_dir, dm.PRODUCTS, run_dates, target)
+
+
+def scd2_suppliers(spark, source_dir, run_dates: Sequence = dm.DEFAULT_RUN_DATES, target=None):
+    return _run(spark, source_dir, dm.SUPPLIERS, run_dates, target)
+
+
+def scd1_cities(spark, source_dir, run_dates: Sequence = dm.DEFAULT_RUN_DATES, target=None):
+    return _run(spark, source_dir, dm.CITIES, run_dates, target)
+
+
+def scd1_salespeople(spark, source_dir, run_dates: Sequence = dm.DEFAULT_RUN_DATES, target=None):
+    return _run(spark, source_dir, dm.SALESPEOPLE, run_dates, target)
+
+
+def backfill_customer_history(spark, source_dir) -> DataFrame:
+    """Customer history replayed over every date a customer version starts or ends."""
+    history = dm.customer_history(Sources(spark, source_dir))
+    return history.select(
+        "customer_key", "customer_name", "customer_category_name", "delivery_city_name",
+        "start_date", "end_date",
+    )
+
+
+def current_dimension_members(spark, source_dir) -> DataFrame:
+    """Current rows of the three Type 2 dimensions after the default runs."""
+    parts = []
+    for spec, label in ((dm.CUSTOMERS, "customers"), (dm.PRODUCTS, "products"),
+                        (dm.SUPPLIERS, "suppliers")):
+        dim = _run(spark, source_dir, spec, dm.DEFAULT_RUN_DATES, None)
+        parts.append(
+            dim.filter(F.col("end_date").isNull()).select(
+                F.lit(label).alias("dimension"),
+                F.col(spec.natural_key[0]).alias("natural_key"),
+                "start_date",
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+AS_OF_DATE = dt.date(2024, 6, 30)
+
+
+def dimension_as_of(spark, source_dir, as_of=AS_OF_DATE) -> DataFrame:
+    """Each customer name resolved to the version of the customer dimension valid on ``as_of``."""
+    dim = scd2_customers(spark, source_dir)
+    day = F.lit(as_date(as_of))
+    return dim.filter(
+        (F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") >= day))
+    ).select("customer_name", "customer_key", "customer_category_name", "start_date", "end_date")
+
+
+def check_dimension_history(spark, source_dir) -> DataFrame:
+    dim = scd2_customers(spark, source_dir)
+    return history_violations(dim, dm.CUSTOMERS.key, dm.CUSTOMERS.natural_key)
+
+
+# Facts and loads ------------------------------------------------------------------
+
+
+def build_order_facts(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_date=RUN_DATE):
+    src = Sources(spark, source_dir)
+    return build_facts(ex.staged_orders(src, first, last), dm.first_load_all(src, run_date)).facts
+
+
+def order_fact_rejects(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_date=RUN_DATE):
+    src = Sources(spark, source_dir)
+    return build_facts(ex.staged_orders(src, first, last), dm.first_load_all(src, run_date)).rejects
+
+
+def load_dimensions(spark, source_dir, run_date=RUN_DATE, target=None) -> DataFrame:
+    """Upsert the five prepared dimension images; one status row per dimension."""
+    wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
+    results = wh.load_dimensions(Sources(spark, source_dir), run_date)
+    return spark.createDataFrame(
+        [(r.dimension, r.rows, r.current_rows, r.status) for r in results],
+        "dimension string, rows bigint, current_rows bigint, status string",
+    )
+
+
+def _ensure_dimensions(wh: Warehouse, src: Sources, run_date) -> None:
+    if not wh.has_dimensions():
+        failed = [r.dimension for r in wh.load_dimensions(src, run_date, [as_date(run_date)])
+                  if r.status != LOADED]
+        if failed:
+            raise RuntimeError(f"dimensions failed validation: {', '.join(failed)}")
+
+
+def _load_range(wh: Warehouse, src: Sources, first, last, skip_completed: bool,
+                days_per_batch: int) -> None:
+    days = [as_date(first) + dt.timedelta(days=i)
+            for i in range((as_date(last) - as_date(first)).days + 1)]
+    if skip_completed:
+        done = wh.completed_days()
+        days = [d for d in days if d not in done]
+    for group in batches(days, days_per_batch):
+        contiguous = (group[-1] - group[0]).days == len(group) - 1
+        wh.load_days(src, group[0], group[-1], None if contiguous else group)
+
+
+def _facts_between(wh: Warehouse, first, last) -> DataFrame:
+    facts = wh.visible_facts()
+    lo = int(as_date(first).strftime("%Y%m%d"))
+    hi = int(as_date(last).strftime("%Y%m%d"))
+    return facts.filter(F.col("date_key").between(lo, hi))
+
+
+def load_order_facts(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_date=RUN_DATE,
+                     target=None, days_per_batch=DAYS_PER_BATCH) -> DataFrame:
+    """Replace the facts of every day of ``[first, last]``; return those days' facts."""
+    src = Sources(spark, source_dir)
+    wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
+    _ensure_dimensions(wh, src, run_date)
+    _load_range(wh, src, first, last, False, days_per_batch)
+    return _facts_between(wh, first, last)
+
+
+def daily_warehouse_load(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_date=None,
+                         target=None, days_per_batch=DAYS_PER_BATCH) -> DataFrame:
+    """Dimensions once at ``run_date`` (default ``last``), then date rows and facts by day.
+
+    Days without orders are logged as error 50001 and the load continues.
+    Returns the fact table afterwards.
+    """
+    src = Sources(spark, source_dir)
+    wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
+    _ensure_dimensions(wh, src, run_date or last)
+    _load_range(wh, src, first, last, False, days_per_batch)
+    return wh.visible_facts()
+
+
+def resume_warehouse_load(spark, source_dir, target, first=FIRST_DAY, last=LAST_DAY,
+                          run_date=None, days_per_batch=DAYS_PER_BATCH) -> DataFrame:
+    """Finish a stopped daily load in ``target``: skip logged days, (re)load the rest.
+
+    A day whose facts were partly written has no log row for that load, so
+    it is loaded again and replaced whole; its stray rows were never visible.
+    """
+    src = Sources(spark, source_dir)
+    wh = Warehouse(spark, target)
+    _ensure_dimensions(wh, src, run_date or last)
+    _load_range(wh, src, first, last, True, days_per_batch)
+    return wh.visible_facts()
+
+
+WATERMARK = dt.datetime(2024, 12, 1)
+
+
+def late_days(src: Sources, watermark: dt.datetime) -> DataFrame:
+    """Days on or before the watermark's date touched by edits after the watermark.
+
+    Counts edited source rows per order date: order rows, and line rows
+    through their order's date (every line row, repeats counted).
+    """
+    mark = F.lit(watermark).cast("timestamp_ntz")
+    cutoff = F.lit(watermark.date())
+    orders = src.sales_orders
+    order_days = orders.select("order_id", "order_date").dropDuplicates(["order_id"])
+    edited_orders = orders.filter(F.col("last_edited_when") > mark).select("order_date")
+    edited_lines = (
+        src.order_lines.filter(F.col("last_edited_when") > mark)
+        .select("order_id")
+        .join(order_days, "order_id", "inner")
+        .select("order_date")
+    )
+    return (
+        edited_orders.unionByName(edited_lines)
+        .filter(F.col("order_date") <= cutoff)
+        .groupBy("order_date")
+        .agg(F.count(F.lit(1)).cast("long").alias("edited_rows"))
+    )
+
+
+def reload_late_days(spark, source_dir, watermark: dt.datetime | None = None, run_date=RUN_DATE,
+                     target=None) -> DataFrame:
+    """Reload the facts of days edited after the watermark, then advance the watermark.
+
+    Without an explicit ``watermark`` the stored one is used (the default
+    when none is stored yet). The new watermark is the latest edit time seen
+    in the sources; it is stored only after the facts were replaced.
+    """
+    src = Sources(spark, source_dir)
+    wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
+    if watermark is None:
+        stored = wh.stored_watermark()
+        watermark = stored or WATERMARK
+    _ensure_dimensions(wh, src, run_date)
+    days = late_days(src, watermark)
+    chosen = sorted(r[0] for r in days.select("order_date").collect())
+    for group in batches(chosen, DAYS_PER_BATCH):
+        wh.load_days(src, group[0], group[-1], group)
+    wh.store_watermark(src)
+    return days
 
-def order_facts_report(
-    spark: SparkSession,
-    source_dir: str,
-    from_date: dt.date | str = report.DEFAULT_FROM,
-) -> DataFrame:
-    """Star report from ``from_date`` (default 2024-01-01) over the default daily load."""
-    return report.order_facts_report(Sources(spark, source_dir), from_date)

@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,8 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Snapshots this store object committed itself; saves re-reading the log.
+        self._committed: dict[str, str] = {}
 
     @property
     def _log_path(self) -> str:
@@ -83,6 +85,8 @@ class SnapshotStore:
         return read_parquet_or_none(self.spark, self._log_path)
 
     def current_path(self, name: str) -> str | None:
+        if name in self._committed:
+            return self._committed[name]
         log = self._log()
         if log is None:
             return None
@@ -103,14 +107,15 @@ class SnapshotStore:
         """Write ``df`` as a new snapshot of ``name``, commit it, return it read back."""
         snapshot = f"s{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{snapshot}"
-        writer = df.write.mode("errorifexists")
+        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        written = self.spark.read.parquet(path)
-        rows = written.count()
+        rows = int(seen.get["rows"])
         entry = self.spark.createDataFrame(
             [(name, snapshot, rows, dt.datetime.now(dt.timezone.utc))], _LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        return written
+        self._committed[name] = path
+        return self.spark.read.parquet(path)
