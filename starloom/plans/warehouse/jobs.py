@@ -310,3 +310,11 @@ def reload_late_days(spark, source_dir, watermark: dt.datetime | None = None, ru
     wh.store_watermark(src)
     return days
 
+
+
+# Reports --------------------------------------------------------------------------
+
+
+def order_facts_report(spark, source_dir, from_date=report.DEFAULT_FROM) -> DataFrame:
+    """Star report from ``from_date`` (default 2024-01-01) over the default daily load."""
+    return report.order_facts_report(Sources(spark, source_dir), from_date)
