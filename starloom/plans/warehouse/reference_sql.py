@@ -253,3 +253,20 @@ _D1, _D2, _R, _F = dt.date(2021, 1, 1), dt.date(2024, 12, 31), dt.date(2024, 12,
 ORDER_FACTS_REPORT = order_facts_report_sql(_F, _D1, _D2, _R)
 BUILD_ORDER_FACTS = build_order_facts_sql(_D1, _D2, _R)
 ORDER_FACT_REJECTS = order_fact_rejects_sql(_D1, _D2, _R)
+
+EXTRACT_CUSTOMERS = customers_stage_sql(_R)
+EXTRACT_PRODUCTS = products_stage_sql(_R)
+EXTRACT_SALESPEOPLE = salespeople_stage_sql(_R)
+EXTRACT_SUPPLIERS = suppliers_stage_sql(_R)
+EXTRACT_ORDERS = orders_stage_sql(_D1, _D2)
+EXTRACT_ROW_GUARD = f"""
+    WITH stage AS ({orders_stage_sql(_D1, _D2)}),
+    days AS (SELECT CAST(unnest(generate_series(DATE '{_D1}', DATE '{_D2}', INTERVAL 1 DAY)) AS DATE)
+             AS order_date),
+    counts AS (SELECT order_date, count(*) AS n FROM stage GROUP BY order_date)
+    SELECT d.order_date, CAST(coalesce(c.n, 0) AS BIGINT) AS staged_rows,
+           CASE WHEN coalesce(c.n, 0) > 0 THEN 'ok' ELSE 'error 50001' END AS status
+    FROM days d LEFT JOIN counts c ON c.order_date = d.order_date"""
+# The daily load and a fact load of the whole range hold exactly the built facts.
+DAILY_WAREHOUSE_LOAD = BUILD_ORDER_FACTS
+LOAD_ORDER_FACTS = BUILD_ORDER_FACTS
