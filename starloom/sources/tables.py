@@ -108,10 +108,21 @@ BROADCAST_MAX_ROWS = 200_000
 class Sources:
     """Lazy access to the source tables of one folder: ``Sources(spark, dir).order_lines``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        replaced: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.source_dir = source_dir
         self._small: dict[str, bool] = {}
+        # Tables read from elsewhere (e.g. rows landed by a stream) instead of the folder.
+        self._replaced = dict(replaced or {})
+
+    def with_tables(self, **tables: DataFrame) -> "Sources":
+        """The same sources with some tables replaced by the given DataFrames."""
+        return Sources(self.spark, self.source_dir, {**self._replaced, **tables})
 
     def reference(self, name: str) -> DataFrame:
         """A reference table, hinted for broadcast once its row count is checked.
@@ -127,8 +138,10 @@ class Sources:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:
-            return read_source(self.spark, self.source_dir, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
+        if name in self._replaced:
+            return self._replaced[name]
         return read_source(self.spark, self.source_dir, name)
