@@ -65,7 +65,11 @@ def test_onboarding_equals_sequential_replay(spark, scale):
         [r.asDict() for r in src.onboarding_requests.collect()],
     )
     assert got == want
-    assert rejected.count() + src.onboarding_requests.count() >= rejected.count()
+    invalid = src.onboarding_requests.filter(
+        "department_name IS NULL OR manager_first_name IS NULL OR manager_last_name IS NULL "
+        "OR coalesce(salary, 0) < 0 OR coalesce(commission_bonus, 0) < 0"
+    )
+    assert rejected.count() == invalid.count()
 
 
 def test_later_request_can_name_an_earlier_hire_as_manager(spark):

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starloom.plans.warehouse import jobs as warehouse
 from starloom.plans.warehouse.load import EMPTY_DAY, Warehouse
 from starloom.sources.sinks import EmptyExtractError
-from starloom.sources.tables import Sources
 
 FIRST, LAST = dt.date(2024, 1, 1), dt.date(2024, 3, 31)
 
@@ -77,7 +76,5 @@ def test_dimension_load_reports_every_dimension(spark, scratch_dir):
     assert set(rows) == {"dim_customers", "dim_products", "dim_suppliers", "dim_cities",
                          "dim_salespeople"}
     assert all(r["status"] == "loaded" and r["rows"] >= r["current_rows"] for r in rows.values())
-    src = Sources(spark, data_dir("sf0.001"))
     scd = warehouse.scd2_customers(spark, data_dir("sf0.001"))
     assert rows["dim_customers"]["rows"] == scd.count()
-    del src
