@@ -217,14 +217,18 @@ class Warehouse:
                 *fact_measures(resolved),
             ).select(*FACT_COLUMNS).withColumn("load_id", F.lit(load_id))
             self._check_keys(facts, dims, dates)
-            (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Rebalance by day: one file per day per load, while adaptive execution
+            # still splits a day that is much larger than the others.
+            (facts.hint("rebalance", "date_key").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy("date_key").parquet(self.facts_path))
             rejects = resolved.filter(F.col("reason").isNotNull()).select(
                 date_key("order_date").alias("date_key"), "order_date", "customer_name",
                 "stock_item_name", "logon_name", "supplier_name", "reason",
                 F.lit(load_id).alias("load_id"),
             )
-            (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rejects.hint("rebalance", "date_key").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy("date_key").parquet(self.rejects_path))
             counts = resolved.groupBy("order_date").agg(
                 F.count(F.lit(1)).alias("staged_rows"),
