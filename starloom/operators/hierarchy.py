@@ -21,17 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import new_run_dir
+from starloom.sources.sinks import materialise as _materialise
 
 ROOT, REACHED, ORPHAN, LOOP = "root", "reached", "orphan", "loop"
 
 
-def _materialise(df: DataFrame, tag: str) -> DataFrame:
-    path = new_run_dir(df.sparkSession, tag)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def resolve_chains(
     nodes: DataFrame,
     id_col: str,

@@ -1,18 +1,20 @@
 """Surrogate keys: increasing, gap-free, assigned in a stated order, computed in parallel.
 
 A global ``row_number()`` without a partition runs on one task. Here the new
-members are numbered by ``group_prefix`` (range partitions plus per-partition
-offsets), which yields the same numbers as the global ordered numbering.
+members are range partitioned and numbered per partition plus the row count
+of the partitions before, which yields the same numbers as the global
+ordered numbering.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.windows import group_prefix
+from starloom.operators.windows import _PID, _sort_orders
+from starloom.sources.sinks import materialise
 
 
 def max_key(df: DataFrame | None, key: str) -> int:
@@ -33,19 +35,31 @@ def assign_keys(
     """Number ``members`` ``start_after + 1, + 2, ...`` in ``order_by`` order.
 
     ``order_by`` must identify a row (members with equal order values would
-    share a number). Comparisons are binary, so string keys sort by code
-    point, and NULLs sort first.
+    get numbers in arbitrary order). Comparisons are binary, so string keys
+    sort by code point, and NULLs sort first. The members are range
+    partitioned on the order and written once; each partition then numbers
+    its rows and adds the count of all earlier partitions (a table with one
+    row per partition, so broadcasting it is safe).
     """
-    numbered = group_prefix(
-        members, [], order_by, {"rows": ("sum", F.lit(1).cast("long"))}, ascending
-    ).select(
-        *[F.col(c).alias(f"_k_{c}") for c in order_by],
-        (F.col("rows_before") + F.lit(start_after + 1)).cast("long").alias(key),
+    spark = members.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    orders = _sort_orders(order_by, ascending)
+    ranged = materialise(
+        members.repartitionByRange(n, *orders).withColumn(_PID, F.spark_partition_id()), "keys"
+    )
+    offsets = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rows")).select(
+        _PID,
+        F.coalesce(
+            F.sum("_rows").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    position = F.row_number().over(Window.partitionBy(_PID).orderBy(*orders))
+    return (
+        ranged.join(F.broadcast(offsets), _PID, "inner")
+        .withColumn(key, (F.lit(start_after) + F.col("_offset") + position).cast("long"))
+        .drop(_PID, "_offset")
     )
-    cond = F.lit(True)
-    for c in order_by:
-        cond = cond & members[c].eqNullSafe(numbered[f"_k_{c}"])
-    return members.join(numbered, cond, "inner").drop(*[f"_k_{c}" for c in order_by])
 
 
 def key_mapping(

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import new_run_dir
+from starloom.sources.sinks import materialise
 
 _PID = "_range_partition"
 _AGGS = {"sum": F.sum, "max": F.max}
@@ -67,11 +67,12 @@ def group_prefix(
         *[_AGGS[kind](col).alias(f"{name}_at") for name, (kind, col) in measures.items()]
     )
     # Materialised once so every later read sees the same partition ids.
-    path = new_run_dir(spark, "prefix")
-    tuples.repartitionByRange(
-        n, *_sort_orders(keys, [True] * len(partition_by) + flags)
-    ).withColumn(_PID, F.spark_partition_id()).write.parquet(path)
-    ranged = spark.read.parquet(path)
+    ranged = materialise(
+        tuples.repartitionByRange(
+            n, *_sort_orders(keys, [True] * len(partition_by) + flags)
+        ).withColumn(_PID, F.spark_partition_id()),
+        "prefix",
+    )
     local_w = (
         Window.partitionBy(_PID, *partition_by)
         .orderBy(*_sort_orders(order_by, flags))

@@ -24,6 +24,7 @@ from starloom.operators.windows import rank_with_gaps
 from starloom.plans.warehouse.dimensions import first_load_all
 from starloom.plans.warehouse.extract import staged_orders
 from starloom.plans.warehouse.facts import LOOKUPS, fact_measures, resolve_members
+from starloom.sources.sinks import materialise
 from starloom.sources.snapshots import as_date
 from starloom.sources.tables import Sources
 
@@ -100,7 +101,8 @@ def order_facts_report(
     reaches the Parquet scan, and both windows see only these rows.
     """
     start = max(as_date(from_date), as_date(first_day))
-    rows = wide_facts(src, start, last_day, run_date or last_day)
+    # Written once: both windows and the final rows read it instead of re-running the joins.
+    rows = materialise(wide_facts(src, start, last_day, run_date or last_day), "report_rows")
     ranked = rank_with_gaps(
         rows, ["customer_category_name"], ["total_after_tax", "date_key"], "customer_category_rank"
     )

@@ -53,6 +53,20 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def materialise(df: DataFrame, tag: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    Used where a result feeds several later actions (or rounds of an
+    iteration): the plan above runs once, and the lineage is cut, so a lost
+    executor costs a re-read, not a recomputation of everything before.
+    """
+    from starloom.session import new_run_dir
+
+    path = new_run_dir(df.sparkSession, tag)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole table (a stage) in one write."""
     df.write.mode("overwrite").parquet(path)
