@@ -211,6 +211,8 @@ def _load_range(wh: Warehouse, src: Sources, first, last, skip_completed: bool,
     if skip_completed:
         done = wh.completed_days()
         days = [d for d in days if d not in done]
+    if days:
+        wh.add_dates(days[0], days[-1])
     for group in batches(days, days_per_batch):
         contiguous = (group[-1] - group[0]).days == len(group) - 1
         wh.load_days(src, group[0], group[-1], None if contiguous else group)
@@ -305,6 +307,8 @@ def reload_late_days(spark, source_dir, watermark: dt.datetime | None = None, ru
     _ensure_dimensions(wh, src, run_date)
     days = late_days(src, watermark)
     chosen = sorted(r[0] for r in days.select("order_date").collect())
+    if chosen:
+        wh.add_dates(chosen[0], chosen[-1])
     for group in batches(chosen, DAYS_PER_BATCH):
         wh.load_days(src, group[0], group[-1], group)
     wh.store_watermark(src)

@@ -205,10 +205,14 @@ class Warehouse:
 
         Returns the batch's day log rows. Days without orders are logged as
         ``error 50001`` and load nothing; the batch continues with the others.
+        The date dimension must already hold the days (``add_dates``); the
+        key check before the write fails otherwise.
         """
         spark = self.spark
         dims = self.dimensions()
-        dates = self.add_dates(first, last)
+        dates = self.store.read(DATE_DIMENSION)
+        if dates is None:
+            dates = self.add_dates(first, last)
         load_id = uuid.uuid4().hex
         resolved = resolve_members(staged_orders(src, first, last, days), dims).persist()
         try:

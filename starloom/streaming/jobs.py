@@ -174,6 +174,7 @@ def stream_order_facts(
             )
             if touched:
                 landed = src.with_tables(sales_orders=all_orders, order_lines=all_lines)
+                wh.add_dates(touched[0], touched[-1])
                 wh.load_days(landed, touched[0], touched[-1], touched)
         finally:
             batch.unpersist()
