@@ -35,7 +35,9 @@ from starloom.sources.tables import Sources
 FIRST_DAY = report.DEFAULT_FIRST_DAY
 LAST_DAY = report.DEFAULT_LAST_DAY
 RUN_DATE = dt.date(2024, 12, 31)
-DAYS_PER_BATCH = 366
+# Days per load batch; None loads the whole range in one batch. Order lines carry
+# no date, so every batch scans all of them: fewer batches read less.
+DAYS_PER_BATCH: int | None = None
 
 
 def _stage(spark: SparkSession, name: str, guard: DataFrame, stage: DataFrame, target: str | None):
@@ -213,7 +215,7 @@ def _load_range(wh: Warehouse, src: Sources, first, last, skip_completed: bool,
         days = [d for d in days if d not in done]
     if days:
         wh.add_dates(days[0], days[-1])
-    for group in batches(days, days_per_batch):
+    for group in batches(days, days_per_batch or max(len(days), 1)):
         contiguous = (group[-1] - group[0]).days == len(group) - 1
         wh.load_days(src, group[0], group[-1], None if contiguous else group)
 
@@ -309,7 +311,7 @@ def reload_late_days(spark, source_dir, watermark: dt.datetime | None = None, ru
     chosen = sorted(r[0] for r in days.select("order_date").collect())
     if chosen:
         wh.add_dates(chosen[0], chosen[-1])
-    for group in batches(chosen, DAYS_PER_BATCH):
+    for group in batches(chosen, DAYS_PER_BATCH or max(len(chosen), 1)):
         wh.load_days(src, group[0], group[-1], group)
     wh.store_watermark(src)
     return days
