@@ -324,3 +324,8 @@ def reload_late_days(spark, source_dir, watermark: dt.datetime | None = None, ru
 def order_facts_report(spark, source_dir, from_date=report.DEFAULT_FROM) -> DataFrame:
     """Star report from ``from_date`` (default 2024-01-01) over the default daily load."""
     return report.order_facts_report(Sources(spark, source_dir), from_date)
+
+
+def category_revenue_by_month(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_date=None):
+    """Monthly revenue after tax per customer category with year-to-date sums."""
+    return report.category_revenue_by_month(Sources(spark, source_dir), first, last, run_date)

@@ -270,3 +270,19 @@ EXTRACT_ROW_GUARD = f"""
 # The daily load and a fact load of the whole range hold exactly the built facts.
 DAILY_WAREHOUSE_LOAD = BUILD_ORDER_FACTS
 LOAD_ORDER_FACTS = BUILD_ORDER_FACTS
+
+CATEGORY_REVENUE_BY_MONTH = f"""WITH {resolved_stage_sql(_D1, _D2, _R)},
+    facts AS (
+        SELECT r.order_date, c.customer_category_name,
+               CAST(round(CAST(r.quantity AS DECIMAL(10,0)) * r.unit_price * (100 + r.tax_rate), 0)
+                    * 0.01 AS DECIMAL(18,2)) AS total_after_tax
+        FROM resolved r JOIN dim_customers c ON c.customer_key = r.customer_key
+        WHERE r.reason IS NULL),
+    monthly AS (
+        SELECT customer_category_name, CAST(year(order_date) AS SMALLINT) AS year,
+               CAST(month(order_date) AS SMALLINT) AS month,
+               CAST(sum(total_after_tax) AS DECIMAL(28,2)) AS revenue, count(*) AS fact_rows
+        FROM facts GROUP BY ALL)
+    SELECT *, CAST(sum(revenue) OVER (PARTITION BY customer_category_name, year ORDER BY month)
+                   AS DECIMAL(28,2)) AS ytd_revenue
+    FROM monthly"""

@@ -108,3 +108,32 @@ def order_facts_report(
     )
     averaged = running_average(ranked, "customer_name", "date_key", "total_after_tax", "avg_by_date")
     return averaged.select(*[F.col(c).cast(t).alias(c) for c, t in REPORT_COLUMNS])
+
+
+def category_revenue_by_month(
+    src: Sources,
+    first_day: dt.date | str = DEFAULT_FIRST_DAY,
+    last_day: dt.date | str = DEFAULT_LAST_DAY,
+    run_date: dt.date | str | None = None,
+) -> DataFrame:
+    """Revenue after tax per customer category and month, with a year-to-date total.
+
+    Facts are those of the daily load of ``[first_day, last_day]``; a NULL
+    category is a group of its own. The aggregation combines map-side, and
+    the year-to-date window holds at most twelve rows (one category-year).
+    """
+    rows = wide_facts(src, first_day, last_day, run_date or last_day)
+    monthly = rows.groupBy(
+        "customer_category_name",
+        F.year("date_value").cast("smallint").alias("year"),
+        F.month("date_value").cast("smallint").alias("month"),
+    ).agg(
+        F.sum("total_after_tax").cast("decimal(28,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("fact_rows"),
+    )
+    year_to_date = Window.partitionBy("customer_category_name", "year").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return monthly.withColumn(
+        "ytd_revenue", F.sum("revenue").over(year_to_date).cast("decimal(28,2)")
+    ).select("customer_category_name", "year", "month", "revenue", "fact_rows", "ytd_revenue")

@@ -20,6 +20,8 @@ CASES = {
     "extract_orders": (warehouse.extract_orders, warehouse_sql.EXTRACT_ORDERS),
     "extract_row_guard": (warehouse.extract_row_guard, warehouse_sql.EXTRACT_ROW_GUARD),
     "daily_warehouse_load": (warehouse.daily_warehouse_load, warehouse_sql.DAILY_WAREHOUSE_LOAD),
+    "category_revenue_by_month": (
+        warehouse.category_revenue_by_month, warehouse_sql.CATEGORY_REVENUE_BY_MONTH),
     "latest_order_lines": (orders.latest_order_lines, orders_sql.LATEST_ORDER_LINES),
     "order_line_totals": (orders.order_line_totals, orders_sql.ORDER_LINE_TOTALS),
     "orders_without_lines": (orders.orders_without_lines, orders_sql.ORDERS_WITHOUT_LINES),
