@@ -28,7 +28,7 @@ from starloom.plans.warehouse.load import (
     day_range,
 )
 from starloom.session import new_run_dir
-from starloom.sources.sinks import SnapshotStore, replace_table, require_rows
+from starloom.sources.sinks import SnapshotStore, require_rows
 from starloom.sources.snapshots import as_date, snapshot_as_of
 from starloom.sources.tables import Sources
 
@@ -41,11 +41,13 @@ DAYS_PER_BATCH: int | None = None
 
 
 def _stage(spark: SparkSession, name: str, guard: DataFrame, stage: DataFrame, target: str | None):
-    """Fail with 50001 before touching the stage when ``guard`` is empty; else replace it."""
+    """Fail with 50001 before touching the stage when ``guard`` is empty; else replace it.
+
+    The stage is replaced as a whole: the new image is written as a new
+    snapshot and becomes current once written; nothing is deleted.
+    """
     require_rows(guard, name)
-    path = f"{target or new_run_dir(spark, 'stage')}/{name}"
-    replace_table(stage, path)
-    return spark.read.parquet(path)
+    return SnapshotStore(spark, target or new_run_dir(spark, "stage")).write(name, stage)
 
 
 # Extracts -------------------------------------------------------------------------

@@ -4,16 +4,19 @@ Layout under the warehouse root:
 
 * ``tables/``: dimension and date-dimension snapshots with their commit log
   (``SnapshotStore``); a new image becomes current only after it is written.
-* ``fact_orders/date_key=.../``: facts partitioned by day. A load replaces
-  whole day partitions (dynamic partition overwrite), so a reloaded day is
-  never doubled. Each row carries the ``load_id`` that wrote it.
-* ``fact_rejects/date_key=.../``: staged rows that did not become facts.
+* ``fact_orders/date_key=.../load_id=.../``: facts partitioned by day and by
+  the load that wrote them. Loads only append; a reloaded day gets a new
+  ``load_id`` folder, and the day log decides which one is visible, so a
+  reloaded day is never doubled and nothing is ever deleted. Reads join the
+  latest load per day on both partition columns, so partition pruning skips
+  superseded loads without opening their files.
+* ``fact_rejects/date_key=.../load_id=.../``: staged rows that did not become facts.
 * ``fact_days/``: an append-only log, one row per day and load, written after
   that load's facts are committed: status (``loaded`` or ``error 50001``),
   staged, fact and reject counts. A day's facts are visible only if they
   carry the ``load_id`` of the day's latest log row. A load that dies
   mid-write therefore leaves no half day visible, a day reloaded to zero
-  facts hides its old partition, and a restart can tell finished days from
+  facts hides its old rows, and a restart can tell finished days from
   unfinished ones.
 
 Days are processed set-based in batches (one Spark job per batch of days,
@@ -223,17 +226,15 @@ class Warehouse:
             self._check_keys(facts, dims, dates)
             # Rebalance by day: one file per day per load, while adaptive execution
             # still splits a day that is much larger than the others.
-            (facts.hint("rebalance", "date_key").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("date_key").parquet(self.facts_path))
+            (facts.hint("rebalance", "date_key").write.mode("append")
+             .partitionBy("date_key", "load_id").parquet(self.facts_path))
             rejects = resolved.filter(F.col("reason").isNotNull()).select(
                 date_key("order_date").alias("date_key"), "order_date", "customer_name",
                 "stock_item_name", "logon_name", "supplier_name", "reason",
                 F.lit(load_id).alias("load_id"),
             )
-            (rejects.hint("rebalance", "date_key").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("date_key").parquet(self.rejects_path))
+            (rejects.hint("rebalance", "date_key").write.mode("append")
+             .partitionBy("date_key", "load_id").parquet(self.rejects_path))
             counts = resolved.groupBy("order_date").agg(
                 F.count(F.lit(1)).alias("staged_rows"),
                 F.sum(F.col("reason").isNull().cast("long")).alias("fact_rows"),

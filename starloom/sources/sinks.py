@@ -67,11 +67,6 @@ def materialise(df: DataFrame, tag: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table (a stage) in one write."""
-    df.write.mode("overwrite").parquet(path)
-
-
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),

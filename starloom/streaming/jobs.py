@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from starloom.functions.scalar import total_after_tax, total_before_tax
@@ -44,19 +45,52 @@ def _run_until_caught_up(query) -> None:
         raise query.exception()
 
 
-def _read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Every row landed so far for a source table (empty before the first landing)."""
-    schema = SOURCE_SCHEMAS[name]
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _committed_attempts(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest committed attempt of every landed micro-batch (one row per batch)."""
+    log = read_parquet_or_none(spark, f"{path}/_commits")
+    if log is None:
+        return None
+    latest = F.max_by("attempt", "committed_at")
+    return log.groupBy("batch_id").agg(latest.alias("attempt"))
+
+
+def _read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Every row landed so far (empty before the first landing).
+
+    Rows of an attempt that never committed (a batch interrupted mid-write)
+    and of earlier attempts of a replayed batch are skipped; both are
+    partition columns, so the join prunes their folders.
+    """
+    attempts = _committed_attempts(spark, path)
+    if attempts is None:
+        empty = T.StructType(
+            list(schema.fields)
+            + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+        )
+        return spark.createDataFrame([], empty)
+    with_batch = T.StructType(
+        list(schema.fields)
+        + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
+    rows = spark.read.schema(with_batch).parquet(f"{path}/rows")
+    # One row per micro-batch so far: small, and bounded by the stream's history.
+    return rows.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_semi")
 
 
 def _land(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id``; a replayed batch overwrites itself."""
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    """Append one micro-batch's rows as a new attempt, then commit the attempt.
+
+    Nothing is overwritten: a replayed batch lands again under a new attempt,
+    and readers take each batch's latest committed attempt.
+    """
+    spark = df.sparkSession
+    attempt = uuid.uuid4().hex
+    (df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)})
+     .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{path}/rows"))
+    commit = spark.createDataFrame(
+        [(batch_id, attempt)], "batch_id long, attempt string"
+    ).withColumn("committed_at", F.current_timestamp())
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
 
 
 # Order-line totals ------------------------------------------------------------------
@@ -94,7 +128,7 @@ def stream_order_line_totals(
             total_after_tax("quantity", "unit_price", "tax_rate").alias("total_after_tax"),
             "last_edited_when",
         )
-        _land(rows, f"{root}/changes", batch_id)
+        _land(rows.select(*_CHANGE_SCHEMA.fieldNames()), f"{root}/changes", batch_id)
 
     query = (
         latest.writeStream.outputMode("update")
@@ -107,13 +141,21 @@ def stream_order_line_totals(
     return current_line_totals(spark, root)
 
 
+_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("order_line_id", T.LongType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("unit_price", T.DecimalType(18, 2)),
+        T.StructField("tax_rate", T.DecimalType(18, 3)),
+        T.StructField("total_before_tax", T.DecimalType(18, 2)),
+        T.StructField("total_after_tax", T.DecimalType(18, 2)),
+        T.StructField("last_edited_when", T.TimestampNTZType()),
+    ]
+)
+
+
 def current_line_totals(spark: SparkSession, root: str) -> DataFrame:
-    changes = read_parquet_or_none(spark, f"{root}/changes")
-    if changes is None:
-        return spark.createDataFrame(
-            [], "order_line_id bigint, quantity int, unit_price decimal(18,2), tax_rate decimal(18,3), "
-                "total_before_tax decimal(18,2), total_after_tax decimal(18,2)"
-        )
+    changes = _read_landed(spark, f"{root}/changes", _CHANGE_SCHEMA)
     newest = latest_versions(changes, "order_line_id", "batch_id")
     return newest.select(
         "order_line_id", "quantity", "unit_price", "tax_rate", "total_before_tax", "total_after_tax"
@@ -164,8 +206,10 @@ def stream_order_facts(
             new_lines = batch.filter(F.col("kind") == "line").select("l.*")
             _land(new_orders, landed_orders, batch_id)
             _land(new_lines, landed_lines, batch_id)
-            all_orders = _read_landed(spark, landed_orders, "sales_orders")
-            all_lines = _read_landed(spark, landed_lines, "order_lines")
+            all_orders = _read_landed(spark, landed_orders, SOURCE_SCHEMAS["sales_orders"]).drop(
+                "batch_id", "attempt")
+            all_lines = _read_landed(spark, landed_lines, SOURCE_SCHEMAS["order_lines"]).drop(
+                "batch_id", "attempt")
             line_days = new_lines.select("order_id").join(
                 all_orders.select("order_id", "order_date"), "order_id", "inner"
             ).select("order_date")
@@ -223,7 +267,8 @@ def stream_customer_changes(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         _land(batch, landed_path, batch_id)
-        landed = _read_landed(spark, landed_path, "customer_accounts")
+        landed = _read_landed(spark, landed_path, SOURCE_SCHEMAS["customer_accounts"]).drop(
+            "batch_id", "attempt")
         touched = batch.select("customer_name").distinct()
         rows = landed.join(touched, "customer_name", "left_semi")
         rebuilt = dm.customer_history(src.with_tables(customer_accounts=rows)).drop(spec.key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans.warehouse import jobs as warehouse
 from starloom.plans.warehouse.load import EMPTY_DAY, Warehouse
-from starloom.sources.sinks import EmptyExtractError
+from starloom.sources.sinks import EmptyExtractError, SnapshotStore
 
 FIRST, LAST = dt.date(2024, 1, 1), dt.date(2024, 3, 31)
 
@@ -40,9 +40,8 @@ def test_resume_after_a_stop_equals_an_uninterrupted_load(spark, scratch_dir):
     # A half-written next day: its facts written twice, never logged.
     half = stop_after + dt.timedelta(days=1)
     facts = warehouse.build_order_facts(spark, folder, half, half, run_date=LAST)
-    (facts.unionByName(facts).withColumn("load_id", F.lit("interrupted")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date_key")
-     .parquet(Warehouse(spark, scratch_dir).facts_path))
+    (facts.unionByName(facts).withColumn("load_id", F.lit("interrupted")).write.mode("append")
+     .partitionBy("date_key", "load_id").parquet(Warehouse(spark, scratch_dir).facts_path))
     resumed = warehouse.resume_warehouse_load(spark, folder, scratch_dir, FIRST, LAST)
     expected = warehouse.build_order_facts(spark, folder, FIRST, LAST, run_date=LAST)
     assert rows_of(resumed) == rows_of(expected)
@@ -56,7 +55,7 @@ def test_empty_extract_raises_50001_and_leaves_the_stage(spark, scratch_dir):
         warehouse.extract_orders(spark, folder, dt.date(1990, 1, 1), dt.date(1990, 1, 2),
                                  target=scratch_dir)
     assert error.value.code == 50001
-    assert spark.read.parquet(f"{scratch_dir}/orders_stage").count() == rows
+    assert SnapshotStore(spark, scratch_dir).read("orders_stage").count() == rows
 
 
 def test_late_day_reload_replaces_only_those_days(spark, scratch_dir):
