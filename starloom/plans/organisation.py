@@ -272,32 +272,20 @@ def onboard(departments: DataFrame, employees: DataFrame, requests: DataFrame):
     created = assign_keys(
         events.filter(creates), ["request_seq", "role"], "employee_id", max_key(employees, "employee_id")
     )
-    # Highest id per name up to each event: running max over created ids, else the original.
+    # Every event carries the id it created (if any); the highest id of its name up to
+    # and including the event is a running maximum over the name's events.
+    events = events.join(
+        created.select("request_seq", "role", "employee_id"), ["request_seq", "role"], "left"
+    )
     latest = group_prefix(
-        created.select("first_name", "last_name", "request_seq", "role", "employee_id"),
-        ["first_name", "last_name"], ["request_seq", "role"],
+        events, ["first_name", "last_name"], ["request_seq", "role"],
         {"id": ("max", F.col("employee_id"))},
+    )
+    resolved = events.filter(F.col("role") == 0).join(
+        latest, ["first_name", "last_name", "request_seq", "role"], "inner"
     ).select(
-        "first_name", "last_name", "request_seq", "role",
-        F.greatest("id_before", "id_at").alias("latest_created"),
-    )
-    managers = events.filter(F.col("role") == 0).select(
-        F.col("request_seq").alias("m_seq"), "first_name", "last_name", "request_seq", "role",
-        "orig_id",
-    )
-    # The latest created id for the manager's name at or before its event.
-    cand = managers.join(
-        latest.select(
-            F.col("first_name").alias("l_first"), F.col("last_name").alias("l_last"),
-            F.col("request_seq").alias("l_seq"), F.col("role").alias("l_role"), "latest_created",
-        ),
-        (managers["first_name"] == F.col("l_first")) & (managers["last_name"] == F.col("l_last"))
-        & ((F.col("l_seq") < managers["request_seq"])
-           | ((F.col("l_seq") == managers["request_seq"]) & (F.col("l_role") <= managers["role"]))),
-        "left",
-    )
-    resolved = cand.groupBy("m_seq", "orig_id").agg(F.max("latest_created").alias("latest_created")).select(
-        "m_seq", F.coalesce("latest_created", "orig_id").alias("manager_employee_id")
+        F.col("request_seq").alias("m_seq"),
+        F.coalesce(F.greatest("id_before", "id_at"), F.col("orig_id")).alias("manager_employee_id"),
     )
     hires = created.filter(F.col("role") == 1).join(
         resolved, created["request_seq"] == resolved["m_seq"], "left"
