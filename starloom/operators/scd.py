@@ -72,13 +72,22 @@ def split_stage(stage: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataF
     ``null_key``. Rejected rows carry ``reason``.
     """
     distinct = stage.select(*spec.columns).distinct()
-    sets = F.count(F.lit(1)).over(Window.partitionBy(*spec.natural_key))
+    # Attribute sets per natural key: a partial aggregation joined back (null-safely),
+    # so a key staged with very many sets is split like any skewed join key.
+    sets = distinct.groupBy(*[F.col(c).alias(f"_k_{c}") for c in spec.natural_key]).agg(
+        F.count(F.lit(1)).alias("_sets")
+    )
+    cond = F.lit(True)
+    for c in spec.natural_key:
+        cond = cond & distinct[c].eqNullSafe(sets[f"_k_{c}"])
     null_key = F.lit(False)
     for c in spec.required:
         null_key = null_key | F.col(c).isNull()
-    classified = distinct.withColumn(
-        "reason",
-        F.when(null_key, F.lit("null_key")).when(sets > 1, F.lit("conflicting_attributes")),
+    classified = distinct.join(sets, cond, "inner").select(
+        *spec.columns,
+        F.when(null_key, F.lit("null_key"))
+        .when(F.col("_sets") > 1, F.lit("conflicting_attributes"))
+        .alias("reason"),
     )
     accepted = classified.filter(F.col("reason").isNull()).drop("reason")
     rejected = classified.filter(F.col("reason").isNotNull())
