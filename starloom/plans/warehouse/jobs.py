@@ -146,17 +146,19 @@ def backfill_customer_history(spark, source_dir) -> DataFrame:
 
 def current_dimension_members(spark, source_dir) -> DataFrame:
     """Current rows of the three Type 2 dimensions after the default runs."""
-    parts = []
-    for spec, label in ((dm.CUSTOMERS, "customers"), (dm.PRODUCTS, "products"),
-                        (dm.SUPPLIERS, "suppliers")):
-        dim = _run(spark, source_dir, spec, dm.DEFAULT_RUN_DATES, None)
-        parts.append(
-            dim.filter(F.col("end_date").isNull()).select(
-                F.lit(label).alias("dimension"),
-                F.col(spec.natural_key[0]).alias("natural_key"),
-                "start_date",
-            )
+    labels = {"customers": dm.CUSTOMERS, "products": dm.PRODUCTS, "suppliers": dm.SUPPLIERS}
+    dims = dm.in_parallel(
+        {label: (lambda s=spec: _run(spark, source_dir, s, dm.DEFAULT_RUN_DATES, None))
+         for label, spec in labels.items()}
+    )
+    parts = [
+        dims[label].filter(F.col("end_date").isNull()).select(
+            F.lit(label).alias("dimension"),
+            F.col(spec.natural_key[0]).alias("natural_key"),
+            "start_date",
         )
+        for label, spec in labels.items()
+    ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

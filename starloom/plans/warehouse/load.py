@@ -106,17 +106,22 @@ class Warehouse:
         replaces target rows with the same surrogate key and adds new keys;
         other target rows stay. The merged table is validated before it is
         written; a failing dimension is left as it was and reported
-        ``failed`` while the others load.
+        ``failed`` while the others load. The five dimensions are
+        independent and load as concurrent jobs.
         """
         last = as_date(run_date)
         dates = [d for d in (run_dates or dims_mod.DEFAULT_RUN_DATES) if as_date(d) <= last] or [last]
         prep = SnapshotStore(self.spark, f"{self.root}/prepare/{uuid.uuid4().hex[:12]}")
         facts = self.visible_facts()
-        results = []
-        for spec in dims_mod.ALL_DIMENSIONS:
+
+        def load(spec) -> DimensionLoad:
             image = dims_mod.run_dimension(src, spec, dates, prep).dimension
-            results.append(self.upsert_dimension(spec, image, facts))
-        return results
+            return self.upsert_dimension(spec, image, facts)
+
+        done = dims_mod.in_parallel(
+            {spec.name: (lambda s=spec: load(s)) for spec in dims_mod.ALL_DIMENSIONS}
+        )
+        return [done[spec.name] for spec in dims_mod.ALL_DIMENSIONS]
 
     def upsert_dimension(self, spec, image: DataFrame, facts: DataFrame | None) -> DimensionLoad:
         target = self.store.read(spec.name)

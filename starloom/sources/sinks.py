@@ -78,7 +78,11 @@ _LOG_SCHEMA = T.StructType(
 
 
 class SnapshotStore:
-    """Versioned tables under one root folder with an append-only commit log."""
+    """Versioned tables under one root folder, each with an append-only commit log.
+
+    Writing different tables from concurrent jobs is safe: each table has its
+    own folder and log.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -86,17 +90,14 @@ class SnapshotStore:
         # Snapshots this store object committed itself; saves re-reading the log.
         self._committed: dict[str, str] = {}
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _log(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, self._log_path)
+    def _log_path(self, name: str) -> str:
+        # One log per table, so jobs writing different tables at once share no folder.
+        return f"{self.root}/{name}/_commits"
 
     def current_path(self, name: str) -> str | None:
         if name in self._committed:
             return self._committed[name]
-        log = self._log()
+        log = read_parquet_or_none(self.spark, self._log_path(name))
         if log is None:
             return None
         latest = (
@@ -125,6 +126,6 @@ class SnapshotStore:
         entry = self.spark.createDataFrame(
             [(name, snapshot, rows, dt.datetime.now(dt.timezone.utc))], _LOG_SCHEMA
         )
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
         self._committed[name] = path
         return self.spark.read.parquet(path)
