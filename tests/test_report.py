@@ -22,3 +22,25 @@ def test_facts_and_rejects_partition_the_stage(small):
     assert built.facts.count() + built.rejects.count() == stage.count()
     assert_same_rows(built.facts, data_dir("sf0.001"), reference_sql.BUILD_ORDER_FACTS)
     assert_same_rows(built.rejects, data_dir("sf0.001"), reference_sql.ORDER_FACT_REJECTS)
+
+
+def test_approximate_category_rank_is_within_one_hundredth(spark):
+    from conftest import duck
+
+    from starloom.plans.orders import approx_category_rank
+
+    folder = data_dir("sf0.001")
+    exact_sql = f"""
+        WITH r AS ({reference_sql.ORDER_FACTS_REPORT}),
+        pairs AS (SELECT DISTINCT customer_category_name, total_after_tax FROM r)
+        SELECT p.customer_category_name, p.total_after_tax,
+               (SELECT count(*) FROM r WHERE r.customer_category_name IS NOT DISTINCT FROM
+                    p.customer_category_name AND r.total_after_tax < p.total_after_tax)
+               / (SELECT count(*) FROM r WHERE r.customer_category_name IS NOT DISTINCT FROM
+                    p.customer_category_name) AS pct
+        FROM pairs p"""
+    exact = {(c, str(t)): p for c, t, p in duck(folder).execute(exact_sql).fetchall()}
+    approx = {(r[0], str(r[1])): r[2] for r in approx_category_rank(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    worst = max(abs(approx[k] - exact[k]) for k in exact)
+    assert worst <= 0.01, worst
