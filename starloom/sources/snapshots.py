@@ -87,14 +87,3 @@ def latest_order_lines(order_lines: DataFrame) -> DataFrame:
     id and ``last_edited_when`` are copies, so which copy survives is moot.
     """
     return latest_versions(order_lines, "order_line_id", "last_edited_when")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking the side's row count.
-
-    Meant for reference tables whose size does not grow with the data; the
-    count of a small Parquet table is read from footers. A side that is
-    larger than ``max_rows`` is returned unhinted so adaptive execution can
-    pick a shuffled join instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
