@@ -307,3 +307,52 @@ def scd2_replay(
     )
     keyed = assign_keys(versioned, [*nk, "start_date"], spec.key)
     return keyed.select(spec.key, *spec.columns, "start_date", "end_date")
+
+
+def change_summary(history: DataFrame, spec: DimensionSpec, run_dates: DataFrame) -> DataFrame:
+    """Per run date, how the Type 2 runs that built ``history`` changed its members.
+
+    ``run_dates`` holds one ``run_date`` per run to report. A run at ``R``
+    starts versions on ``R`` and ends versions on ``R - 1``, so the history
+    alone tells what each run did: a member that both ended and started a
+    version on ``R`` changed, one that only started is new (or returning),
+    one that only ended expired. Members current after the run that did not
+    start a version on ``R`` are unchanged.
+
+    Starts and ends meet in one join on (natural key, run date); a member has
+    at most one version per run, so no key is hot. The counts are then
+    aggregated per run date, and the current members after each run are a
+    running sum of new minus expired over that short list of dates.
+    """
+    nk = list(spec.natural_key)
+    starts = history.select(*nk, F.col("start_date").alias("run_date"), F.lit(True).alias("_started")).alias("s")
+    ends = history.filter(F.col("end_date").isNotNull()).select(
+        *nk, F.date_add("end_date", 1).alias("run_date"), F.lit(True).alias("_ended")
+    ).alias("e")
+    cond = _same(starts, ends, nk, spec.null_safe) & (starts["run_date"] == ends["run_date"])
+    started, ended = F.col("s._started").isNotNull(), F.col("e._ended").isNotNull()
+    per_day = (
+        starts.join(ends, cond, "full_outer")
+        .groupBy(F.coalesce(F.col("s.run_date"), F.col("e.run_date")).alias("run_date"))
+        .agg(
+            F.count_if(started & ~ended).alias("new_members"),
+            F.count_if(started & ended).alias("changed_members"),
+            F.count_if(~started & ended).alias("expired_members"),
+        )
+    )
+    listed = run_dates.select("run_date").distinct().withColumn("_listed", F.lit(True))
+    counts = ["new_members", "changed_members", "expired_members"]
+    days = listed.join(per_day, "run_date", "full_outer").fillna(0, subset=counts)
+    # One row per run date with any change or listed: a short, bounded list.
+    upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    current = F.sum(F.col("new_members") - F.col("expired_members")).over(upto)
+    return (
+        days.withColumn("current_members", current)
+        .filter(F.col("_listed"))
+        .select(
+            "run_date", *counts,
+            (F.col("current_members") - F.col("new_members") - F.col("changed_members"))
+            .alias("unchanged_members"),
+            "current_members",
+        )
+    )

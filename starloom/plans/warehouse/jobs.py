@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.history import history_violations
+from starloom.operators.scd import change_summary
 from starloom.plans.warehouse import dimensions as dm
 from starloom.plans.warehouse import extract as ex
 from starloom.plans.warehouse import report
@@ -109,9 +110,13 @@ _DIM_COLUMNS = {
 }
 
 
-def _run(spark, source_dir, spec, run_dates, target) -> DataFrame:
+def _run_with_rejects(spark, source_dir, spec, run_dates, target) -> dm.DimensionRun:
     store = SnapshotStore(spark, target or new_run_dir(spark, spec.name))
-    result = dm.run_dimension(Sources(spark, source_dir), spec, run_dates, store)
+    return dm.run_dimension(Sources(spark, source_dir), spec, run_dates, store)
+
+
+def _run(spark, source_dir, spec, run_dates, target) -> DataFrame:
+    result = _run_with_rejects(spark, source_dir, spec, run_dates, target)
     return result.dimension.select(*_DIM_COLUMNS[spec.name])
 
 
@@ -162,6 +167,34 @@ def current_dimension_members(spark, source_dir) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def dimension_change_summary(spark, source_dir, run_dates: Sequence = dm.DEFAULT_RUN_DATES) -> DataFrame:
+    """What each refresh did to the three Type 2 dimensions, per dimension and run date.
+
+    Counts new, changed, expired, unchanged and current members after the run
+    (derived from the versioned history, see ``change_summary``) and the
+    staged rows the run rejected, so a refresh that suddenly expires half a
+    dimension or rejects many rows stands out.
+    """
+    labels = {"customers": dm.CUSTOMERS, "products": dm.PRODUCTS, "suppliers": dm.SUPPLIERS}
+    runs = dm.in_parallel(
+        {label: (lambda s=spec: _run_with_rejects(spark, source_dir, s, run_dates, None))
+         for label, spec in labels.items()}
+    )
+    # The run dates are the job's parameters: a handful of rows.
+    dates = spark.createDataFrame([(as_date(d),) for d in run_dates], "run_date date")
+    parts = []
+    for label, spec in labels.items():
+        run = runs[label]
+        rejected = run.rejects.groupBy("run_date").agg(F.count(F.lit(1)).alias("rejected_rows"))
+        summary = change_summary(run.dimension, spec, dates)
+        parts.append(
+            summary.join(rejected, "run_date", "left")
+            .select(F.lit(label).alias("dimension"), *summary.columns,
+                    F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"))
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 AS_OF_DATE = dt.date(2024, 6, 30)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.scd import (
     DimensionSpec,
+    change_summary,
     scd1_apply,
     scd2_apply,
     scd2_replay,
@@ -108,3 +109,64 @@ def test_customer_replay_equals_run_by_run(spark, small, scratch_dir):
     assert a == b
     keys = iterative.groupBy(dm.CUSTOMERS.key).count().filter(F.col("count") > 1)
     assert keys.isEmpty()
+
+
+def _brute_force_summary(snapshots):
+    """Per run, compare the current members before and after it (one dict per snapshot)."""
+    out = {}
+    before = {}
+    for run_date, rows in snapshots:
+        after = {r[1]: r[0] for r in rows if r[4] is None}
+        changed = {n for n in after if n in before and after[n] != before[n]}
+        new = {n for n in after if n not in before}
+        expired = {n for n in before if n not in after}
+        unchanged = {n for n in after if n in before and after[n] == before[n]}
+        out[run_date] = (len(new), len(changed), len(expired), len(unchanged), len(after))
+        before = after
+    return out
+
+
+def test_change_summary_matches_snapshot_comparison(spark):
+    runs = RUNS + [
+        # A staged twice with two colours (rejected, left as is), B repeated exactly,
+        # C with no colour, E missing (expires).
+        (dt.date(2024, 4, 1), [("A", "pink"), ("A", "red"), ("B", "black"), ("B", "black"),
+                               ("C", None), ("D", "green")]),
+    ]
+    dim, snapshots = None, []
+    for run_date, rows in runs:
+        accepted, rejected = split_stage(_stage(spark, rows), COLOURS)
+        dim = scd2_apply(dim, accepted, rejected, COLOURS, run_date)
+        dim = spark.createDataFrame(dim.collect(), dim.schema)
+        snapshots.append((run_date, [tuple(r) for r in dim.collect()]))
+    dates = spark.createDataFrame([(d,) for d, _ in runs], "run_date date")
+    got = {
+        r["run_date"]: (r["new_members"], r["changed_members"], r["expired_members"],
+                        r["unchanged_members"], r["current_members"])
+        for r in change_summary(dim, COLOURS, dates).collect()
+    }
+    assert got == _brute_force_summary(snapshots)
+    assert got[dt.date(2024, 2, 1)] == (1, 2, 1, 1, 4)
+    assert got[dt.date(2024, 4, 1)] == (0, 1, 1, 3, 4)
+
+
+def test_dimension_change_summary_chains_runs(spark):
+    from conftest import data_dir
+
+    from starloom.plans.warehouse import jobs
+
+    rows = jobs.dimension_change_summary(spark, data_dir("sf0.001")).collect()
+    by_dim = {}
+    for r in sorted(rows, key=lambda r: (r["dimension"], r["run_date"])):
+        by_dim.setdefault(r["dimension"], []).append(r)
+    assert set(by_dim) == {"customers", "products", "suppliers"}
+    for runs in by_dim.values():
+        assert [r["run_date"] for r in runs] == list(dm.DEFAULT_RUN_DATES)
+        first = runs[0]
+        assert first["new_members"] == first["current_members"]
+        assert first["changed_members"] == first["expired_members"] == first["unchanged_members"] == 0
+        for before, after in zip(runs, runs[1:]):
+            assert before["current_members"] == (
+                after["unchanged_members"] + after["changed_members"] + after["expired_members"])
+            assert after["current_members"] == (
+                before["current_members"] + after["new_members"] - after["expired_members"])
