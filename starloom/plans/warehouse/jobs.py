@@ -288,6 +288,28 @@ def daily_warehouse_load(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_
     return wh.visible_facts()
 
 
+def fact_day_status(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_date=None,
+                    target=None, days_per_batch=DAYS_PER_BATCH) -> DataFrame:
+    """The day log after a daily load of ``[first, last]``, one row per day.
+
+    Each day shows the latest load's status (loaded, or error 50001 for a day
+    without orders), its staged, fact and reject rows, the load that wrote it
+    and how many loads the day has had. Loading into an existing ``target``
+    only adds log rows, so reruns and reloads show up in ``loads``. The log
+    has one row per day and load, bounded by the calendar.
+    """
+    src = Sources(spark, source_dir)
+    wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
+    _ensure_dimensions(wh, src, run_date or last)
+    _load_range(wh, src, first, last, False, days_per_batch)
+    log = wh.day_log()
+    fields = ["order_date", "status", "staged_rows", "fact_rows", "reject_rows", "load_id", "logged_at"]
+    latest = F.max_by(F.struct(*fields), "logged_at")
+    return log.groupBy("date_key").agg(latest.alias("d"), F.count(F.lit(1)).alias("loads")).select(
+        "date_key", *[f"d.{c}" for c in fields], "loads"
+    )
+
+
 def resume_warehouse_load(spark, source_dir, target, first=FIRST_DAY, last=LAST_DAY,
                           run_date=None, days_per_batch=DAYS_PER_BATCH) -> DataFrame:
     """Finish a stopped daily load in ``target``: skip logged days, (re)load the rest.

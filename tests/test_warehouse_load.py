@@ -77,3 +77,23 @@ def test_dimension_load_reports_every_dimension(spark, scratch_dir):
     assert all(r["status"] == "loaded" and r["rows"] >= r["current_rows"] for r in rows.values())
     scd = warehouse.scd2_customers(spark, data_dir("sf0.001"))
     assert rows["dim_customers"]["rows"] == scd.count()
+
+
+def test_fact_day_status_counts_visible_facts_and_reruns(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    first, last = FIRST, dt.date(2024, 1, 31)
+    once = warehouse.fact_day_status(spark, folder, first, last, run_date=LAST, target=scratch_dir)
+    rows = {r["order_date"]: r for r in once.collect()}
+    assert sorted(rows) == [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    facts = Warehouse(spark, scratch_dir).visible_facts()
+    per_day = {r[0]: r[1] for r in facts.groupBy("date_key").count().collect()}
+    for day, r in rows.items():
+        assert r["loads"] == 1
+        assert r["staged_rows"] == r["fact_rows"] + r["reject_rows"]
+        assert r["fact_rows"] == per_day.get(int(day.strftime("%Y%m%d")), 0)
+        assert (r["status"] == EMPTY_DAY) == (r["staged_rows"] == 0)
+    again = warehouse.fact_day_status(spark, folder, first, last, run_date=LAST, target=scratch_dir)
+    rerun = {r["order_date"]: r for r in again.collect()}
+    assert all(r["loads"] == 2 for r in rerun.values())
+    assert {d: r["fact_rows"] for d, r in rerun.items()} == {d: r["fact_rows"] for d, r in rows.items()}
+    assert all(rerun[d]["load_id"] != rows[d]["load_id"] for d in rows)
