@@ -1,9 +1,10 @@
 """Document fingerprints by one-permutation MinHash, in Spark SQL functions alone.
 
 Every run of five words is hashed once. The top bits of a hash name a bin, and
-each bin keeps its smallest hash. A bin without any borrows from a full bin
-that its own hash of all full bins picks (optimal densification), so equal
-bins stay as likely as the texts are similar. Only the lowest eight bits of
+each bin keeps its smallest hash. A bin without any borrows from a full bin: it
+tries a few bins in an order of its own, then takes the one that a hash of both
+numbers ranks first (optimal densification). Equal bins so stay as likely as
+the texts are similar. Only the lowest eight bits of
 each bin are stored; chance matches among those are subtracted.
 """
 
@@ -19,6 +20,7 @@ BIN_BITS = 7
 STORED_BITS = 8
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _RANGES_PER_PARTITION = 8
+_TRIES = 4
 
 
 def with_shingles(
@@ -56,7 +58,8 @@ def with_fingerprint(
 
     A text without words has an empty array. Equal texts have equal fingerprints.
     """
-    runs, ordered, bins, full = (f"_{step}_{out}" for step in ("runs", "ordered", "bins", "full"))
+    steps = ("runs", "ordered", "bins", "known", "full")
+    runs, ordered, bins, known, full = (f"_{step}_{out}" for step in steps)
     shift = 64 - bin_bits
     half, largest = 1 << (bin_bits - 1), (1 << shift) - 1
     number = lambda h: F.shiftright(h, shift)
@@ -69,23 +72,28 @@ def with_fingerprint(
     )
 
     def stored(h: Column, i: Column) -> Column:
-        borrowed = F.array_min(
+        tried = [
+            F.get(known, F.pmod(F.xxhash64(i, F.lit(k)), F.lit(2 * half)).cast("int"))
+            for k in range(_TRIES)
+        ]
+        ranked = F.array_min(
             F.transform(full, lambda g: F.struct(F.xxhash64(i, number(g)), g.alias("hash")))
         )
-        picked = F.when(is_empty(h), borrowed.getField("hash")).otherwise(h)
+        picked = F.coalesce(F.get(known, i), *tried, ranked.getField("hash"))
         return picked.bitwiseAND((1 << STORED_BITS) - 1).cast("short")
 
     return (
         with_shingles(rows, text, runs)
         .withColumn(ordered, F.sort_array(F.concat(runs, ends)))
         .withColumn(bins, first)
-        .withColumn(full, F.filter(bins, lambda h: ~is_empty(h)))
+        .withColumn(known, F.transform(bins, lambda h: F.when(~is_empty(h), h)))
+        .withColumn(full, F.filter(known, lambda h: h.isNotNull()))
         .withColumn(
             out,
             F.when(F.size(full) == 0, F.array().cast("array<smallint>"))
-            .otherwise(F.transform(bins, stored)),
+            .otherwise(F.transform(known, stored)),
         )
-        .drop(runs, ordered, bins, full)
+        .drop(runs, ordered, bins, known, full)
     )
 
 
