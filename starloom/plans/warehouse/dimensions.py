@@ -24,7 +24,7 @@ from starloom.operators.scd import (
     split_stage,
 )
 from starloom.plans.warehouse import extract
-from starloom.sources.sinks import SnapshotStore
+from starloom.sources.sinks import SnapshotStore, require_rows
 from starloom.sources.snapshots import as_date
 from starloom.sources.tables import Sources
 
@@ -161,18 +161,24 @@ def run_dimension(
     spec: DimensionSpec,
     run_dates: Sequence[dt.date | str],
     store: SnapshotStore,
+    start: DataFrame | None = None,
 ) -> DimensionRun:
-    """Run the dimension once per run date, in order, from its current snapshot.
+    """Run the dimension once per run date, in order, from ``start`` or its current snapshot.
+
+    An empty extract raises error 50001 and changes nothing: it would end
+    every member. Only a dimension without members yet waits for its first rows.
 
     Each run's dimension is written as a new snapshot in ``store`` before the
     next run reads it, which also cuts the lineage between runs. Rejected
     staged rows of every run are written beside it.
     """
     dates = sorted(as_date(d) for d in run_dates)
-    dim = store.read(spec.name)
+    dim = start if start is not None else store.read(spec.name)
     rejects: list[DataFrame] = []
     for run_date in dates:
         stage = STAGERS[spec.name](src, run_date)
+        if run_date == dates[-1] or (dim is not None and not dim.isEmpty()):
+            require_rows(stage, spec.name)
         image, rejected = apply_run(spec, dim, stage, run_date)
         dim = store.write(spec.name, image)
         rejects.append(rejected)

@@ -235,12 +235,12 @@ def load_dimensions(spark, source_dir, run_date=RUN_DATE, target=None) -> DataFr
     )
 
 
-def _ensure_dimensions(wh: Warehouse, src: Sources, run_date) -> None:
-    if not wh.has_dimensions():
-        failed = [r.dimension for r in wh.load_dimensions(src, run_date, [as_date(run_date)])
-                  if r.status != LOADED]
-        if failed:
-            raise RuntimeError(f"dimensions failed validation: {', '.join(failed)}")
+def _refresh_dimensions(wh: Warehouse, src: Sources, run_date) -> None:
+    """Bring the dimensions to ``run_date``; members that exist keep their keys."""
+    failed = [r.dimension for r in wh.load_dimensions(src, run_date, [as_date(run_date)])
+              if r.status != LOADED]
+    if failed:
+        raise RuntimeError(f"dimensions failed validation: {', '.join(failed)}")
 
 
 def _load_range(wh: Warehouse, src: Sources, first, last, skip_completed: bool,
@@ -269,7 +269,7 @@ def load_order_facts(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_date
     """Replace the facts of every day of ``[first, last]``; return those days' facts."""
     src = Sources(spark, source_dir)
     wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
-    _ensure_dimensions(wh, src, run_date)
+    _refresh_dimensions(wh, src, run_date)
     _load_range(wh, src, first, last, False, days_per_batch)
     return _facts_between(wh, first, last)
 
@@ -283,7 +283,7 @@ def daily_warehouse_load(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_
     """
     src = Sources(spark, source_dir)
     wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
-    _ensure_dimensions(wh, src, run_date or last)
+    _refresh_dimensions(wh, src, run_date or last)
     _load_range(wh, src, first, last, False, days_per_batch)
     return wh.visible_facts()
 
@@ -300,7 +300,7 @@ def fact_day_status(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_date=
     """
     src = Sources(spark, source_dir)
     wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
-    _ensure_dimensions(wh, src, run_date or last)
+    _refresh_dimensions(wh, src, run_date or last)
     _load_range(wh, src, first, last, False, days_per_batch)
     log = wh.day_log()
     fields = ["order_date", "status", "staged_rows", "fact_rows", "reject_rows", "load_id", "logged_at"]
@@ -319,7 +319,7 @@ def resume_warehouse_load(spark, source_dir, target, first=FIRST_DAY, last=LAST_
     """
     src = Sources(spark, source_dir)
     wh = Warehouse(spark, target)
-    _ensure_dimensions(wh, src, run_date or last)
+    _refresh_dimensions(wh, src, run_date or last)
     _load_range(wh, src, first, last, True, days_per_batch)
     return wh.visible_facts()
 
@@ -365,7 +365,7 @@ def reload_late_days(spark, source_dir, watermark: dt.datetime | None = None, ru
     if watermark is None:
         stored = wh.stored_watermark()
         watermark = stored or WATERMARK
-    _ensure_dimensions(wh, src, run_date)
+    _refresh_dimensions(wh, src, run_date)
     days = late_days(src, watermark)
     chosen = sorted(r[0] for r in days.select("order_date").collect())
     if chosen:

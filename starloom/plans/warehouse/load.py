@@ -39,13 +39,24 @@ from starloom.operators.history import history_violations
 from starloom.plans.warehouse import dimensions as dims_mod
 from starloom.plans.warehouse.extract import staged_orders
 from starloom.plans.warehouse.facts import FACT_COLUMNS, LOOKUPS, fact_measures, resolve_members
-from starloom.sources.sinks import SnapshotStore, ValidationError, read_parquet_or_none
+from starloom.sources.sinks import (
+    EmptyExtractError,
+    SnapshotStore,
+    ValidationError,
+    read_parquet_or_none,
+)
 from starloom.sources.snapshots import as_date
 from starloom.sources.tables import Sources
 
 DATE_DIMENSION = "dim_date"
 EMPTY_DAY = "error 50001"
 LOADED = "loaded"
+_FACT_SCHEMA = (
+    "customer_key long, city_key long, product_key long, salesperson_key long, supplier_key long, "
+    "date_key int, quantity int, unit_price decimal(18,2), tax_rate decimal(18,3), "
+    "total_before_tax decimal(18,2), total_after_tax decimal(18,2)"
+)
+
 
 def day_range(spark: SparkSession, first: dt.date | str, last: dt.date | str) -> DataFrame:
     """One row per day of ``[first, last]`` (a calendar, bounded by the range)."""
@@ -102,9 +113,10 @@ class Warehouse:
     ) -> list[DimensionLoad]:
         """Prepare each dimension image for the run dates up to ``run_date`` and upsert it.
 
-        The image is built in a preparation store (one snapshot per run). It
-        replaces target rows with the same surrogate key and adds new keys;
-        other target rows stay. The merged table is validated before it is
+        The image starts from the target's current table, so members keep
+        their surrogate keys; run dates before the target's last change are
+        not run again. It is built in a preparation store (one snapshot per
+        run), replaces target rows with the same key and adds new keys. The merged table is validated before it is
         written; a failing dimension is left as it was and reported
         ``failed`` while the others load. The five dimensions are
         independent and load as concurrent jobs.
@@ -114,8 +126,17 @@ class Warehouse:
         prep = SnapshotStore(self.spark, f"{self.root}/prepare/{uuid.uuid4().hex[:12]}")
         facts = self.visible_facts()
 
+        changed = self.last_change()
+        pending = [d for d in dates if changed is None or as_date(d) >= changed]
+
         def load(spec) -> DimensionLoad:
-            image = dims_mod.run_dimension(src, spec, dates, prep).dimension
+            current = self.store.read(spec.name)
+            if current is not None and not pending:
+                return self._loaded(spec, current, LOADED)
+            try:
+                image = dims_mod.run_dimension(src, spec, pending or dates, prep, current).dimension
+            except EmptyExtractError:
+                return self._loaded(spec, current, "failed")
             return self.upsert_dimension(spec, image, facts)
 
         done = dims_mod.in_parallel(
@@ -123,6 +144,16 @@ class Warehouse:
         )
         return [done[spec.name] for spec in dims_mod.ALL_DIMENSIONS]
 
+    def last_change(self) -> dt.date | None:
+        """The latest run date at which a member of a Type 2 dimension began or ended."""
+        found = []
+        for spec in dims_mod.TYPE2:
+            current = self.store.read(spec.name)
+            if current is not None:
+                ended = F.max(F.date_add("end_date", 1))
+                found += current.agg(F.greatest(F.max("start_date"), ended)).first()
+        return max((day for day in found if day is not None), default=None)
+
     def upsert_dimension(self, spec, image: DataFrame, facts: DataFrame | None) -> DimensionLoad:
         target = self.store.read(spec.name)
         merged = image if target is None else target.join(
@@ -131,6 +162,14 @@ class Warehouse:
         versioned = spec in dims_mod.TYPE2
         problems = history_violations(merged, spec.key, spec.natural_key, versioned)
         failed = not problems.isEmpty()
+        if not failed and target is not None:
+            # A key names one member for good: facts hold nothing else of it.
+            names = [F.col(c).alias(f"_was_{c}") for c in spec.natural_key]
+            moved = F.lit(False)
+            for c in spec.natural_key:
+                moved = moved | ~F.col(c).eqNullSafe(F.col(f"_was_{c}"))
+            before = target.select(spec.key, *names)
+            failed = not merged.join(before, spec.key).filter(moved).isEmpty()
         if not failed and facts is not None:
             used = facts.select(spec.key).distinct()
             failed = not used.join(merged.select(spec.key), spec.key, "left_anti").isEmpty()
@@ -140,6 +179,10 @@ class Warehouse:
         else:
             current = self.store.write(spec.name, merged)
             status = LOADED
+        return self._loaded(spec, current, status)
+
+    def _loaded(self, spec, current: DataFrame | None, status: str) -> DimensionLoad:
+        versioned = spec in dims_mod.TYPE2
         if current is None:
             return DimensionLoad(spec.name, 0, 0, status)
         counts = current.agg(
@@ -172,11 +215,13 @@ class Warehouse:
         latest = F.max_by(F.struct(*[c for c in log.columns if c != "date_key"]), "logged_at")
         return log.groupBy("date_key").agg(latest.alias("d")).select("date_key", "d.*")
 
-    def visible_facts(self, with_load_id: bool = False) -> DataFrame | None:
+    def visible_facts(self, with_load_id: bool = False) -> DataFrame:
+        """Facts of the latest load of each day; an empty table if no load had any."""
         facts = read_parquet_or_none(self.spark, self.facts_path)
         days = self.latest_days()
         if facts is None or days is None:
-            return None
+            extra = ", load_id string" if with_load_id else ""
+            return self.spark.createDataFrame([], _FACT_SCHEMA + extra)
         # One row per logged day: bounded by the calendar, so broadcasting it is safe.
         visible = F.broadcast(days.filter(F.col("status") == LOADED).select("date_key", "load_id"))
         out = facts.join(visible, ["date_key", "load_id"], "left_semi")

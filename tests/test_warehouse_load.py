@@ -8,9 +8,11 @@ import pytest
 from conftest import data_dir, rows_of
 from pyspark.sql import functions as F
 
+from starloom.plans.warehouse import dimensions as dims
 from starloom.plans.warehouse import jobs as warehouse
 from starloom.plans.warehouse.load import EMPTY_DAY, Warehouse
 from starloom.sources.sinks import EmptyExtractError, SnapshotStore
+from starloom.sources.tables import Sources
 
 FIRST, LAST = dt.date(2024, 1, 1), dt.date(2024, 3, 31)
 
@@ -97,3 +99,52 @@ def test_fact_day_status_counts_visible_facts_and_reruns(spark, scratch_dir):
     assert all(r["loads"] == 2 for r in rerun.values())
     assert {d: r["fact_rows"] for d, r in rerun.items()} == {d: r["fact_rows"] for d, r in rows.items()}
     assert all(rerun[d]["load_id"] != rows[d]["load_id"] for d in rows)
+
+
+def test_refresh_keeps_the_member_of_every_key(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    warehouse.daily_warehouse_load(spark, folder, FIRST, dt.date(2024, 1, 31),
+                                   run_date=dt.date(2023, 6, 30), target=scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    names = lambda spec: {
+        tuple(r)[0]: tuple(r)[1:]
+        for r in wh.dimension(spec.name).select(spec.key, *spec.natural_key).collect()
+    }
+    before = {spec.name: names(spec) for spec in dims.ALL_DIMENSIONS}
+    facts = warehouse.daily_warehouse_load(spark, folder, dt.date(2024, 2, 1), LAST,
+                                           run_date=dt.date(2024, 12, 31), target=scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    after = {spec.name: names(spec) for spec in dims.ALL_DIMENSIONS}
+    for spec in dims.ALL_DIMENSIONS:
+        assert before[spec.name].items() <= after[spec.name].items()
+    assert len(after["dim_customers"]) > len(before["dim_customers"])
+    newest = wh.dimension("dim_customers").agg(F.max("start_date")).first()[0]
+    assert newest == dt.date(2024, 12, 31)
+    assert facts.count() > 0
+    status = warehouse.load_dimensions(spark, folder, dt.date(2024, 12, 31), target=scratch_dir)
+    assert {r.status for r in status.collect()} == {"loaded"}
+    wh = Warehouse(spark, scratch_dir)
+    assert {spec.name: names(spec) for spec in dims.ALL_DIMENSIONS} == after
+
+
+def test_a_new_warehouse_without_facts_returns_an_empty_table(spark, scratch_dir):
+    day = dt.date(1990, 1, 1)
+    for k, load in enumerate((warehouse.daily_warehouse_load, warehouse.load_order_facts)):
+        facts = load(spark, data_dir("sf0.001"), day, day, run_date=LAST, target=f"{scratch_dir}/{k}")
+        assert facts.count() == 0
+        assert facts.dtypes == warehouse.build_order_facts(
+            spark, data_dir("sf0.001"), FIRST, FIRST, run_date=LAST
+        ).dtypes
+
+
+@pytest.mark.parametrize("spec", [dims.SUPPLIERS, dims.SALESPEOPLE], ids=lambda spec: spec.name)
+def test_an_empty_extract_leaves_the_dimension(spark, scratch_dir, spec):
+    src = Sources(spark, data_dir("sf0.001"))
+    store = SnapshotStore(spark, scratch_dir)
+    loaded = dims.run_dimension(src, spec, [LAST], store).dimension
+    rows = rows_of(loaded)
+    empty = src.with_tables(supplier_accounts=src.supplier_accounts.limit(0), people=src.people.limit(0))
+    with pytest.raises(EmptyExtractError) as error:
+        dims.run_dimension(empty, spec, [dt.date(2024, 12, 31)], store)
+    assert error.value.code == 50001
+    assert rows_of(store.read(spec.name)) == rows
