@@ -65,7 +65,8 @@ def check_foreign_key(
     child: DataFrame, table: str, column: str, row_id: str, parent: DataFrame, parent_key: str
 ) -> DataFrame:
     """One row per child row whose non-NULL ``column`` matches no parent key."""
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).distinct()
+    # Not made distinct: an aggregate here would keep Spark from splitting a skewed join.
+    keys = parent.select(F.col(parent_key).alias("_parent_key"))
     orphans = child.filter(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_parent_key"), "left_anti"
     )

@@ -4,7 +4,7 @@ Four extracts read a snapshot of a versioned master as of a run date; the
 order extract reads one date range of orders with their latest line
 versions and resolves each natural key from the master version valid on the
 order's own date. Reference tables (code lists, cities, provinces) have a
-fixed size and are broadcast after a row-count check; everything that grows
+fixed size, so Spark broadcasts them; everything that grows
 with the data is joined by key and left to adaptive execution.
 """
 
@@ -50,7 +50,7 @@ COLOR_LIST = "color"
 
 
 def code_names(src: Sources, list_name: str, prefix: str) -> DataFrame:
-    """``(code_id, code_name)`` of one code list, broadcast (the lists do not grow)."""
+    """``(code_id, code_name)`` of one code list."""
     codes = src.reference("code_lists").filter(F.col("list_name") == list_name)
     return codes.select(
         F.col("code_id").alias(f"{prefix}_code_id"), F.col("code_name").alias(f"{prefix}_code_name")

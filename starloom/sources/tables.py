@@ -8,7 +8,6 @@ inside a join, and Parquet only decodes the columns a job selects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _I, _S = T.LongType(), T.IntegerType(), T.StringType()
@@ -99,12 +98,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-# Reference tables keep their size as the other tables grow.
-REFERENCE_TABLES = ("code_lists", "state_provinces", "cities")
-# Largest reference table that is still broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
 class Sources:
     """Lazy access to the source tables of one folder: ``Sources(spark, dir).order_lines``."""
 
@@ -116,7 +109,6 @@ class Sources:
     ):
         self.spark = spark
         self.source_dir = source_dir
-        self._small: dict[str, bool] = {}
         # Tables read from elsewhere (e.g. rows landed by a stream) instead of the folder.
         self._replaced = dict(replaced or {})
 
@@ -125,16 +117,8 @@ class Sources:
         return Sources(self.spark, self.source_dir, {**self._replaced, **tables})
 
     def reference(self, name: str) -> DataFrame:
-        """A reference table, hinted for broadcast once its row count is checked.
-
-        The count is read from Parquet footers once per table and source
-        folder. A reference table larger than ``BROADCAST_MAX_ROWS`` is
-        returned unhinted and joined by key instead.
-        """
-        df = read_source(self.spark, self.source_dir, name)
-        if name not in self._small:
-            self._small[name] = df.count() <= BROADCAST_MAX_ROWS
-        return F.broadcast(df) if self._small[name] else df
+        """A reference table; adaptive execution broadcasts it when it is small."""
+        return self.table(name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:
