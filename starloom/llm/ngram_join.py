@@ -204,8 +204,39 @@ def _needed_sets(documents: DataFrame, owners: DataFrame, width: int) -> DataFra
     return documents.mapInArrow(sets, "node long, tokens binary")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets have the similarity."""
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose bitmaps allow enough common tokens."""
+
+    def allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits, sizes = (
+                [joined(batch, name) for name in names] for names in (("bits_a", "bits_b"), ("size_a", "size_b"))
+            )
+            hidden = [size - np.bitwise_count(b).sum(axis=1) for size, b in zip(sizes, bits)]
+            common = np.bitwise_count(bits[0] & bits[1]).sum(axis=1) + np.minimum(*hidden)
+            keep = (100 + percent) * np.minimum(common, np.minimum(*sizes)) >= percent * (sizes[0] + sizes[1])
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    def joined(batch: pa.RecordBatch, name: str) -> np.ndarray:
+        column = batch.column(name)
+        if name.startswith("size"):
+            return column.to_numpy()
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITMAP_BITS // 64)
+
+    for end in ("a", "b"):
+        own = nodes.select(
+            F.col("node").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.col("bits").alias(f"bits_{end}")
+        )
+        pairs = pairs.join(own, end)
+    return pairs.mapInArrow(allow, "a long, b long")
+
+
+def _similar(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets have the similarity. Only their sets are built."""
+    pairs = materialise(pairs, "ngram-pairs")
+    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    owners = nodes.select("doc_id", "node").join(used, "node", "left_semi")
+    sets = materialise(_needed_sets(documents, owners, width), "ngram-tokens").join(used, "node", "left_semi")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,7 +283,7 @@ def _likely_pairs(postings: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(postings: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+def _candidates(postings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that signature trees can't rule out."""
     mixed = materialise(_mixed(postings).select("token", "sets"), "ngram-mixed")
     blocks = F.ceil(F.col("sets") / _BLOCK).cast("int")
@@ -261,11 +292,10 @@ def _candidates(postings: DataFrame, described: DataFrame, percent: int) -> Data
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda k: F.least(F.col("own"), k) * F.col("blocks") + F.greatest(F.col("own"), k),
     )
-    sets = described.filter("node is not null").select("node", "n_shingles", "bits").dropDuplicates(["node"])
     rows = (
         postings.join(mixed, "token").withColumn("blocks", blocks).withColumn("own", own)
         .select("token", "node", "component", F.explode(cells).alias("cell"))
-        .join(sets, "node")
+        .join(nodes.select("node", "n_shingles", "bits"), "node")
     )
     words = BITMAP_BITS // 64
 
@@ -335,17 +365,21 @@ def join_similar(
         .select("token", "node", "salt").mapInArrow(_shared, "token long, node long"),
         "ngram-postings",
     )
-    owners = (
-        described.filter("node is not null").groupBy("node")
-        .agg(F.min(F.coalesce("doc_id", F.lit(0))).alias("doc_id"))
-        .join(postings.select("node").distinct(), "node", "left_semi")
+    # One document stands for all with the same set.
+    nodes = materialise(
+        described.join(postings.select("node").distinct(), "node", "left_semi")
+        .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "node", "n_shingles", "bits")
+        .dropDuplicates(["node"]),
+        "ngram-nodes",
     )
-    sets = materialise(_needed_sets(documents, owners, width), "ngram-tokens")
     links, labels = None, None
     for step in range(_STAR_ROUNDS + 1):
         current = materialise(_with_components(postings, labels), "ngram-components")
-        pairs = _likely_pairs(current) if step < _STAR_ROUNDS else _candidates(current, described, percent)
-        found = materialise(_similar(pairs, sets, percent), "ngram-links")
+        if step < _STAR_ROUNDS:
+            pairs = _possible(_likely_pairs(current), nodes, percent)
+        else:
+            pairs = _candidates(current, nodes, percent)
+        found = materialise(_similar(pairs, documents, nodes, width, percent), "ngram-links")
         links = found if links is None else links.union(found)
         labels = connected_components(links)
     named = described.select("doc_id", "n_shingles", "node", "text_key").join(labels, "node", "left")
