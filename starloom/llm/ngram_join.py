@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.signature_tree import BITMAP_BITS, bitmap, similar_candidates
+from starloom.llm.signature_tree import (
+    BITMAP_BITS, bitmap, most_common, roomy_bitmap, similar_candidates,
+)
 from starloom.llm.words import mix, shingle_hashes, slices
 from starloom.sources.sinks import materialise
 from starloom.sources.tables import table_path
@@ -189,7 +191,7 @@ def _needed_sets(documents: DataFrame, owners: DataFrame, width: int) -> DataFra
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, seen = np.unpackbits(packed).astype(bool), set()
         for batch in batches:
-            nodes, tokens = [], []
+            nodes, tokens, sizes, bits = [], [], [], []
             for doc_id, own in zip(batch.column(0).fill_null(0).to_numpy(), _sets(batch.column(1), width)):
                 if not len(own) or (node := _node(own)) in seen:
                     continue
@@ -197,11 +199,15 @@ def _needed_sets(documents: DataFrame, owners: DataFrame, width: int) -> DataFra
                     seen.add(node)
                     nodes.append(node)
                     tokens.append(own.tobytes())
+                    sizes.append(len(own))
+                    bits.append(roomy_bitmap(own))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(tokens, pa.binary())], names=["node", "tokens"]
+                [pa.array(nodes, pa.int64()), pa.array(tokens, pa.binary()), pa.array(sizes, pa.int64()),
+                 pa.array(bits, pa.binary())],
+                names=["node", "tokens", "size", "roomy"],
             )
 
-    return documents.mapInArrow(sets, "node long, tokens binary")
+    return documents.mapInArrow(sets, "node long, tokens binary, size long, roomy binary")
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -236,7 +242,26 @@ def _similar(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, width: in
     pairs = materialise(pairs, "ngram-pairs")
     used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     owners = nodes.select("doc_id", "node").join(used, "node", "left_semi")
-    sets = materialise(_needed_sets(documents, owners, width), "ngram-tokens").join(used, "node", "left_semi")
+    sets = materialise(_needed_sets(documents, owners, width), "ngram-tokens")
+
+    def allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [
+                (100 + percent) * most_common(row["roomy_a"], row["roomy_b"], (row["size_a"], row["size_b"]))
+                >= percent * (row["size_a"] + row["size_b"])
+                for row in batch.to_pylist()
+            ]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    # First the bitmaps, a tenth of the sets' bytes; the sets follow for what is left.
+    for end in ("a", "b"):
+        pairs = pairs.join(
+            sets.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("roomy").alias(f"roomy_{end}")),
+            end,
+        )
+    pairs = materialise(pairs.mapInArrow(allow, "a long, b long"), "ngram-pairs")
+    left = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sets = sets.select("node", "tokens").join(left, "node", "left_semi")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,13 +18,31 @@ _FAN = 8
 _MOST_PAIRS = 20_000
 
 
-def bitmap(tokens: np.ndarray) -> bytes:
-    """The bitmap of a set of 64-bit token hashes."""
-    bits = np.zeros(BITMAP_BITS, bool)
-    bits[tokens & np.uint64(BITMAP_BITS - 1)] = True
+def bitmap(tokens: np.ndarray, size: int = BITMAP_BITS) -> bytes:
+    """The bitmap of a set of 64-bit token hashes; ``size`` is a power of two."""
+    bits = np.zeros(size, bool)
+    bits[tokens & np.uint64(size - 1)] = True
     return np.packbits(bits).tobytes()
 
 
+def roomy_bitmap(tokens: np.ndarray) -> bytes:
+    """A bitmap with four to eight bits for each token, so that long sets don't fill it."""
+    return bitmap(tokens, 1 << max(8, (4 * len(tokens) - 1).bit_length()))
+
+
+def most_common(one: bytes, other: bytes, sizes: tuple[int, int]) -> int:
+    """The most tokens that two sets can share, by their roomy bitmaps.
+
+    The longer bitmap is folded to the length of the shorter one.
+    """
+    length = min(len(one), len(other))
+    a, b = (
+        np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, length // 8), axis=0) for x in (one, other)
+    )
+    hidden = min(size - int(np.bitwise_count(x).sum()) for size, x in zip(sizes, (a, b)))
+    return min(int(np.bitwise_count(a & b).sum()) + hidden, *sizes)
+
+
 @dataclass
 class _Level:
     bits: np.ndarray
