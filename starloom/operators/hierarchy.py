@@ -110,7 +110,6 @@ def loop_members(parents: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     is exactly the set of cycle nodes. Pointer doubling reaches that distance
     in ``k`` rounds.
     """
-    spark = parents.sparkSession
     state = _materialise(
         parents.select(F.col(id_col).alias("id"), F.col(parent_col).alias("anc")), "loops"
     )
@@ -123,7 +122,6 @@ def loop_members(parents: DataFrame, id_col: str, parent_col: str) -> DataFrame:
             "loops",
         )
         steps *= 2
-    del spark
     return state.select(F.col("anc").alias(id_col)).distinct()
 
 

@@ -20,7 +20,7 @@ from starloom.operators.relational import detect_changes as changed_members
 from starloom.operators.relational import upsert_by_key as upsert_rows
 from starloom.plans.warehouse import report
 from starloom.session import new_run_dir
-from starloom.sources.sinks import SnapshotStore
+from starloom.sources.sinks import SnapshotStore, materialise
 from starloom.sources.snapshots import (
     latest_order_lines as latest_lines,
 )
@@ -57,9 +57,12 @@ def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_flags(lines: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Every line with ``quarantined`` and its sorted failure tags."""
-    known_orders = orders.select(F.col("order_id").alias("_known_order")).distinct()
-    known_items = items.select(F.col("stock_item_id").alias("_known_item")).distinct()
+    """Every line with ``quarantined`` and its sorted failure tags.
+
+    The known ids are written first, so that Spark can split a hot item's lines.
+    """
+    known_orders = materialise(orders.select(F.col("order_id").alias("_known_order")).distinct(), "known_orders")
+    known_items = materialise(items.select(F.col("stock_item_id").alias("_known_item")).distinct(), "known_items")
     flagged = lines.join(known_orders, F.col("order_id") == F.col("_known_order"), "left").join(
         known_items, F.col("stock_item_id") == F.col("_known_item"), "left"
     )
@@ -115,10 +118,16 @@ def upsert_by_key(spark: SparkSession, source_dir: str, target: str | None = Non
 
 
 def conform_order_lines(lines: DataFrame, items: DataFrame) -> DataFrame:
-    """Lines with the item name valid on their edit date, stage types and problem tags."""
-    versions = version_intervals(items, "stock_item_id").select(
-        F.col("stock_item_id").alias("_item"), F.col("valid_from").alias("_from"),
-        F.col("valid_until").alias("_until"), "stock_item_name",
+    """Lines with the item name valid on their edit date, stage types and problem tags.
+
+    The item versions are written first, so that Spark can split a hot item's lines.
+    """
+    versions = materialise(
+        version_intervals(items, "stock_item_id").select(
+            F.col("stock_item_id").alias("_item"), F.col("valid_from").alias("_from"),
+            F.col("valid_until").alias("_until"), "stock_item_name",
+        ),
+        "versions_item",
     )
     day = F.to_date("last_edited_when")
     joined = lines.join(

@@ -324,17 +324,16 @@ def onboard_employees(spark: SparkSession, source_dir: str, target: str | None =
 # Hierarchy ------------------------------------------------------------------------
 
 
-def management_chains(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = Sources(spark, source_dir)
-    return resolve_chains(
-        src.employees, "employee_id", "manager_employee_id", "file_folder", PATH_SEPARATOR
-    )
+def management_chains(spark: SparkSession, source_dir: str, label: str | None = None) -> DataFrame:
+    """Every employee's chain of managers; folder paths are built only if ``label`` names a column."""
+    employees = Sources(spark, source_dir).employees
+    return resolve_chains(employees, "employee_id", "manager_employee_id", label, PATH_SEPARATOR)
 
 
 def employee_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each non-root employee reached from a root, its manager and its folder path."""
     src = Sources(spark, source_dir)
-    chains = management_chains(spark, source_dir).filter(F.col("status") == REACHED)
+    chains = management_chains(spark, source_dir, "file_folder").filter(F.col("status") == REACHED)
     emps = src.employees.select(
         "employee_id", "last_name", "first_name", "department_id", "file_folder", "manager_employee_id"
     )

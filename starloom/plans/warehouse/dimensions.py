@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +23,7 @@ from starloom.operators.scd import (
     split_stage,
 )
 from starloom.plans.warehouse import extract
+from starloom.session import in_parallel
 from starloom.sources.sinks import SnapshotStore, require_rows
 from starloom.sources.snapshots import as_date
 from starloom.sources.tables import Sources
@@ -196,17 +196,6 @@ def first_load(src: Sources, spec: DimensionSpec, run_date: dt.date | str) -> Di
     return DimensionRun(image, rejected)
 
 
-def in_parallel(work: dict[str, Callable[[], object]]) -> dict[str, object]:
-    """Run independent pieces of work as concurrent Spark jobs of one session.
-
-    Each piece runs in its own thread; Spark schedules their jobs side by
-    side, so several small dimensions do not wait on each other.
-    """
-    with ThreadPoolExecutor(max_workers=max(len(work), 1)) as pool:
-        futures = {name: pool.submit(fn) for name, fn in work.items()}
-        return {name: future.result() for name, future in futures.items()}
-
-
 def first_load_all(src: Sources, run_date: dt.date | str) -> dict[str, DataFrame]:
     """The five dimensions, each built by one run at ``run_date`` from empty."""
     return in_parallel(

@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import in_parallel
+from starloom.sources.sinks import materialise
 from starloom.sources.snapshots import (
     as_date,
     latest_order_lines,
@@ -168,14 +170,32 @@ def staged_rows_per_day(
     )
 
 
-def _as_of(left: DataFrame, versions: DataFrame, id_col: str, left_id: str, cols: list[str], tag: str):
-    """Left-join each row to the version of ``versions`` valid on its ``order_date``."""
-    v = version_intervals(versions, id_col).select(
-        F.col(id_col).alias(f"{tag}_id"),
-        F.col("valid_from").alias(f"{tag}_from"),
-        F.col("valid_until").alias(f"{tag}_until"),
-        *[F.col(c).alias(f"{tag}_{c}") for c in cols],
-    )
+def _versions_for_orders(src: Sources) -> dict[str, DataFrame]:
+    """Version intervals of the masters that orders name, written once before the joins.
+
+    Adaptive execution splits a hot member's rows only if both sides of the
+    join come straight from a shuffle, so no window may stand below it.
+    """
+    def write(versions: DataFrame, id_col: str, cols: list[str], tag: str) -> DataFrame:
+        intervals = version_intervals(versions, id_col).select(
+            F.col(id_col).alias(f"{tag}_id"),
+            F.col("valid_from").alias(f"{tag}_from"),
+            F.col("valid_until").alias(f"{tag}_until"),
+            *[F.col(c).alias(f"{tag}_{c}") for c in cols],
+        )
+        return materialise(intervals, f"versions_{tag}")
+
+    return in_parallel({
+        "cust": lambda: write(src.customer_accounts, "customer_id", ["customer_name", "delivery_city_id"], "cust"),
+        "item": lambda: write(src.stock_items, "stock_item_id", ["stock_item_name", "supplier_id"], "item"),
+        "supp": lambda: write(src.supplier_accounts, "supplier_id", ["supplier_name"], "supp"),
+        "pers": lambda: write(src.people, "person_id", ["logon_name"], "pers"),
+    })
+
+
+def _as_of(left: DataFrame, versions: dict[str, DataFrame], tag: str, left_id: str) -> DataFrame:
+    """Left-join each row to the version in ``versions[tag]`` valid on its ``order_date``."""
+    v = versions[tag]
     cond = (left[left_id] == v[f"{tag}_id"]) & valid_on(
         left["order_date"], v[f"{tag}_from"], v[f"{tag}_until"]
     )
@@ -200,16 +220,13 @@ def staged_orders(
     lines = lines_of_orders(src, orders).select(
         "order_id", "stock_item_id", "quantity", "unit_price", "tax_rate"
     )
-    rows = orders.join(lines, "order_id", "left")
-    rows = _as_of(rows, src.customer_accounts, "customer_id", "customer_id",
-                  ["customer_name", "delivery_city_id"], "cust")
+    versions = _versions_for_orders(src)
+    rows = _as_of(orders.join(lines, "order_id", "left"), versions, "cust", "customer_id")
     place = _prefixed(places(src), "p_")
     rows = rows.join(place, rows["cust_delivery_city_id"] == place["p_city_id"], "left")
-    rows = _as_of(rows, src.stock_items, "stock_item_id", "stock_item_id",
-                  ["stock_item_name", "supplier_id"], "item")
-    rows = _as_of(rows, src.supplier_accounts, "supplier_id", "item_supplier_id",
-                  ["supplier_name"], "supp")
-    rows = _as_of(rows, src.people, "person_id", "salesperson_person_id", ["logon_name"], "pers")
+    rows = _as_of(rows, versions, "item", "stock_item_id")
+    rows = _as_of(rows, versions, "supp", "item_supplier_id")
+    rows = _as_of(rows, versions, "pers", "salesperson_person_id")
     return rows.select(
         "order_date", "quantity", "unit_price", "tax_rate",
         F.col("cust_customer_name").alias("customer_name"),

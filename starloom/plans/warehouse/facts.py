@@ -23,6 +23,8 @@ from starloom.plans.warehouse.dimensions import (
     SALESPEOPLE,
     SUPPLIERS,
 )
+from starloom.session import in_parallel
+from starloom.sources.sinks import materialise
 
 FACT_COLUMNS = [
     "customer_key", "city_key", "product_key", "salesperson_key", "supplier_key", "date_key",
@@ -101,11 +103,16 @@ def resolve_members(stage: DataFrame, dims: dict[str, DataFrame], carry: bool =
     """Left-join the stage to each lookup and classify every row.
 
     Adds the five surrogate keys, ``reason`` (NULL for a fact) and, with
-    ``carry``, the dimension attributes the star report shows.
+    ``carry``, the dimension attributes the star report shows. The lookup
+    tables are written first, so that Spark can split a hot member's rows.
     """
+    tables = in_parallel({
+        lk.reason: lambda lk=lk: materialise(_lookup_table(dims[lk.dimension], lk, carry), f"lookup_{lk.reason}")
+        for lk in LOOKUPS
+    })
     rows = stage
     for lk in LOOKUPS:
-        table = _lookup_table(dims[lk.dimension], lk, carry)
+        table = tables[lk.reason]
         rows = rows.join(table, _match(rows, table, lk), "left")
     no_line = F.col("quantity").isNull() & F.col("tax_rate").isNull()
     null_measure = (

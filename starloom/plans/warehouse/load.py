@@ -43,6 +43,7 @@ from starloom.sources.sinks import (
     EmptyExtractError,
     SnapshotStore,
     ValidationError,
+    materialise,
     read_parquet_or_none,
 )
 from starloom.sources.snapshots import as_date
@@ -51,6 +52,8 @@ from starloom.sources.tables import Sources
 DATE_DIMENSION = "dim_date"
 EMPTY_DAY = "error 50001"
 LOADED = "loaded"
+#: Days that become visible together; a stopped load goes on after the last such group.
+DAYS_PER_COMMIT = 366
 _FACT_SCHEMA = (
     "customer_key long, city_key long, product_key long, salesperson_key long, supplier_key long, "
     "date_key int, quantity int, unit_price decimal(18,2), tax_rate decimal(18,3), "
@@ -254,60 +257,65 @@ class Warehouse:
         last: dt.date | str,
         days: list[dt.date] | None = None,
     ) -> DataFrame:
-        """Build and write the facts of ``[first, last]`` (or of ``days``) in one batch.
+        """Build the facts of ``[first, last]`` (or of ``days``) once, and publish them by groups of days.
 
         Returns the batch's day log rows. Days without orders are logged as
         ``error 50001`` and load nothing; the batch continues with the others.
         The date dimension must already hold the days (``add_dates``); the
-        key check before the write fails otherwise.
+        key check before the write fails otherwise. A load that stops between
+        groups keeps the days it has logged.
         """
-        spark = self.spark
         dims = self.dimensions()
         dates = self.store.read(DATE_DIMENSION)
         if dates is None:
             dates = self.add_dates(first, last)
         load_id = uuid.uuid4().hex
-        resolved = resolve_members(staged_orders(src, first, last, days), dims).persist()
-        try:
-            facts = resolved.filter(F.col("reason").isNull()).select(
-                *[F.col(lk.key).cast("long").alias(lk.key) for lk in LOOKUPS],
-                *fact_measures(resolved),
-            ).select(*FACT_COLUMNS).withColumn("load_id", F.lit(load_id))
-            self._check_keys(facts, dims, dates)
-            # Rebalance by day: one file per day per load, while adaptive execution
-            # still splits a day that is much larger than the others.
-            (facts.hint("rebalance", "date_key").write.mode("append")
-             .partitionBy("date_key", "load_id").parquet(self.facts_path))
-            rejects = resolved.filter(F.col("reason").isNotNull()).select(
-                date_key("order_date").alias("date_key"), "order_date", "customer_name",
-                "stock_item_name", "logon_name", "supplier_name", "reason",
-                F.lit(load_id).alias("load_id"),
-            )
-            (rejects.hint("rebalance", "date_key").write.mode("append")
-             .partitionBy("date_key", "load_id").parquet(self.rejects_path))
-            counts = resolved.groupBy("order_date").agg(
-                F.count(F.lit(1)).alias("staged_rows"),
-                F.sum(F.col("reason").isNull().cast("long")).alias("fact_rows"),
-                F.sum(F.col("reason").isNotNull().cast("long")).alias("reject_rows"),
-            )
-            calendar = day_range(spark, first, last)
-            if days is not None:
-                calendar = calendar.filter(F.col("order_date").isin([as_date(d) for d in days]))
-            log = calendar.join(counts, "order_date", "left").select(
-                date_key("order_date").alias("date_key"),
-                "order_date",
-                F.when(F.coalesce("staged_rows", F.lit(0)) > 0, F.lit(LOADED))
-                .otherwise(F.lit(EMPTY_DAY)).alias("status"),
-                F.coalesce("staged_rows", F.lit(0)).cast("long").alias("staged_rows"),
-                F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),
-                F.coalesce("reject_rows", F.lit(0)).cast("long").alias("reject_rows"),
-                F.lit(load_id).alias("load_id"),
-                F.current_timestamp().alias("logged_at"),
-            )
-            log.coalesce(1).write.mode("append").parquet(self.days_path)
-            return self.day_log().filter(F.col("load_id") == load_id)
-        finally:
-            resolved.unpersist()
+        resolved = materialise(
+            resolve_members(staged_orders(src, first, last, days), dims), "resolved_orders"
+        )
+        self._check_keys(_fact_rows(resolved), dims, dates)
+        if days is None:
+            length = (as_date(last) - as_date(first)).days + 1
+            days = [as_date(first) + dt.timedelta(days=k) for k in range(length)]
+        for group in batches(sorted(as_date(d) for d in days), DAYS_PER_COMMIT):
+            self.publish_days(resolved, group, load_id)
+        return self.day_log().filter(F.col("load_id") == load_id)
+
+    def publish_days(self, resolved: DataFrame, days: list[dt.date], load_id: str) -> None:
+        """Write facts and rejects of ``days``, then the log rows that make them visible."""
+        within = resolved.filter(F.col("order_date").between(days[0], days[-1]))
+        # Rebalance by day: one file per day per load, while adaptive execution
+        # still splits a day that is much larger than the others.
+        facts = _fact_rows(within).withColumn("load_id", F.lit(load_id))
+        (facts.hint("rebalance", "date_key").write.mode("append")
+         .partitionBy("date_key", "load_id").parquet(self.facts_path))
+        rejects = within.filter(F.col("reason").isNotNull()).select(
+            date_key("order_date").alias("date_key"), "order_date", "customer_name",
+            "stock_item_name", "logon_name", "supplier_name", "reason",
+            F.lit(load_id).alias("load_id"),
+        )
+        (rejects.hint("rebalance", "date_key").write.mode("append")
+         .partitionBy("date_key", "load_id").parquet(self.rejects_path))
+        counts = within.groupBy("order_date").agg(
+            F.count(F.lit(1)).alias("staged_rows"),
+            F.sum(F.col("reason").isNull().cast("long")).alias("fact_rows"),
+            F.sum(F.col("reason").isNotNull().cast("long")).alias("reject_rows"),
+        )
+        calendar = day_range(self.spark, days[0], days[-1])
+        if len(days) <= (days[-1] - days[0]).days:
+            calendar = calendar.filter(F.col("order_date").isin(days))
+        log = calendar.join(counts, "order_date", "left").select(
+            date_key("order_date").alias("date_key"),
+            "order_date",
+            F.when(F.coalesce("staged_rows", F.lit(0)) > 0, F.lit(LOADED))
+            .otherwise(F.lit(EMPTY_DAY)).alias("status"),
+            F.coalesce("staged_rows", F.lit(0)).cast("long").alias("staged_rows"),
+            F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),
+            F.coalesce("reject_rows", F.lit(0)).cast("long").alias("reject_rows"),
+            F.lit(load_id).alias("load_id"),
+            F.current_timestamp().alias("logged_at"),
+        )
+        log.coalesce(1).write.mode("append").parquet(self.days_path)
 
     def stored_watermark(self) -> dt.datetime | None:
         marks = read_parquet_or_none(self.spark, self.watermark_path)
@@ -332,6 +340,12 @@ class Warehouse:
         return rej.join(F.broadcast(days.select("date_key", "load_id")), ["date_key", "load_id"], "left_semi")
 
 
+def _fact_rows(resolved: DataFrame) -> DataFrame:
+    return resolved.filter(F.col("reason").isNull()).select(
+        *[F.col(lk.key).cast("long").alias(lk.key) for lk in LOOKUPS], *fact_measures(resolved)
+    ).select(*FACT_COLUMNS)
+
+
 def batches(days: list[dt.date], size: int) -> list[list[dt.date]]:
     """Consecutive groups of at most ``size`` days, in order."""
     return [days[i:i + size] for i in range(0, len(days), size)]

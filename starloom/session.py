@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -80,3 +82,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/starloom/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def in_parallel(work: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent pieces of work as concurrent Spark jobs of one session.
+
+    Each piece runs in its own thread; Spark schedules their jobs side by
+    side, so several small tables do not wait on each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(work), 1)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in work.items()}
+        return {name: future.result() for name, future in futures.items()}

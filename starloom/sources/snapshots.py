@@ -52,8 +52,8 @@ def version_intervals(versions: DataFrame, member_id: str) -> DataFrame:
     ``valid_from``. Copies of a version (same id and start) collapse because
     all but the last get an empty interval, and overlapping versions can no
     longer both match one instant, so an as-of join yields at most one row.
-    The window is partitioned by member id, the same key the as-of join
-    shuffles on, so the join reuses that partitioning.
+    Write the result before joining many rows to it: Spark does not split a
+    hot member's rows while this window stands below the join.
     """
     nxt = F.lead("valid_from").over(Window.partitionBy(member_id).orderBy("valid_from"))
     return versions.withColumn("valid_until", F.least(F.col("valid_to"), nxt)).filter(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from starloom.operators.keys import assign_keys
 from starloom.plans import orders, organisation, quality
@@ -41,6 +42,42 @@ def test_order_extract_pushes_the_date_range_into_the_scan(spark):
     assert not [word for word in FORBIDDEN if word in text]
 
 
+@pytest.fixture
+def small_skew(spark):
+    """Settings under which a few kilobytes of one key count as skew, and nothing is broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_lines_of_a_hot_item_are_split(spark, small_skew):
+    src = Sources(spark, data_dir("sf0.001"))
+    item = src.stock_items.agg(F.min("stock_item_id")).first()[0]
+    hot = F.when(F.col("id") % 10 > 0, F.lit(item)).otherwise(F.col("id")).cast("long")
+    lines = spark.range(0, 40_000, 1, 8).select(
+        F.col("id").alias("order_line_id"), F.col("id").alias("order_id"), hot.alias("stock_item_id"),
+        F.lit(1).alias("quantity"), F.lit(1).alias("unit_price"), F.lit(1).alias("tax_rate"),
+        F.sha2(F.col("id").cast("string"), 256).alias("description"),
+        F.lit("2024-06-30").cast("timestamp_ntz").alias("last_edited_when"),
+    )
+    for job in (
+        orders.conform_order_lines(lines, src.stock_items),
+        orders.quarantine_flags(lines, src.sales_orders, src.stock_items),
+    ):
+        assert len(job.collect()) == 40_000
+        assert "skew=true" in plan_text(job)
+
+
 def test_keys_do_not_depend_on_partition_count(spark):
     src = Sources(spark, data_dir("sf0.001"))
     names = src.customer_accounts.select("customer_name").distinct()

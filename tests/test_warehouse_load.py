@@ -49,6 +49,27 @@ def test_resume_after_a_stop_equals_an_uninterrupted_load(spark, scratch_dir):
     assert rows_of(resumed) == rows_of(expected)
 
 
+def test_a_default_load_that_stops_goes_on_after_its_logged_days(spark, scratch_dir, monkeypatch):
+    folder, first, last = data_dir("sf0.001"), dt.date(2023, 6, 1), dt.date(2024, 8, 31)
+    publish, groups = Warehouse.publish_days, []
+
+    def stop_at_the_second(self, resolved, days, load_id):
+        groups.append(days)
+        if len(groups) == 2:
+            raise KeyboardInterrupt
+        publish(self, resolved, days, load_id)
+
+    monkeypatch.setattr(Warehouse, "publish_days", stop_at_the_second)
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.daily_warehouse_load(spark, folder, first, last, target=scratch_dir)
+    resumed = warehouse.resume_warehouse_load(spark, folder, scratch_dir, first, last)
+    assert len(groups) == 3 and groups[2] == groups[1]
+    expected = warehouse.build_order_facts(spark, folder, first, last, run_date=last)
+    assert rows_of(resumed) == rows_of(expected)
+    log = Warehouse(spark, scratch_dir).day_log()
+    assert log.count() == log.select("order_date").distinct().count() == (last - first).days + 1
+
+
 def test_empty_extract_raises_50001_and_leaves_the_stage(spark, scratch_dir):
     folder = data_dir("sf0.001")
     staged = warehouse.extract_orders(spark, folder, FIRST, LAST, target=scratch_dir)
