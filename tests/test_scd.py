@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starloom.operators.history import history_violations
 from starloom.operators.scd import (
     DimensionSpec,
     change_summary,
@@ -170,3 +171,40 @@ def test_dimension_change_summary_chains_runs(spark):
                 after["unchanged_members"] + after["changed_members"] + after["expired_members"])
             assert after["current_members"] == (
                 before["current_members"] + after["new_members"] - after["expired_members"])
+
+
+def test_history_check_finds_each_planted_violation(spark):
+    day = dt.date
+    rows = [
+        # Sound: versions that follow each other, one that ended before it began to count.
+        (1, "sound", day(2024, 1, 1), day(2024, 1, 31)),
+        (2, "sound", day(2024, 2, 1), None),
+        (3, "empty version", day(2024, 1, 1), day(2023, 12, 31)),
+        (4, "empty version", day(2024, 1, 1), None),
+        # One key on two rows, and a row without a key.
+        (5, "same key", day(2024, 1, 1), day(2024, 1, 31)),
+        (5, "same key", day(2024, 2, 1), None),
+        (None, "no key", day(2024, 1, 1), None),
+        # The first version has no end, so both are current and overlap.
+        (6, "two current", day(2024, 1, 1), None),
+        (7, "two current", day(2024, 2, 1), None),
+        # The versions share one day.
+        (8, "shared day", day(2024, 1, 1), day(2024, 2, 1)),
+        (9, "shared day", day(2024, 2, 1), None),
+        (10, "ends too early", day(2024, 1, 10), day(2024, 1, 8)),
+    ]
+    dim = spark.createDataFrame(rows, "member_key int, name string, start_date date, end_date date")
+    got = {tuple(row) for row in history_violations(dim, "member_key", ["name"]).collect()}
+    assert got == {
+        ("key_repeated", "same key", 2),
+        ("key_repeated", "no key", 1),
+        ("many_current", "two current", 2),
+        ("overlap", "two current", 2),
+        ("overlap", "shared day", 2),
+        ("inverted", "ends too early", 1),
+    }
+    unversioned = {
+        tuple(row) for row in history_violations(dim, "member_key", ["name"], versioned=False).collect()
+    }
+    assert ("many_current", "sound", 2) in unversioned
+    assert ("many_current", "no key", 1) not in unversioned
