@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from conftest import data_dir, rows_of
@@ -84,13 +85,29 @@ def test_empty_extract_raises_50001_and_leaves_the_stage(spark, scratch_dir):
 def test_late_day_reload_replaces_only_those_days(spark, scratch_dir):
     folder = data_dir("sf0.001")
     mark = dt.datetime(2024, 12, 1)
-    days = warehouse.reload_late_days(spark, folder, watermark=mark, target=scratch_dir)
-    listed = sorted(r[0] for r in days.select("order_date").collect())
+    first, last = dt.date(2024, 11, 1), dt.date(2024, 11, 30)
     wh = Warehouse(spark, scratch_dir)
-    loaded = sorted(r[0] for r in wh.latest_days().select("order_date").collect())
-    assert listed == loaded and all(d <= mark.date() for d in listed)
+    warehouse.daily_warehouse_load(spark, folder, first, last, target=scratch_dir)
+    before = {r["order_date"]: r["load_id"] for r in wh.latest_days().collect()}
+
+    days = warehouse.reload_late_days(spark, folder, watermark=mark, target=scratch_dir)
+    listed = {r["order_date"]: r["edited_rows"] for r in days.collect()}
+    after = {r["order_date"]: r["load_id"] for r in wh.latest_days().collect()}
+    assert listed and set(after) == set(before) | set(listed)
+    for day in before:
+        assert (after[day] == before[day]) == (day not in listed)
+    assert set(before) - set(listed), "no day was left alone, so the test shows nothing"
     assert wh.stored_watermark() > mark
 
+    lines = spark.read.parquet(f"{folder}/order_lines.parquet").select("order_id", "last_edited_when")
+    orders = spark.read.parquet(f"{folder}/sales_orders.parquet").select(
+        "order_id", "order_date", "last_edited_when"
+    )
+    day_of = {r["order_id"]: r["order_date"] for r in orders.collect()}
+    edited = [r["order_date"] for r in orders.collect() if r["last_edited_when"] > mark]
+    edited += [day_of.get(r["order_id"]) for r in lines.collect() if r["last_edited_when"] > mark]
+    assert listed == Counter(day for day in edited if day and day <= mark.date())
+
 
 def test_dimension_load_reports_every_dimension(spark, scratch_dir):
     result = warehouse.load_dimensions(spark, data_dir("sf0.001"), target=scratch_dir)
