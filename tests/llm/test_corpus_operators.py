@@ -143,6 +143,37 @@ def test_license_notices_are_found_in_place(spark, documents):
     assert licenses.scan_licenses(documents, notices).count() == 0
 
 
+def test_similar_licenses_are_told_apart(spark):
+    header = "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+    # Made-up documents around the licenses' own wording.
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 3": {"GPL-3.0"},
+        "This work is licensed under the GNU Affero General Public License, version 3": {"AGPL-3.0"},
+        header.format("General Public License", "2"): {"GPL", "GPL-2.0"},
+        header.format("Affero General Public License", "3"): {"AGPL", "AGPL-3.0"},
+        header.format("Lesser General Public License", "2.1"): {"LGPL", "LGPL-2.1"},
+        "Licensed under CC BY 4.0": {"CC-BY-4.0"},
+        "Licensed under CC BY-NC-SA 4.0": {"CC-BY-NC-SA-4.0"},
+        "Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": {"CC-BY-SA-3.0"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted, provided that the above copyright notice appears in all copies": {"ISC"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "All rights reserved. Redistribution and use in source and binary forms, with or without modification, "
+        "are permitted. Released under the MIT License": {"reserved", "BSD", "MIT"},
+    }
+    rows = [(k, "word " * (7 * k) + text + " word" * 20) for k, text in enumerate(texts)]
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
+    every = [(100 + k, notice) for k, (_, notice) in enumerate(licenses.NOTICES)]
+    found = {}
+    for row in licenses.scan_licenses(spark.createDataFrame(rows + every, "doc_id long, text string"), notices).collect():
+        found.setdefault(row.doc_id, set()).add(row.license)
+    assert [found.get(k) for k in range(len(texts))] == list(texts.values())
+    for k, (license, _) in enumerate(licenses.NOTICES):
+        others = found[100 + k] - {license}
+        assert license in found[100 + k] and all(license.startswith(other + "-") for other in others)
+
+
 def test_rules_find_the_same_spans_as_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(0)
