@@ -118,8 +118,9 @@ class Warehouse:
 
         The image starts from the target's current table, so members keep
         their surrogate keys; run dates before the target's last change are
-        not run again. It is built in a preparation store (one snapshot per
-        run), replaces target rows with the same key and adds new keys. The merged table is validated before it is
+        not run again, and a target without a table gets all of them. It is built
+        in a preparation store (one snapshot per run), replaces target rows with
+        the same key and adds new keys. The merged table is validated before it is
         written; a failing dimension is left as it was and reported
         ``failed`` while the others load. The five dimensions are
         independent and load as concurrent jobs.
@@ -129,15 +130,20 @@ class Warehouse:
         prep = SnapshotStore(self.spark, f"{self.root}/prepare/{uuid.uuid4().hex[:12]}")
         facts = self.visible_facts()
 
-        changed = self.last_change()
-        pending = [d for d in dates if changed is None or as_date(d) >= changed]
+        changes = self.last_changes()
+        latest = max(changes.values(), default=None)
+        # Tables that are further than the run dates would fall back to an older state.
+        outdated = latest is not None and max(map(as_date, dates)) < latest
 
         def load(spec) -> DimensionLoad:
             current = self.store.read(spec.name)
-            if current is not None and not pending:
+            # Type 1 tables hold no dates: the latest change of the others stands in.
+            changed = changes.get(spec.name) if spec in dims_mod.TYPE2 else latest
+            pending = [d for d in dates if current is None or changed is None or as_date(d) >= changed]
+            if current is not None and (outdated or not pending):
                 return self._loaded(spec, current, LOADED)
             try:
-                image = dims_mod.run_dimension(src, spec, pending or dates, prep, current).dimension
+                image = dims_mod.run_dimension(src, spec, pending, prep, current).dimension
             except EmptyExtractError:
                 return self._loaded(spec, current, "failed")
             return self.upsert_dimension(spec, image, facts)
@@ -147,15 +153,15 @@ class Warehouse:
         )
         return [done[spec.name] for spec in dims_mod.ALL_DIMENSIONS]
 
-    def last_change(self) -> dt.date | None:
-        """The latest run date at which a member of a Type 2 dimension began or ended."""
-        found = []
+    def last_changes(self) -> dict[str, dt.date]:
+        """For each Type 2 dimension with members, the latest run date at which one began or ended."""
+        found = {}
         for spec in dims_mod.TYPE2:
             current = self.store.read(spec.name)
             if current is not None:
                 ended = F.max(F.date_add("end_date", 1))
-                found += current.agg(F.greatest(F.max("start_date"), ended)).first()
-        return max((day for day in found if day is not None), default=None)
+                found[spec.name] = current.agg(F.greatest(F.max("start_date"), ended)).first()[0]
+        return {name: day for name, day in found.items() if day is not None}
 
     def upsert_dimension(self, spec, image: DataFrame, facts: DataFrame | None) -> DimensionLoad:
         target = self.store.read(spec.name)

@@ -119,6 +119,19 @@ def test_dimension_load_reports_every_dimension(spark, scratch_dir):
     assert rows["dim_customers"]["rows"] == scd.count()
 
 
+def test_a_dimension_that_failed_at_first_gets_all_run_dates(spark, scratch_dir):
+    src, wh = Sources(spark, data_dir("sf0.001")), Warehouse(spark, scratch_dir)
+    without = src.with_tables(stock_items=src.stock_items.limit(0), people=src.people.limit(0))
+    status = {load.dimension: load.status for load in wh.load_dimensions(without, "2024-12-31")}
+    assert status["dim_products"] == status["dim_salespeople"] == "failed"
+    assert status["dim_customers"] == "loaded"
+    assert {load.status for load in wh.load_dimensions(src, "2024-12-31")} == {"loaded"}
+    for spec in (dims.PRODUCTS, dims.SALESPEOPLE):
+        store = SnapshotStore(spark, f"{scratch_dir}/alone")
+        alone = dims.run_dimension(src, spec, dims.DEFAULT_RUN_DATES, store).dimension
+        assert rows_of(wh.dimension(spec.name)) == rows_of(alone)
+
+
 def test_fact_day_status_counts_visible_facts_and_reruns(spark, scratch_dir):
     folder = data_dir("sf0.001")
     first, last = FIRST, dt.date(2024, 1, 31)
