@@ -22,8 +22,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those whose language stays unclear."""
+    """Drop texts without letters and those whose language stays unclear.
+
+    If no text has its language in ``lang``, there is nothing to learn from, and
+    all texts with a letter stay.
+    """
     model = fit_languages(docs, vocabulary_path(name=PIECE_VOCABULARY))
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return (
         identify_languages(docs, model)
         .filter((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE))

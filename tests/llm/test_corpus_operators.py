@@ -11,6 +11,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import (
     decontamination, fingerprints, language, licenses, ngram_join, packing, pii, sharding,
     token_counts, toxicity,
@@ -201,6 +202,14 @@ def test_languages_of_held_out_documents(spark, nothing, documents):
     assert language.fit_languages(nothing.withColumn("lang", F.lit("en")), vocabulary_path(name=language.PIECE_VOCABULARY)) is None
 
 
+def test_unlabelled_documents_pass_the_language_stage(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "")
+    with_letters = [doc_id for doc_id, text in _texts() if re.search(r"[^\W\d_]", text or "")]
+    assert kept.columns == unlabelled.columns
+    assert sorted((row.doc_id for row in kept.collect()), key=repr) == sorted(with_letters, key=repr)
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(1)
     words = [f"{a}{b}" for a in "bcdfg" for b in ("an", "el", "or", "un")]
