@@ -367,17 +367,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def join_similar(
-    documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
-) -> DataFrame:
-    """Group ``documents`` (``doc_id``, ``text``) whose n-gram sets are similar, also over others.
-
-    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id``
-    that links lead to, the own one included) and ``text_key``, a hash of the text. A text with fewer than
-    ``width`` words is one n-gram. One without words, or NULL, has none and
-    links with nothing. Each repeated row is returned, and rows without an id
-    take the component of their group if it has an id.
-    """
+def _in_components(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows of ``documents`` with the ``component`` of their n-gram set; NULL without words."""
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = materialise(_describe(documents, width), "ngram-sets")
     levels = _token_levels(described)
@@ -408,7 +399,21 @@ def join_similar(
         links = found if links is None else links.union(found)
         labels = connected_components(links)
     named = described.select("doc_id", "n_shingles", "node", "text_key").join(labels, "node", "left")
-    named = named.withColumn("component", F.coalesce("component", "node"))
+    return named.withColumn("component", F.coalesce("component", "node"))
+
+
+def join_similar(
+    documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
+) -> DataFrame:
+    """Group ``documents`` (``doc_id``, ``text``) whose n-gram sets are similar, also over others.
+
+    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id``
+    that links lead to, the own one included) and ``text_key``, a hash of the text. A text with fewer than
+    ``width`` words is one n-gram. One without words, or NULL, has none and
+    links with nothing. Each repeated row is returned, and rows without an id
+    take the component of their group if it has an id.
+    """
+    named = _in_components(documents, width, percent)
     smallest = named.filter("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key"
@@ -418,12 +423,15 @@ def join_similar(
 def keep_one_of_each(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``documents`` with all their columns, but of each similar group only that with the smallest id.
 
-    Of rows that repeat an id and a text one stays. Texts without words all stay.
+    Of a group without ids, or with several texts under that id, one stays too, and
+    so does one of rows that repeat an id and a text. Texts without words all stay.
     """
+    wordless = F.when(F.col("component").isNull(), F.struct("doc_id", "text_key"))
     kept = (
-        join_similar(documents, width, percent)
-        .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_text")).distinct()
+        _in_components(documents, width, percent)
+        .groupBy("component", wordless.alias("wordless"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("first"))
+        .select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_key").alias("_kept_text"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.xxhash64("text") == F.col("_kept_text"))
     once = Window.partitionBy("_kept_id", "_kept_text").orderBy("_kept_text")

@@ -63,6 +63,16 @@ def test_similar_documents_form_the_components_of_a_full_comparison(documents, n
     assert ngram_join.join_similar(nothing).count() == 0
 
 
+def test_one_of_each_similar_group_stays_whatever_its_ids(spark):
+    base = [f"w{k}" for k in range(60)]
+    near = lambda k: " ".join(base[:k] + ["new"] + base[k + 1 :])
+    far = lambda k: " ".join(f"{word}-{k}" for word in base)
+    rows = [(1, near(0)), (1, near(59)), (2, near(1)), (None, far(1)), (None, far(1) + " end"), (1, far(2)), (3, ""), (4, None)]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 5 and {row.doc_id for row in kept} == {None, 1, 3, 4}
+    assert sum(row.text in (near(0), near(59)) for row in kept) == 1
+
+
 def test_sequences_hold_every_id_once(documents, nothing):
     path = vocabulary_path()
     rows = packing.power_of_two_pieces(documents, path).collect()
