@@ -3,8 +3,8 @@
 Each language has a probability for every piece of a fixed public vocabulary.
 A word's likelihood is the sum over all its segmentations into pieces, found
 with the forward algorithm; a text's is the product over its words. The piece
-probabilities are fitted by expectation maximisation on the commonest words of
-a bounded sample of labelled documents.
+probabilities are fitted by expectation maximisation on each language's
+commonest words in a bounded sample of labelled documents.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from starloom.llm.sampling import sample_by_label
 from starloom.llm.tokens import vocabulary_path
 from starloom.llm.words import PUNCTUATION, Words, mix, separators, slices
+from starloom.sources.sinks import materialise
 from starloom.sources.tables import table_path
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 UNDETERMINED = "und"
-#: Documents of each language, and distinct words of all, that the model is fitted on.
+#: Documents and distinct words of each language that the model is fitted on.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_WORDS = 40_000
 
@@ -207,19 +208,21 @@ def fit_languages(
     """Fit on ``text`` and ``lang``; None if no labelled text has a letter."""
     sample = sample_by_label(labelled.select("text", "lang"), "lang", sample_documents)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word")
-    counted = (
-        sample.select("lang", word).groupBy("lang", "word").count()
-        .orderBy(F.desc("count"), "lang", "word").limit(sample_words).collect()
-    )
-    if not counted:
+    counted = materialise(sample.select("lang", word).groupBy("lang", "word").count(), "language-words")
+    languages = sorted(row["lang"] for row in counted.select("lang").distinct().collect())
+    if not languages:
         return None
-    languages = sorted({row["lang"] for row in counted})
-    words = {word: k for k, word in enumerate(sorted({row["word"] for row in counted}))}
-    counts = np.zeros((len(words), len(languages)))
-    for row in counted:
-        counts[words[row["word"]], languages.index(row["lang"])] = row["count"]
     pieces = Pieces.read(vocabulary)
-    return LanguageModel(languages, pieces, fit_pieces(pieces, [w.encode() for w in words], counts))
+    chances = []
+    # One at a time: a language's probabilities depend on its own words alone.
+    for language in languages:
+        rows = (
+            counted.filter(F.col("lang") == language).orderBy(F.desc("count"), "word")
+            .limit(sample_words).collect()
+        )
+        counts = np.array([[row["count"]] for row in rows], float)
+        chances.append(fit_pieces(pieces, [row["word"].encode() for row in rows], counts))
+    return LanguageModel(languages, pieces, np.hstack(chances))
 
 
 def identify_languages(texts: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

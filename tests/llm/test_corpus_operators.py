@@ -212,6 +212,15 @@ def test_languages_of_held_out_documents(spark, nothing, documents):
     assert language.fit_languages(nothing.withColumn("lang", F.lit("en")), vocabulary_path(name=language.PIECE_VOCABULARY)) is None
 
 
+def test_a_language_with_few_documents_keeps_its_words(spark):
+    rows = [("en", "the small house and the old tree")] * 50 + [("de", "der kleine Baum und das alte Haus")]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    model = language.fit_languages(labelled, vocabulary_path(name=language.PIECE_VOCABULARY), sample_words=6)
+    assert model.languages == ["de", "en"]
+    found = language.identify_languages(labelled.distinct(), model).collect()
+    assert all(row.lang == row.lang_pred for row in found)
+
+
 def test_unlabelled_documents_pass_the_language_stage(spark, documents):
     unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(spark, unlabelled, "")
