@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,16 @@ TILE_WORDS = 5
 LEAKED_SHARE = 0.6
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 20_000_000
+#: Letters of scripts without spaces between words, or else punctuation of these scripts.
+_UNSPACED = (
+    r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+    r"|[\x{3000}-\x{3003}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts with each letter of a script without spaces as a word of its own."""
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
 
 
 def greedy_tiles(
@@ -76,7 +87,7 @@ class BenchmarkIndex:
     def __init__(self, texts: list[str | None], width: int, share: float):
         self.width, self.share = width, share
         hashes, items, places, self.words = [], [], [], []
-        for _, words in slices(pa.array(texts, pa.string()), PUNCTUATION):
+        for _, words in slices(_spaced(pa.array(texts, pa.string())), PUNCTUATION):
             found, first = shingle_hashes(words, width)
             for k, count in enumerate(np.diff(words.first).tolist()):
                 if count >= width:
@@ -93,7 +104,7 @@ class BenchmarkIndex:
         self.seen[self.hashes >> np.uint64(44)] = True
 
     def leaks(self, texts: pa.Array) -> Iterator[_Leak]:
-        for low, words in slices(texts, PUNCTUATION):
+        for low, words in slices(_spaced(texts), PUNCTUATION):
             hashes, first = shingle_hashes(words, self.width)
             at = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
             left = np.searchsorted(self.hashes, hashes[at], side="left")
@@ -140,7 +151,8 @@ def find_leaks(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item whose words it covers to ``leaked_share``.
 
-    Words are compared without case and punctuation. Returns ``doc_id``,
+    Words are compared without case and punctuation; in scripts without spaces
+    each letter counts as a word. Returns ``doc_id``,
     ``item_id``, ``coverage``, ``tiles`` and ``longest_tile`` (words). NULL and
     empty texts, and items under ``tile_words`` words, match nothing. Repeated
     documents or items give repeated pairs.

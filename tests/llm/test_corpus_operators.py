@@ -143,6 +143,17 @@ def test_reordered_benchmark_passages_are_found(spark, documents):
     assert decontamination.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_without_spaces_are_found(spark):
+    # Made-up items and documents.
+    items = ["秋天的早晨，老人沿着河边慢慢走回村里的小屋。", "ชายชราเดินกลับบ้านริมแม่น้ำในตอนเช้า", "コーヒーを飲みながら、古い手紙を読みました。"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = [(k, f"前文{item.replace('，', ' ')}后文 and more") for k, item in enumerate(items)] + [(9, "今天下雨，我们留在家里。")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((row.doc_id, row.item_id, row.coverage) for row in found) == [(k, k, 1.0) for k in range(3)]
+    assert [row.doc_id for row in decontamination.drop_leaks(docs, benchmark).collect()] == [9]
+
+
 def test_license_notices_are_found_in_place(spark, documents):
     notices = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
     docs = spark.createDataFrame(
