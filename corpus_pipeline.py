@@ -67,8 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.
+
+    The sequences lie in a folder for each length, so a trainer that draws a
+    batch from one length reads only that.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        by = ["length"] if stage is packed else []
+        docs = materialise(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}", *by)
     return docs

@@ -53,16 +53,20 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def materialise(df: DataFrame, tag: str) -> DataFrame:
+def materialise(df: DataFrame, tag: str, *by: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared folder and read it back.
 
     Used where a result feeds several later actions (or rounds of an
     iteration): the plan above runs once, and the lineage is cut, so a lost
     executor costs a re-read, not a recomputation of everything before.
+    Rows with equal values in the columns ``by`` get a folder of their own.
     """
     from starloom.session import new_run_dir
 
     path = new_run_dir(df.sparkSession, tag)
+    if by:
+        df.write.partitionBy(*by).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -88,6 +88,16 @@ def test_sequences_hold_every_id_once(documents, nothing):
     assert packing.power_of_two_pieces(nothing, path).count() == 0
 
 
+def test_the_pipeline_writes_sequences_by_length(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    source = data_dir("sf0.001")
+    sequences = corpus_pipeline.run(spark, source)
+    plain = packing.power_of_two_pieces(spark.read.parquet(f"{source}/documents.parquet"), vocabulary_path())
+    assert sequences.dtypes == plain.dtypes and sequences.count() == plain.count()
+    of_one_length = sequences.filter("length = 8").select(F.input_file_name().alias("file"), F.length("ids").alias("bytes"))
+    assert {("/length=8/" in row.file, row.bytes) for row in of_one_length.collect()} == {(True, 32)}
+
+
 def test_token_totals_follow_changes_and_count_a_batch_once(spark, scratch_dir):
     schema = "change string, source string, lang string, text string, previous_text string"
     totals, path = token_counts.TokenTotals(spark, scratch_dir), vocabulary_path()
