@@ -1,14 +1,17 @@
 """Similarity join of documents on their sets of word n-grams, exact at any skew.
 
-Two sets with a Jaccard similarity of at least p percent share a token among
-the rarest few of each (the prefix). The join therefore looks only at sets
-that share a prefix token, and it does so in two steps:
+Sets are joined step by step, and joined sets are never compared again:
 
-1. Every set is compared with one partner with which it shares the most prefix
-   tokens. This joins large groups of near copies at once.
-2. Tokens whose sets still lie in several components go through signature
-   trees. These skip sets that are joined already or cannot be similar enough,
-   and the exact similarity of all remaining pairs decides.
+1. Twice, sets that agree on one token (the smallest, then the largest hash) meet
+   in blocks of bounded size. This joins groups of near copies, however large.
+2. Two sets with a Jaccard similarity of at least p percent share a token among
+   the rarest few of each (the prefix). So all sets that share a prefix token
+   meet, unless they are joined already.
+
+Where sets meet, signature trees over their bitmaps find clusters that may be
+similar. The token sets of a cluster then go to one task, which compares them
+exactly. Tasks return what belongs together, not pairs, so a group of any
+similarity costs rows in proportion to its size.
 
 Rarity comes from a table of counts with a fixed number of bins. Any order of
 tokens gives exact results; a good one keeps tokens that many documents share
@@ -21,13 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.signature_tree import (
-    BITMAP_BITS, bitmap, most_common, roomy_bitmap, similar_candidates,
-)
+from starloom.llm.signature_tree import BITMAP_BITS, bitmap, join_similar_rows, own_bitmaps
 from starloom.llm.words import mix, shingle_hashes, slices
 from starloom.sources.sinks import materialise
 from starloom.sources.tables import table_path
@@ -36,11 +37,10 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 _COUNT_BITS = 18
 _COUNT_PARTS = 256
-_FILTER_BITS = 22
 _SALTS = 64
-#: Sets of one token that one task compares; larger groups are dealt out in blocks.
+#: Sets, and tokens of them, that one task compares at once; larger groups are dealt out in blocks.
 _BLOCK = 2048
-_STAR_ROUNDS = 2
+_BLOCK_TOKENS = 1_000_000
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -60,8 +60,9 @@ def _node(tokens: np.ndarray) -> int:
 def _describe(documents: DataFrame, width: int) -> DataFrame:
     """A row for each document, and the token counts of each task in rows with a ``part``."""
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
-         ("bits", pa.binary()), ("text_key", pa.int64()), ("part", pa.int32()), ("counts", pa.binary())]
+        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bits", pa.binary()),
+         ("least", pa.int64()), ("most", pa.int64()), ("text_key", pa.int64()),
+         ("part", pa.int32()), ("counts", pa.binary())]
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,23 +70,27 @@ def _describe(documents: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             rows = []
             for tokens in _sets(batch.column(1), width):
-                rows.append((len(tokens), _node(tokens), bitmap(tokens)) if len(tokens) else (0, None, None))
+                if len(tokens):
+                    rows.append((len(tokens), _node(tokens), bitmap(tokens), *tokens[[0, -1]].view(np.int64).tolist()))
+                else:
+                    rows.append((0, None, None, None, None))
                 np.add.at(counts, tokens >> np.uint64(64 - _COUNT_BITS), 1)
-            sizes, nodes, bits = zip(*rows) if rows else ((), (), ())
+            described = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(bits, pa.binary()), batch.column(2), pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.binary())],
+                [batch.column(0), *(pa.array(values, field.type) for values, field in zip(described, list(schema)[1:])),
+                 batch.column(2), pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.binary())],
                 schema=schema,
             )
         parts = [part.tobytes() for part in np.split(counts, _COUNT_PARTS)]
-        none = [pa.nulls(_COUNT_PARTS, field.type) for field in list(schema)[:5]]
+        none = [pa.nulls(_COUNT_PARTS, field.type) for field in list(schema)[:7]]
         yield pa.RecordBatch.from_arrays(
             [*none, pa.array(range(_COUNT_PARTS), pa.int32()), pa.array(parts, pa.binary())], schema=schema
         )
 
     return documents.withColumn("text_key", F.xxhash64("text")).mapInArrow(
         describe,
-        "doc_id long, n_shingles long, node long, bits binary, text_key long, part int, counts binary",
+        "doc_id long, n_shingles long, node long, bits binary, least long, most long, text_key long,"
+        " part int, counts binary",
     )
 
 
@@ -169,202 +174,174 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], names=["token", "node"])
 
 
-def _member_keys(doc_ids: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return (mix(mix(doc_ids.view(np.uint64)) ^ nodes.view(np.uint64)) >> np.uint64(64 - _FILTER_BITS)).astype(int)
-
-
-def _needed_sets(documents: DataFrame, owners: DataFrame, width: int) -> DataFrame:
-    """Token sets of the documents in ``owners`` (``doc_id``, ``node``), and a few others.
+def _in_cells(rows: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
+    """Rows of groups with several components, one for each ``cell`` in which they meet others.
 
-    A filter of fixed size picks the documents, so their texts are not shuffled.
+    Groups over ``most`` in weight are cut into blocks. The blocks of a group's
+    heaviest component meet those of other components only, so a few sets that
+    stand apart from a large component don't multiply its rows.
     """
+    totals = (
+        rows.groupBy(group, "component").agg(F.sum(weight).alias("weight"))
+        .groupBy(group).agg(
+            F.max(F.struct("weight", "component")).alias("main"),
+            F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("components"),
+        )
+        .filter("components > 1")
+        .select(
+            group, F.col("main.component").alias("main"),
+            F.ceil(F.col("main.weight") / most).alias("wide"),
+            F.ceil((F.col("weight") - F.col("main.weight")) / most).alias("high"),
+        )
+    )
+    own, wide, high, zero = F.col("own"), F.col("wide"), F.col("high"), F.lit(0).cast("long")
+    is_main = F.col("component") == F.col("main")
+    others = F.sequence(zero, high - 1)
+    cells = F.when(is_main, F.transform(others, lambda k: own * high + k)).otherwise(
+        F.concat(
+            F.transform(F.sequence(zero, wide - 1), lambda k: k * high + own),
+            F.transform(
+                F.filter(others, lambda k: k != own),
+                lambda k: (wide + F.least(own, k)) * high + F.greatest(own, k),
+            ),
+        )
+    )
+    return (
+        rows.join(totals, group)
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.when(is_main, wide).otherwise(high)))
+        .withColumn("cells", cells).drop("main", "wide", "high", "own")
+    )
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _member_keys(*(column.to_numpy() for column in batch.columns))
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(found), pa.int32())], names=["key"])
-
-    chosen = np.zeros(1 << _FILTER_BITS, bool)
-    chosen[owners.select("doc_id", "node").mapInArrow(keys, "key int").distinct().toArrow()["key"].to_numpy()] = True
-    packed = np.packbits(chosen)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, seen = np.unpackbits(packed).astype(bool), set()
-        for batch in batches:
-            nodes, tokens, sizes, bits = [], [], [], []
-            for doc_id, own in zip(batch.column(0).fill_null(0).to_numpy(), _sets(batch.column(1), width)):
-                if not len(own) or (node := _node(own)) in seen:
-                    continue
-                if wanted[_member_keys(np.array([doc_id]), np.array([node]))[0]]:
-                    seen.add(node)
-                    nodes.append(node)
-                    tokens.append(own.tobytes())
-                    sizes.append(len(own))
-                    bits.append(roomy_bitmap(own))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(tokens, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(bits, pa.binary())],
-                names=["node", "tokens", "size", "roomy"],
-            )
-
-    return documents.mapInArrow(sets, "node long, tokens binary, size long, roomy binary")
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by their first two columns, cut only between groups of equal ones.
 
+    With each table comes the number of each row's group.
+    """
+    held: list[pa.RecordBatch] = []
+    last = None
 
-def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose bitmaps allow enough common tokens."""
+    def joined() -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(held)
+        one, two = (table.column(k).to_numpy() for k in (0, 1))
+        starts = np.ones(len(one), int)
+        starts[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+        return table, np.cumsum(starts)
 
-    def allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits, sizes = (
-                [joined(batch, name) for name in names] for names in (("bits_a", "bits_b"), ("size_a", "size_b"))
-            )
-            hidden = [size - np.bitwise_count(b).sum(axis=1) for size, b in zip(sizes, bits)]
-            common = np.bitwise_count(bits[0] & bits[1]).sum(axis=1) + np.minimum(*hidden)
-            keep = (100 + percent) * np.minimum(common, np.minimum(*sizes)) >= percent * (sizes[0] + sizes[1])
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    def joined(batch: pa.RecordBatch, name: str) -> np.ndarray:
-        column = batch.column(name)
-        if name.startswith("size"):
-            return column.to_numpy()
-        return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITMAP_BITS // 64)
-
-    for end in ("a", "b"):
-        own = nodes.select(
-            F.col("node").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.col("bits").alias(f"bits_{end}")
-        )
-        pairs = pairs.join(own, end)
-    return pairs.mapInArrow(allow, "a long, b long")
+    for batch in batches:
+        if not len(batch):
+            continue
+        one, two = (batch.column(k).to_numpy() for k in (0, 1))
+        if held and last != (one[0], two[0]):
+            yield joined()
+            held = []
+        last = one[-1], two[-1]
+        ends = np.flatnonzero((one[1:] != one[:-1]) | (two[1:] != two[:-1])) + 1
+        if len(ends):
+            held.append(batch.slice(0, int(ends[-1])))
+            yield joined()
+            held, batch = [], batch.slice(int(ends[-1]))
+        held.append(batch)
+    if held:
+        yield joined()
 
 
-def _similar(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets have the similarity. Only their sets are built."""
-    pairs = materialise(pairs, "ngram-pairs")
-    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    owners = nodes.select("doc_id", "node").join(used, "node", "left_semi")
-    sets = materialise(_needed_sets(documents, owners, width), "ngram-tokens")
+def _meet(rows: DataFrame, group: str, percent: int, clusters: bool) -> DataFrame:
+    """Join the rows of each ``group`` and ``cell`` whose bitmaps allow the similarity.
 
-    def allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [
-                (100 + percent) * most_common(row["roomy_a"], row["roomy_b"], (row["size_a"], row["size_b"]))
-                >= percent * (row["size_a"] + row["size_b"])
-                for row in batch.to_pylist()
-            ]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    # First the bitmaps, a tenth of the sets' bytes; the sets follow for what is left.
-    for end in ("a", "b"):
-        pairs = pairs.join(
-            sets.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("roomy").alias(f"roomy_{end}")),
-            end,
-        )
-    pairs = materialise(pairs.mapInArrow(allow, "a long, b long"), "ngram-pairs")
-    left = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = sets.select("node", "tokens").join(left, "node", "left_semi")
+    With ``clusters``, returns ``node``, ``component`` and ``cluster`` of the
+    sets joined with another component. Otherwise returns components (``a``,
+    ``b``) that belong together.
+    """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, groups in _whole_groups(batches):
+            component, size, node = (table.column(name).to_numpy() for name in ("component", "n_shingles", "node"))
+            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(table), -1)
+            first = join_similar_rows(bits, size, size, component, groups, percent)
+            if not clusters:
+                yield _links(component, component[first])
+                continue
+            mixed = np.zeros(len(first), bool)
+            mixed[first[component != component[first]]] = True
+            keep = mixed[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(node[keep]), pa.array(component[keep]), pa.array(node[first[keep]])],
+                names=["node", "component", "cluster"],
+            )
 
     return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("one")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("other")), "b")
-        .select("a", "b", "one", "other")
-        .mapInArrow(compare, "a long, b long")
+        rows.select(group, "cell", "component", "n_shingles", "node", "bits")
+        .repartition(group, "cell").sortWithinPartitions(group, "cell", "component", "n_shingles")
+        .mapInArrow(meet, "node long, component long, cluster long" if clusters else "a long, b long")
     )
 
 
-def _with_components(postings: DataFrame, labels: DataFrame | None) -> DataFrame:
-    if labels is None:
-        return postings.withColumn("component", F.col("node"))
-    return postings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _links(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    """The distinct pairs of different values."""
+    pairs = np.unique(np.stack([one, other])[:, one != other], axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
-def _mixed(postings: DataFrame) -> DataFrame:
-    """Tokens whose sets lie in several components, with a set of the first and the last one."""
-    return postings.groupBy("token").agg(
-        F.min(F.struct("component", "node")).alias("low"),
-        F.max(F.struct("component", "node")).alias("high"),
-        F.count(F.lit(1)).alias("sets"),
-    ).filter("low.component != high.component")
+def _similar(members: DataFrame, nodes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Components (``a``, ``b``) of which some sets of one cluster have the similarity.
 
-
-def _likely_pairs(postings: DataFrame) -> DataFrame:
-    """For each set one of another component with which it shares the most prefix tokens."""
-    ends = materialise(_mixed(postings).select("token", "low", "high"), "ngram-ends")
-    other = F.when(F.col("component") != F.col("low.component"), F.col("low.node")).otherwise(F.col("high.node"))
-    return (
-        postings.join(ends, "token").select("node", other.alias("other"))
-        .groupBy("node", "other").count()
-        .groupBy("node").agg(F.max(F.struct("count", "other")).alias("best"))
-        .select(F.least("node", "best.other").alias("a"), F.greatest("node", "best.other").alias("b"))
-        .distinct()
-    )
-
-
-def _candidates(postings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that signature trees can't rule out."""
-    mixed = materialise(_mixed(postings).select("token", "sets"), "ngram-mixed")
-    blocks = F.ceil(F.col("sets") / _BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    cells = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda k: F.least(F.col("own"), k) * F.col("blocks") + F.greatest(F.col("own"), k),
+    ``members`` has ``node``, ``component`` and ``cluster``. Only their
+    documents' texts are read again.
+    """
+    weight = F.greatest("n_shingles", F.lit(_BLOCK_TOKENS // _BLOCK))
+    members = members.join(nodes.select("node", "doc_id", "n_shingles"), "node")
+    members = _in_cells(members, "cluster", weight, _BLOCK_TOKENS).select(
+        F.col("doc_id").alias("owner"), "node", "component", "cluster", "cells"
     )
-    rows = (
-        postings.join(mixed, "token").withColumn("blocks", blocks).withColumn("own", own)
-        .select("token", "node", "component", F.explode(cells).alias("cell"))
-        .join(nodes.select("node", "n_shingles", "bits"), "node")
+    owned = documents.join(members, F.coalesce("doc_id", F.lit(0)) == F.col("owner")).select(
+        "text", "node", "component", "cluster", "cells"
     )
-    words = BITMAP_BITS // 64
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
-            cell = table.column("cell").to_numpy()
-            token, node, component, size = (
-                table.column(name).to_numpy() for name in ("token", "node", "component", "n_shingles")
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column("node").to_numpy()
+            sets = [own if len(own) and _node(own) == node else None for own, node in zip(_sets(batch.column("text"), width), nodes)]
+            tokens = pa.array([None if own is None else own.tobytes() for own in sets], pa.binary())
+            yield (
+                batch.select(["node", "component", "cluster", "cells"]).append_column("tokens", tokens)
+                .filter(tokens.is_valid())
             )
-            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, words)
-            starts = np.ones(len(cell), int)
-            starts[1:] = (token[1:] != token[:-1]) | (cell[1:] != cell[:-1])
-            for a, b in similar_candidates(bits, size, component, np.cumsum(starts), percent):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(node[a], node[b])), pa.array(np.maximum(node[a], node[b]))],
-                    names=["a", "b"],
-                )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, groups in _whole_groups(batches):
+            component = table.column("component").to_numpy()
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("tokens")]
+            sizes = np.array([len(own) for own in sets])
+            bits, described, exact = own_bitmaps(np.concatenate(sets), sizes, groups)
+
+            def confirm(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                common = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for i, j in zip(a, b)])
+                return (100 + percent) * common >= percent * (sizes[a] + sizes[b])
+
+            first = join_similar_rows(
+                bits, sizes, described, component, groups, percent, None if exact else confirm
+            )
+            yield _links(component, component[first])
 
     return (
-        rows.repartition("token", "cell")
-        .sortWithinPartitions("token", "cell", "component", "n_shingles")
-        .mapInArrow(search, "a long, b long").distinct()
+        owned.mapInArrow(build, "node long, component long, cluster long, cells array<long>, tokens binary")
+        .select("cluster", F.explode("cells").alias("cell"), "component", "tokens")
+        .repartition("cluster", "cell").sortWithinPartitions("cluster", "cell", "component")
+        .mapInArrow(compare, "a long, b long")
     )
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by token and cell, cut only between groups."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        token, cell = batch.column("token").to_numpy(), batch.column("cell").to_numpy()
-        ends = np.flatnonzero((token[1:] != token[:-1]) | (cell[1:] != cell[:-1])) + 1
-        if held and len(batch):
-            last = held[-1]
-            if last.column("token")[-1].as_py() != token[0] or last.column("cell")[-1].as_py() != cell[0]:
-                yield pa.Table.from_batches(held)
-                held = []
-        if len(ends):
-            yield pa.Table.from_batches([*held, batch.slice(0, int(ends[-1]))])
-            held = []
-            batch = batch.slice(int(ends[-1]))
-        if len(batch):
-            held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (``node``, ``component``) after ``links`` have joined some components."""
+    links = materialise(links, "ngram-links")
+    if links.isEmpty():
+        return labels
+    moved = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("next"))
+    return materialise(
+        labels.join(moved, "component", "left").select("node", F.coalesce("next", "component").alias("component")),
+        "ngram-labels",
+    )
 
 
 def _in_components(documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -372,34 +349,41 @@ def _in_components(documents: DataFrame, width: int, percent: int) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = materialise(_describe(documents, width), "ngram-sets")
     levels = _token_levels(described)
-    described = described.filter("part is null").select(
-        "doc_id", "n_shingles", "node", "bits", "text_key"
+    described = described.filter("part is null")
+    # One document stands for all with the same set.
+    nodes = materialise(
+        described.filter("node is not null")
+        .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "node", "n_shingles", "bits", "least", "most")
+        .dropDuplicates(["node"]),
+        "ngram-nodes",
     )
+    labels = nodes.select("node", F.col("node").alias("component"))
+
+    for token in ("least", "most"):
+        keyed = nodes.select("node", F.col(token).alias("token")).join(labels, "node")
+        blocks = keyed.groupBy("token").agg(
+            F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high")
+        ).filter("low != high").select("token", "blocks")
+        rows = keyed.join(blocks, "token").select(
+            "token", "node", "component", F.pmod(F.xxhash64("node", F.lit(token)), "blocks").alias("cell")
+        )
+        rows = rows.join(nodes.select("node", "n_shingles", "bits"), "node")
+        members = materialise(_meet(rows, "token", percent, clusters=True), "ngram-clusters")
+        labels = _joined(labels, _similar(members, nodes, documents, width, percent))
+
     postings = materialise(
         _prefixes(documents, levels, width, percent)
         .repartition("token", "salt").sortWithinPartitions("token", "node")
         .select("token", "node", "salt").mapInArrow(_shared, "token long, node long"),
         "ngram-postings",
     )
-    # One document stands for all with the same set.
-    nodes = materialise(
-        described.join(postings.select("node").distinct(), "node", "left_semi")
-        .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "node", "n_shingles", "bits")
-        .dropDuplicates(["node"]),
-        "ngram-nodes",
-    )
-    links, labels = None, None
-    for step in range(_STAR_ROUNDS + 1):
-        current = materialise(_with_components(postings, labels), "ngram-components")
-        if step < _STAR_ROUNDS:
-            pairs = _possible(_likely_pairs(current), nodes, percent)
-        else:
-            pairs = _candidates(current, nodes, percent)
-        found = materialise(_similar(pairs, documents, nodes, width, percent), "ngram-links")
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
-    named = described.select("doc_id", "n_shingles", "node", "text_key").join(labels, "node", "left")
-    return named.withColumn("component", F.coalesce("component", "node"))
+    rows = _in_cells(postings.join(labels, "node"), "token", F.lit(1), _BLOCK)
+    rows = rows.withColumn("cell", F.explode("cells")).join(nodes.select("node", "n_shingles", "bits"), "node")
+    near = materialise(_meet(rows, "token", percent, clusters=False).distinct(), "ngram-near")
+    if not near.isEmpty():
+        clusters = connected_components(near).select(F.col("node").alias("component"), F.col("component").alias("cluster"))
+        labels = _joined(labels, _similar(labels.join(clusters, "component"), nodes, documents, width, percent))
+    return described.select("doc_id", "n_shingles", "node", "text_key").join(labels, "node", "left")
 
 
 def join_similar(

@@ -1,14 +1,15 @@
-"""Pairs of sets that may overlap enough, found by traversing trees of bitmaps.
+"""Groups of sets that may overlap enough, found by traversing trees of bitmaps.
 
-A leaf is a set, seen as a bitmap with one bit for the hash of each token. An
-inner node holds the OR of its sets' bitmaps and the range of their sizes.
-Two nodes are compared by the largest overlap that any of their sets can have,
-and their children are visited only if that could be enough.
+A leaf is a set, seen as a bitmap of its tokens. An inner node holds the OR of
+its sets' bitmaps and the range of their sizes. Two nodes are compared by the
+largest overlap that any of their sets can have, and their children are visited
+only if that could be enough. Sets that are joined already aren't compared, and
+the result names a group for each set, so it never holds more than a row a set.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ import numpy as np
 BITMAP_BITS = 2048
 _FAN = 8
 _MOST_PAIRS = 20_000
+_CONFIRMED_AT_ONCE = 256
 
 
 def bitmap(tokens: np.ndarray, size: int = BITMAP_BITS) -> bytes:
@@ -25,24 +27,6 @@ def bitmap(tokens: np.ndarray, size: int = BITMAP_BITS) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def roomy_bitmap(tokens: np.ndarray) -> bytes:
-    """A bitmap with four to eight bits for each token, so that long sets don't fill it."""
-    return bitmap(tokens, 1 << max(8, (4 * len(tokens) - 1).bit_length()))
-
-
-def most_common(one: bytes, other: bytes, sizes: tuple[int, int]) -> int:
-    """The most tokens that two sets can share, by their roomy bitmaps.
-
-    The longer bitmap is folded to the length of the shorter one.
-    """
-    length = min(len(one), len(other))
-    a, b = (
-        np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, length // 8), axis=0) for x in (one, other)
-    )
-    hidden = min(size - int(np.bitwise_count(x).sum()) for size, x in zip(sizes, (a, b)))
-    return min(int(np.bitwise_count(a & b).sum()) + hidden, *sizes)
-
-
 @dataclass
 class _Level:
     bits: np.ndarray
@@ -54,8 +38,8 @@ class _Level:
     child: np.ndarray  # first child of each node, and the end
 
 
-def _levels(bits, sizes, components, groups) -> tuple[list[_Level], np.ndarray]:
-    hidden = sizes - np.bitwise_count(bits).sum(axis=1)
+def _levels(bits, sizes, described, components, groups) -> tuple[list[_Level], np.ndarray]:
+    hidden = described - np.bitwise_count(bits).sum(axis=1)
     levels = [_Level(bits, sizes, sizes, hidden, components, components, np.zeros(0, int))]
     first = np.concatenate([[0], np.flatnonzero(np.diff(groups)) + 1, [len(groups)]])
     while True:
@@ -88,15 +72,40 @@ def _possible(level: _Level, a: np.ndarray, b: np.ndarray, percent: int) -> np.n
     return enough & ~(joined & (level.low[a] == level.low[b]))
 
 
-def similar_candidates(
-    bits: np.ndarray, sizes: np.ndarray, components: np.ndarray, groups: np.ndarray, percent: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row pairs of one group and two components whose similarity may reach ``percent``.
-
-    Rows are sorted by group; sorting them by component and size within it
-    prunes best. ``bits`` are rows of 64-bit words.
+def _merge(joined: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of the rows ``a`` and ``b``; ``joined`` names each row's first one."""
+    while True:
+        one, other = joined[a], joined[b]
+        apart = one != other
+        if not apart.any():
+            return
+        a, b, one, other = a[apart], b[apart], one[apart], other[apart]
+        np.minimum.at(joined, np.maximum(one, other), np.minimum(one, other))
+        while (joined[joined] != joined).any():
+            joined[:] = joined[joined]
+
+
+def join_similar_rows(
+    bits: np.ndarray,
+    sizes: np.ndarray,
+    described: np.ndarray,
+    components: np.ndarray,
+    groups: np.ndarray,
+    percent: int,
+    confirm: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> np.ndarray:
+    """For each row the first one that pairs whose similarity may reach ``percent`` join it with.
+
+    Rows are sorted by group and, within it, by component; those of one group
+    and component count as joined. ``bits`` are rows of 64-bit words, and
+    ``described`` is how many tokens of each set they stand for: tokens in no
+    other set can be left out. Where each of these has a bit of its own, the
+    similarity is exact. Otherwise ``confirm`` can decide pairs of rows.
     """
-    levels, roots = _levels(bits, sizes, components, groups)
+    levels, roots = _levels(bits, sizes, described, components, groups)
+    first = np.ones(len(sizes), bool)
+    first[1:] = (groups[1:] != groups[:-1]) | (components[1:] != components[:-1])
+    joined = np.flatnonzero(first)[np.cumsum(first) - 1]
     todo = [(len(levels) - 1, roots, roots)]
     while todo:
         depth, a, b = todo.pop()
@@ -104,12 +113,24 @@ def similar_candidates(
             half = len(a) // 2
             todo += [(depth, a[:half], b[:half]), (depth, a[half:], b[half:])]
             continue
+        if depth == 0:
+            apart = joined[a] != joined[b]
+            a, b = a[apart], b[apart]
         fits = _possible(levels[depth], a, b, percent)
         a, b = a[fits], b[fits]
         if not len(a):
             continue
         if depth == 0:
-            yield a, b
+            step = _CONFIRMED_AT_ONCE if confirm else len(a)
+            while len(a):
+                now = a[:step], b[:step]
+                if confirm:
+                    right = confirm(*now)
+                    now = now[0][right], now[1][right]
+                _merge(joined, *now)
+                a, b = a[step:], b[step:]
+                apart = joined[a] != joined[b]
+                a, b = a[apart], b[apart]
             continue
         child = levels[depth].child
         wide, high = child[a + 1] - child[a], child[b + 1] - child[b]
@@ -120,3 +141,36 @@ def similar_candidates(
         once = (left < right) if depth == 1 else (left <= right)
         once |= a[pair] != b[pair]
         todo.append((depth - 1, left[once], right[once]))
+    return joined
+
+
+def own_bitmaps(tokens: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Bitmaps with a bit for each token that several sets of a group share.
+
+    ``tokens`` holds the sets one after the other, ``sizes`` their lengths.
+    Returns the bitmaps, how many shared tokens each set has, and whether each
+    of them has a bit of its own (groups with very many have to fold them).
+    """
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    group = groups[row]
+    order = np.lexsort((tokens, group))
+    new = np.ones(len(order), bool)
+    new[1:] = (tokens[order[1:]] != tokens[order[:-1]]) | (group[order[1:]] != group[order[:-1]])
+    run = np.cumsum(new) - 1
+    shared = np.bincount(run, minlength=1) > 1
+    before = np.cumsum(shared) - shared
+    group_of_run = group[order[new]]
+    number = (before - before[np.searchsorted(group_of_run, group_of_run)])[run]
+    kept = shared[run]
+    row, number = row[order[kept]], number[kept]
+    most = int(number.max(initial=0)) + 1
+    width = min(BITMAP_BITS * 4, -(-most // 64) * 64)
+    bits = np.zeros((len(sizes), width // 64), np.uint64)
+    by_row = np.argsort(row, kind="stable")
+    row, number = row[by_row], number[by_row] % width
+    for low in range(0, len(sizes), 1024):
+        first, last = np.searchsorted(row, [low, low + 1024])
+        part = np.zeros((min(1024, len(sizes) - low), width), bool)
+        part[row[first:last] - low, number[first:last]] = True
+        bits[low : low + 1024] = np.packbits(part, axis=1).view(np.uint64)
+    return bits, np.bincount(row, minlength=len(sizes)), most <= width
