@@ -41,6 +41,9 @@ _SALTS = 64
 #: Sets, and tokens of them, that one task compares at once; larger groups are dealt out in blocks.
 _BLOCK = 2048
 _BLOCK_TOKENS = 1_000_000
+#: Of larger sets a bitmap shows a sample. It must reach two thirds of the similarity: for
+#: similar sets (75 %) that fails with a chance below 2**-64, like two equal hashes.
+_VIEW_TOKENS = 1024
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -57,10 +60,25 @@ def _node(tokens: np.ndarray) -> int:
     return int(mix(np.sum(mix(tokens ^ places), keepdims=True)).astype(np.int64)[0])
 
 
-def _describe(documents: DataFrame, width: int) -> DataFrame:
+def _views(tokens: np.ndarray, percent: int) -> list[dict]:
+    """Bitmaps of a set: of all its tokens, or of a sample if there are many.
+
+    View ``v`` holds one token in ``2**v`` of sets with up to ``_VIEW_TOKENS * 2**v``.
+    A set that could be similar to a longer one of the next view is in that one too.
+    """
+    views, view = [], max(0, (len(tokens) - 1) // _VIEW_TOKENS).bit_length()
+    last = max(0, (100 * len(tokens) // percent - 1) // _VIEW_TOKENS).bit_length()
+    for v in range(view, last + 1):
+        sample = tokens[(tokens >> np.uint64(32)) & np.uint64((1 << v) - 1) == 0]
+        views.append({"view": v, "seen": len(sample), "bits": bitmap(sample)})
+    return views
+
+
+def _describe(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """A row for each document, and the token counts of each task in rows with a ``part``."""
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bits", pa.binary()),
+        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
+         ("views", pa.list_(pa.struct([("view", pa.int32()), ("seen", pa.int64()), ("bits", pa.binary())]))),
          ("least", pa.int64()), ("most", pa.int64()), ("text_key", pa.int64()),
          ("part", pa.int32()), ("counts", pa.binary())]
     )
@@ -71,7 +89,7 @@ def _describe(documents: DataFrame, width: int) -> DataFrame:
             rows = []
             for tokens in _sets(batch.column(1), width):
                 if len(tokens):
-                    rows.append((len(tokens), _node(tokens), bitmap(tokens), *tokens[[0, -1]].view(np.int64).tolist()))
+                    rows.append((len(tokens), _node(tokens), _views(tokens, percent), *tokens[[0, -1]].view(np.int64).tolist()))
                 else:
                     rows.append((0, None, None, None, None))
                 np.add.at(counts, tokens >> np.uint64(64 - _COUNT_BITS), 1)
@@ -89,8 +107,9 @@ def _describe(documents: DataFrame, width: int) -> DataFrame:
 
     return documents.withColumn("text_key", F.xxhash64("text")).mapInArrow(
         describe,
-        "doc_id long, n_shingles long, node long, bits binary, least long, most long, text_key long,"
-        " part int, counts binary",
+        "doc_id long, n_shingles long, node long,"
+        " views array<struct<view: int, seen: long, bits: binary>>, least long, most long,"
+        " text_key long, part int, counts binary",
     )
 
 
@@ -255,24 +274,30 @@ def _meet(rows: DataFrame, group: str, percent: int, clusters: bool) -> DataFram
     """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, groups in _whole_groups(batches):
-            component, size, node = (table.column(name).to_numpy() for name in ("component", "n_shingles", "node"))
-            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(table), -1)
-            first = join_similar_rows(bits, size, size, component, groups, percent)
-            if not clusters:
-                yield _links(component, component[first])
-                continue
-            mixed = np.zeros(len(first), bool)
-            mixed[first[component != component[first]]] = True
-            keep = mixed[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node[keep]), pa.array(component[keep]), pa.array(node[first[keep]])],
-                names=["node", "component", "cluster"],
-            )
+        for whole, numbers in _whole_groups(batches):
+            sampled = whole.column("view").to_numpy() > 0
+            for mask, least in ((~sampled, percent), (sampled, percent * 2 // 3)):
+                if not mask.any():
+                    continue
+                table, groups = whole.filter(pa.array(mask)), numbers[mask]
+                component, seen, node = (table.column(name).to_numpy() for name in ("component", "seen", "node"))
+                bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(table), -1)
+                first = join_similar_rows(bits, seen, seen, component, groups, least)
+                if not clusters:
+                    yield _links(component, component[first])
+                    continue
+                mixed = np.zeros(len(first), bool)
+                mixed[first[component != component[first]]] = True
+                keep = mixed[first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node[keep]), pa.array(component[keep]), pa.array(node[first[keep]])],
+                    names=["node", "component", "cluster"],
+                )
 
     return (
-        rows.select(group, "cell", "component", "n_shingles", "node", "bits")
-        .repartition(group, "cell").sortWithinPartitions(group, "cell", "component", "n_shingles")
+        rows.withColumn("cell", F.col("cell") * 64 + F.col("view"))
+        .select(group, "cell", "component", "seen", "node", "view", "bits")
+        .repartition(group, "cell").sortWithinPartitions(group, "cell", "component", "seen")
         .mapInArrow(meet, "node long, component long, cluster long" if clusters else "a long, b long")
     )
 
@@ -347,17 +372,18 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
 def _in_components(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Rows of ``documents`` with the ``component`` of their n-gram set; NULL without words."""
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = materialise(_describe(documents, width), "ngram-sets")
+    described = materialise(_describe(documents, width, percent), "ngram-sets")
     levels = _token_levels(described)
     described = described.filter("part is null")
     # One document stands for all with the same set.
     nodes = materialise(
         described.filter("node is not null")
-        .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "node", "n_shingles", "bits", "least", "most")
+        .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "node", "n_shingles", "views", "least", "most")
         .dropDuplicates(["node"]),
         "ngram-nodes",
     )
     labels = nodes.select("node", F.col("node").alias("component"))
+    views = nodes.select("node", F.inline("views"))
 
     for token in ("least", "most"):
         keyed = nodes.select("node", F.col(token).alias("token")).join(labels, "node")
@@ -367,8 +393,8 @@ def _in_components(documents: DataFrame, width: int, percent: int) -> DataFrame:
         rows = keyed.join(blocks, "token").select(
             "token", "node", "component", F.pmod(F.xxhash64("node", F.lit(token)), "blocks").alias("cell")
         )
-        rows = rows.join(nodes.select("node", "n_shingles", "bits"), "node")
-        members = materialise(_meet(rows, "token", percent, clusters=True), "ngram-clusters")
+        members = _meet(rows.join(views, "node"), "token", percent, clusters=True).distinct()
+        members = materialise(members, "ngram-clusters")
         labels = _joined(labels, _similar(members, nodes, documents, width, percent))
 
     postings = materialise(
@@ -378,7 +404,7 @@ def _in_components(documents: DataFrame, width: int, percent: int) -> DataFrame:
         "ngram-postings",
     )
     rows = _in_cells(postings.join(labels, "node"), "token", F.lit(1), _BLOCK)
-    rows = rows.withColumn("cell", F.explode("cells")).join(nodes.select("node", "n_shingles", "bits"), "node")
+    rows = rows.withColumn("cell", F.explode("cells")).join(views, "node")
     near = materialise(_meet(rows, "token", percent, clusters=False).distinct(), "ngram-near")
     if not near.isEmpty():
         clusters = connected_components(near).select(F.col("node").alias("component"), F.col("component").alias("cluster"))
