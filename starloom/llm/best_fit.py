@@ -31,7 +31,8 @@ from starloom.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-_GROUPS = 32
+#: Few groups are repeated often, many waste little room. The plan with fewer sequences is taken.
+_GROUPS = 32, 1024
 #: Pieces up to this part of a sequence are small.
 _SMALL_PART = 8
 
@@ -103,6 +104,11 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> np.ndarray:
     many consecutive sequences, at the same ``offset``: (length, first, n,
     sequence, offset).
     """
+    plans = [_plan(counts, capacity, groups) for groups in _GROUPS]
+    return min(plans, key=lambda plan: (plan[:, 2] + plan[:, 3]).max(initial=0))
+
+
+def _plan(counts: np.ndarray, capacity: int, groups: int) -> np.ndarray:
     plan = [(capacity, 0, int(counts[capacity]), 0, 0)] if counts[capacity] else []
     sequences = int(counts[capacity])
     free: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
@@ -119,7 +125,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> np.ndarray:
     ends = np.cumsum(counts[large])
     total = int(ends[-1]) if len(ends) else 0
     # Positions in the row of all large pieces, longest first; a group's first one is its largest.
-    starts = np.unique(np.arange(_GROUPS) * total // _GROUPS) if total else np.zeros(0, int)
+    starts = np.unique(np.arange(groups) * total // groups) if total else np.zeros(0, int)
     position, left = starts.copy(), np.diff(np.append(starts, total))
     sizes = large[np.searchsorted(ends, starts, side="right")]
     while left.any():
