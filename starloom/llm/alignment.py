@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.chunks import BYTE_VOCABULARY, chunks_after_space, open_tokenizer
+from starloom.llm.chunks import BYTE_VOCABULARY, distinct_chunks, in_one_text, joined_chunks, open_tokenizer
 from starloom.llm.language import PIECE_VOCABULARY
 from starloom.llm.tokens import in_slices, vocabulary_path
 from starloom.sources.sinks import materialise
@@ -27,7 +27,7 @@ from starloom.sources.tables import table_path
 
 #: A pair is one number: the first id, then this many bits for the second.
 _SECOND_BITS = 15
-_KEPT_CHUNKS = 400_000
+_KEPT_CHUNKS = 600_000
 #: Pairs whose counts every task holds. Rarer ones are looked up by a join.
 _COMMON_PAIRS = 1 << 20
 _COUNTED_AT_ONCE = 1 << 22
@@ -54,42 +54,73 @@ class ChunkAligner:
             bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self._second.id_to_piece, range(size)))
         ]
+        self._first_sizes = np.array([len(self._first_bytes[i]) for i in range(len(self._first_bytes))])
+        self._second_sizes = np.array([len(token) for token in self._second_bytes])
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.groups: list[str] = []
         #: Of each chunk: tokens of both, groups, links, and whether the tokens don't give back the text.
-        self.measures: list[tuple[int, int, int, int, bool]] = []
+        self.measures: list[list[int] | tuple] = []
         self.pairs: list[np.ndarray] = []
 
     def learn(self, chunks: list[str]) -> None:
         """Align new chunks, each of which stands after a space."""
-        encoded = self._first.encode_batch_fast([" " + chunk for chunk in chunks], add_special_tokens=False)
-        # A lone space is a token only after other text.
-        others = self._second.encode([chunk or "a " for chunk in chunks], num_threads=1)
-        for chunk, one, other in zip(chunks, encoded, others):
-            self.number[chunk] = len(self.groups)
-            self._align((" " + chunk).encode(), one.ids, other if chunk else other[1:])
-
-    def _align(self, text: bytes, one: list[int], other: list[int]) -> None:
-        first, second = ([table[i] for i in ids] for table, ids in ((self._first_bytes, one), (self._second_bytes, other)))
-        if b"".join(first) != text or b"".join(second) != text:
-            self.groups.append("")
-            self.measures.append((0, 0, 0, 0, True))
-            self.pairs.append(np.zeros(0, np.int64))
-            return
-        ends = [np.cumsum([len(token) for token in tokens]) for tokens in (first, second)]
-        common = np.intersect1d(*ends)
-        cuts = [[0, *(np.searchsorted(end, common) + 1).tolist()] for end in ends]
-        groups, pairs, links = [], [], 0
-        for a, b, c, d in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
-            groups.append(",".join(map(str, one[a:b])) + "|" + ",".join(map(str, other[c:d])))
-            pairs += [i << _SECOND_BITS | j for i in one[a:b] for j in other[c:d]]
-            links += (b - a) * (d - c)
-        self.groups.append(";".join(groups))
-        self.measures.append((len(one), len(other), len(common), links, False))
-        self.pairs.append(np.array(pairs, np.int64))
+        self._together([chunk for chunk in chunks if in_one_text(chunk)])
+        for chunk in chunks:
+            if chunk not in self.number:
+                self._align([chunk])
+
+    def _together(self, chunks: list[str]) -> None:
+        """Align chunks as one text, or in halves if its tokens don't give it back."""
+        if chunks and not self._align(chunks):
+            half = len(chunks) // 2
+            self._together(chunks[:half])
+            self._together(chunks[half:])
+
+    def _align(self, chunks: list[str]) -> bool:
+        """Align chunks that stand one after the other. Returns false, and keeps nothing, if several have wrong tokens."""
+        texts = joined_chunks(chunks)
+        one = np.array([i for found in self._first.encode_batch_fast(texts, add_special_tokens=False) for i in found.ids])
+        # The second tokenizer adds a space itself, but makes a lone one a token only after other text.
+        others = self._second.encode([text[1:] for text in texts], num_threads=1) if chunks != [""] else [self._second.encode("a ")[1:]]
+        other = np.array([i for ids in others for i in ids])
+        whole = "".join(texts).encode()
+        if any(b"".join([table[i] for i in ids.tolist()]) != whole for table, ids in ((self._first_bytes, one), (self._second_bytes, other))):
+            if len(chunks) == 1:
+                self._keep(chunks[0], "", (0, 0, 0, 0, True), np.zeros(0, np.int64))
+            return len(chunks) == 1
+        ends = [np.cumsum(sizes[ids]) for sizes, ids in ((self._first_sizes, one), (self._second_sizes, other))]
+        common = np.intersect1d(*ends, assume_unique=True)
+        # Tokens of both sides in each group, and the groups of each chunk.
+        cuts = [np.concatenate([[0], np.searchsorted(end, common) + 1]) for end in ends]
+        wide, high = (np.diff(cut) for cut in cuts)
+        links = wide * high
+        of_group = np.repeat(np.arange(len(links)), links)
+        each = np.arange(len(of_group)) - np.repeat(np.cumsum(links) - links, links)
+        pairs = one[cuts[0][of_group] + each // high[of_group]] << _SECOND_BITS | other[cuts[1][of_group] + each % high[of_group]]
+        names = [list(map(str, ids.tolist())) for ids in (one, other)]
+        groups = [
+            f"{names[0][a]}|{names[1][c]}" if b - a == d - c == 1 else f"{','.join(names[0][a:b])}|{','.join(names[1][c:d])}"
+            for a, b, c, d in zip(cuts[0].tolist(), cuts[0][1:].tolist(), cuts[1].tolist(), cuts[1][1:].tolist())
+        ]
+        last = np.searchsorted(common, np.cumsum([len(chunk.encode()) + 1 for chunk in chunks])) + 1
+        first = np.concatenate([[0], last[:-1]])
+        before = np.concatenate([[0], np.cumsum(links)])
+        measures = np.stack([
+            cuts[0][last] - cuts[0][first], cuts[1][last] - cuts[1][first], last - first, before[last] - before[first], 0 * last,
+        ], axis=1).tolist()
+        bounds = before[last].tolist()
+        for chunk, a, b, own, low, high in zip(chunks, first.tolist(), last.tolist(), measures, [0, *bounds], bounds):
+            self._keep(chunk, ";".join(groups[a:b]), own, pairs[low:high])
+        return True
+
+    def _keep(self, chunk: str, groups: str, measures: list[int] | tuple, pairs: np.ndarray) -> None:
+        self.number[chunk] = len(self.groups)
+        self.groups.append(groups)
+        self.measures.append(measures)
+        self.pairs.append(pairs)
 
 
 def _letters_of_bytes() -> dict[str, int]:
@@ -136,22 +167,20 @@ def align_texts(texts: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -
 def _aligned(aligner: ChunkAligner, texts: list[str]) -> list[pa.Array]:
     if len(aligner.groups) > _KEPT_CHUNKS:
         aligner.forget()
-    split = [chunks_after_space(text) for text in texts]
+    chunks, places, sizes = distinct_chunks(texts)
     number = aligner.number
-    new = list({chunk for chunks in split for chunk in chunks if chunk not in number})
+    new = [chunk for chunk in chunks if chunk not in number]
     if new:
         aligner.learn(new)
-    measures = np.array(aligner.measures, np.int64)
-    numbers = [np.array([number[chunk] for chunk in chunks]) for chunks in split]
-    sizes = np.array([len(own) for own in numbers])
-    chunk = np.concatenate(numbers)
-    totals = np.stack([_sums(measures[chunk, k], sizes) for k in range(5)])
+    measures = np.array([aligner.measures[number[name]] for name in chunks], np.int64)
+    chunk = np.array([number[name] for name in chunks])[places]
+    totals = np.stack([_sums(measures[places, k], sizes) for k in range(5)])
     right = totals[4] == 0
     totals[:, ~right] = 0
-    groups = aligner.groups
+    groups, of_text, ends = [aligner.groups[number[name]] for name in chunks], places.tolist(), np.cumsum(sizes).tolist()
     hashes = [
-        hashlib.sha256(";".join([groups[k] for k in own.tolist()]).encode()).hexdigest() if ok else ""
-        for own, ok in zip(numbers, right)
+        hashlib.sha256(";".join([groups[k] for k in of_text[low:high]]).encode()).hexdigest() if ok else ""
+        for low, high, ok in zip([0, *ends], ends, right)
     ]
     # Distinct chunks of each text first, then the distinct pairs of these.
     text = np.repeat(np.arange(len(texts)), sizes)

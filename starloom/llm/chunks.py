@@ -12,9 +12,13 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
-_KEPT_CHUNKS = 400_000
+_KEPT_CHUNKS = 1_000_000
+_CHUNKS_OF_A_TEXT = 500
+_SIGNS = ".,;:!?"
 _open: dict[str, "ByteTokenizer"] = {}
 
 _spaced = re.compile(r" +[^ ]*").findall
@@ -34,6 +38,29 @@ def chunks_after_space(text: str) -> list[str]:
     return text.split(" ")
 
 
+def distinct_chunks(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct chunks of spaces before ``texts``, as in ``chunks_after_space``.
+
+    Returns them, the places in that list of all chunks of all texts, and how
+    many chunks each text has.
+    """
+    odd = [k for k, text in enumerate(texts) if "  " in text or text.startswith(" ") or _spanning(text)]
+    own = [chunks_after_space(texts[k]) for k in odd]
+    split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    sizes = np.diff(split.offsets.to_numpy())
+    every = pa.concat_arrays([split.flatten(), pa.array([chunk for chunks in own for chunk in chunks], pa.large_string())])
+    encoded = every.dictionary_encode()
+    places = encoded.indices.to_numpy()
+    if odd:
+        parts = np.split(places[: sizes.sum()], np.cumsum(sizes)[:-1])
+        low = int(sizes.sum())
+        for k, chunks in zip(odd, own):
+            parts[k] = places[low : low + len(chunks)]
+            sizes[k], low = len(chunks), low + len(chunks)
+        places = np.concatenate(parts)
+    return encoded.dictionary.to_pylist(), places, sizes
+
+
 def open_tokenizer(path: str, specials_are_text: bool = False):
     """A tokenizer file, read without starting threads of its own."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -44,33 +71,90 @@ def open_tokenizer(path: str, specials_are_text: bool = False):
     return tokenizer
 
 
+def token_bytes(tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for: a letter for each byte."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, int)
+    for token, i in vocabulary.items():
+        sizes[i] = len(token)
+    return sizes
+
+
+def in_one_text(chunk: str) -> bool:
+    """Whether a chunk has the same tokens wherever it stands between other chunks."""
+    return bool(chunk) and not chunk[0].isspace() and not chunk[-1].isspace()
+
+
+def joined_chunks(chunks: list[str]) -> list[str]:
+    """The chunks in texts of a few hundred, which is much faster to encode than one by one."""
+    return [" " + " ".join(chunks[k : k + _CHUNKS_OF_A_TEXT]) for k in range(0, len(chunks), _CHUNKS_OF_A_TEXT)]
+
+
 class ByteTokenizer:
     """Ids as little-endian unsigned 32-bit bytes, the same as ``Tokenizer.encode`` gives."""
 
     def __init__(self, path: str):
         self._full = open_tokenizer(path)
+        self._sizes = token_bytes(self._full)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; new chunks of all the texts are encoded in one call."""
+        """The ids of each text; new chunks of all the texts are encoded together."""
         if len(self._known) > _KEPT_CHUNKS:
             self._known = {}
-        split = []
+        firsts, rests, alone = [], [], []
         for text in texts:
             # Only the first chunk of a text can lack a space before it.
             if text.startswith(" "):
-                first, rest = "", text[1:]
+                first, space, rest = "", " ", text[1:]
             elif _spanning(text):
-                first, rest = text, None
+                first, space, rest = text, "", ""
             else:
                 first, space, rest = text.partition(" ")
-                rest = rest if space else None
-            split.append((first, [] if rest is None else [" " + chunk for chunk in chunks_after_space(rest)]))
+            firsts.append(first)
+            rests.append(rest)
+            alone.append(not space)
         known = self._known
-        new = list({chunk for first, rest in split for chunk in (first, *rest) if chunk not in known})
-        for chunk, found in zip(new, self._full.encode_batch_fast(new, add_special_tokens=False)):
-            known[chunk] = np.asarray(found.ids, "<u4").tobytes()
-        return [known[first] + b"".join([known[chunk] for chunk in rest]) for first, rest in split]
+        chunks, places, sizes = distinct_chunks(rests)
+        new = [chunk for chunk in chunks if chunk not in known]
+        # No token holds both a letter or digit and the signs after it, so these are encoded apart.
+        apart = [(chunk, chunk.rstrip(_SIGNS)) for chunk in new]
+        apart = [(chunk, word, chunk[len(word) :]) for chunk, word in apart if word[-1:].isalnum() and word != chunk]
+        plain = {word for _, word, _ in apart if word not in known}
+        plain.update(chunk for chunk in new if chunk[-1:].isalnum())
+        self._learn([chunk for chunk in plain if in_one_text(chunk)])
+        signs = list({sign for _, _, sign in apart})
+        ids_of = dict(zip(signs, self._one_by_one(signs)))
+        for chunk, word, sign in apart:
+            if word in known:
+                known[chunk] = known[word] + ids_of[sign]
+        single = [chunk for chunk in new if chunk not in known]
+        for chunk, ids in zip(single, self._one_by_one([" " + chunk for chunk in single])):
+            known[chunk] = ids
+        own = [known[chunk] for chunk in chunks]
+        data, width = np.frombuffer(b"".join(own), "<u4"), np.array([len(ids) for ids in own], int) // 4
+        widths, begins = width[places], (np.cumsum(width) - width)[places]
+        ends = np.cumsum(widths)
+        ids = data[np.repeat(begins - ends + widths, widths) + np.arange(widths.sum())]
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])].tolist()
+        return [
+            first if only else first + ids[low:high].tobytes()
+            for first, only, low, high in zip(self._one_by_one(firsts), alone, bounds, bounds[1:])
+        ]
+
+    def _one_by_one(self, texts: list[str]) -> list[bytes]:
+        encoded = self._full.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.asarray(found.ids, "<u4").tobytes() for found in encoded]
+
+    def _learn(self, chunks: list[str]) -> None:
+        encoded = self._full.encode_batch_fast(joined_chunks(chunks), add_special_tokens=False)
+        if not encoded:
+            return
+        ids = np.concatenate([np.asarray(found.ids, "<u4") for found in encoded])
+        ends = np.cumsum([len(chunk.encode()) + 1 for chunk in chunks])
+        last = (4 * np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 4).tolist()
+        data = ids.tobytes()
+        self._known.update(zip(chunks, [data[a:b] for a, b in zip([0, *last], last)]))
 
 
 def byte_tokenizer(path: str) -> ByteTokenizer:

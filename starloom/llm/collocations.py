@@ -192,17 +192,16 @@ class PairCounter:
             for low in range(0, len(part[0]), 200_000):
                 first, following, n = (values[low : low + 200_000] for values in part)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(join_hashes(first, following).view(np.int64)), pa.array(first.view(np.int64)),
-                     pa.array(following.view(np.int64)), pa.array(n)],
-                    names=["node", "first", "following", "n"],
+                    [pa.array(first.view(np.int64)), pa.array(following.view(np.int64)), pa.array(n)],
+                    names=["first", "following", "n"],
                 )
 
 
 def count_phrases(texts: DataFrame, shorter: list[Frequent]) -> DataFrame:
     """Counts of the phrases one word longer than the last of ``shorter`` (frequent words, pairs, ...).
 
-    Returns ``node``, the ``first`` words' and the last, ``following`` word's
-    hash, and ``n``. Phrases without a chance to be frequent are left out.
+    Returns the hash of the ``first`` words, that of the last, ``following``
+    word, and ``n``. Phrases without a chance to be frequent are left out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,11 +220,17 @@ def count_phrases(texts: DataFrame, shorter: list[Frequent]) -> DataFrame:
         yield from counter.batches()
 
     return (
-        texts.select("text", "language").mapInArrow(count, "node long, first long, following long, n long")
-        .groupBy("node").agg(F.sum("n").alias("n"), F.max("first").alias("first"), F.max("following").alias("following"))
+        texts.select("text", "language").mapInArrow(count, "first long, following long, n long")
+        .groupBy("first", "following").agg(F.sum("n").alias("n"))
     )
 
 
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first, following = (batch.column(name).to_numpy().view(np.uint64) for name in ("first", "following"))
+        yield batch.append_column("node", pa.array(join_hashes(first, following).view(np.int64)))
+
+
 def _pairs(at: np.ndarray, nodes: np.ndarray, together: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Phrases of ``length`` words followed by another of the same piece: begins, hashes, and the word after."""
     follows = np.zeros(len(at), bool)
@@ -267,7 +272,8 @@ def mine_collocations(
     levels = [frequent.select("node", "n", "phrase", "lang", F.array("node").alias("words"))]
     held = [Frequent(frequent)]
     for length in range(2, most_words + 1):
-        counts = materialise(count_phrases(texts, held).filter(F.col("n") >= least_count), "phrase-counts")
+        counts = count_phrases(texts, held).filter(F.col("n") >= least_count)
+        counts = materialise(counts.mapInArrow(_named, "first long, following long, n long, node long"), "phrase-counts")
         before = levels[-1].select(F.col("node").alias("first"), "lang", "words", F.col("phrase").alias("start"))
         last = levels[0].select(F.col("node").alias("following"), F.col("phrase").alias("end"))
         level = counts.join(before, "first").join(last, "following").select(
