@@ -31,6 +31,7 @@ _KEPT_CHUNKS = 600_000
 #: Pairs whose counts every task holds. Rarer ones are looked up by a join.
 _COMMON_PAIRS = 1 << 20
 _COUNTED_AT_ONCE = 1 << 22
+_SLICE_CHARS = 1 << 22
 _KEY = ["key_one", "key_two"]
 
 
@@ -152,7 +153,7 @@ def align_texts(texts: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -
         aligner = ChunkAligner(byte_vocabulary, piece_vocabulary)
         for batch in batches:
             low = 0
-            for part in in_slices(batch.column(3).to_pylist()):
+            for part in in_slices(batch.column(3).to_pylist(), _SLICE_CHARS):
                 keys = [batch.column(k).slice(low, len(part)) for k in range(3)]
                 low += len(part)
                 yield pa.RecordBatch.from_arrays([*keys, *_aligned(aligner, part)], schema=schema)

@@ -31,6 +31,7 @@ from starloom.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+_SLICE_CHARS = 1 << 22
 #: Few groups are repeated often, many waste little room. The plan with fewer sequences is taken.
 _GROUPS = 32, 1024
 #: Pieces up to this part of a sequence are small.
@@ -56,7 +57,7 @@ def cut_documents(
         tokenizer = byte_tokenizer(vocabulary)
         for batch in batches:
             doc_ids = iter(batch.column(0).to_pylist())
-            for texts in in_slices(batch.column(1).fill_null("").to_pylist()):
+            for texts in in_slices(batch.column(1).fill_null("").to_pylist(), _SLICE_CHARS):
                 rows: list[tuple] = []
                 for ids in tokenizer.encode(texts):
                     ids, doc_id = ids + end, next(doc_ids)
