@@ -51,12 +51,12 @@ FOREIGN_KEY_RULES = (
 )
 # Checks: (table, rule text, SQL predicate, row id column); the run date is a parameter.
 PREDICATE_RULES = (
-    ("employees", "salary >= 0", "salary >= 0", "employee_id"),
-    ("employees", "commission_bonus >= 0", "commission_bonus >= 0", "employee_id"),
-    ("onboarding_requests", "salary >= 0", "salary >= 0", "request_seq"),
-    ("order_lines", "quantity > 0", "quantity > 0", "order_line_id"),
-    ("order_lines", "picked_quantity <= quantity", "picked_quantity <= quantity", "order_line_id"),
-    ("employees", "hire_date <= run date", "hire_date <= DATE'{run_date}'", "employee_id"),
+    ("employees", "employees.salary >= 0", "salary >= 0", "employee_id"),
+    ("employees", "employees.commission_bonus >= 0", "commission_bonus >= 0", "employee_id"),
+    ("onboarding_requests", "onboarding_requests.salary >= 0", "salary >= 0", "request_seq"),
+    ("order_lines", "order_lines.quantity > 0", "quantity > 0", "order_line_id"),
+    ("order_lines", "order_lines.picked_quantity <= quantity", "picked_quantity <= quantity", "order_line_id"),
+    ("employees", "employees.hire_date <= run date", "hire_date <= DATE'{run_date}'", "employee_id"),
 )
 # Declared lengths: (table, column, characters, row id column).
 LENGTH_RULES = (

@@ -65,17 +65,17 @@ CHECK_FOREIGN_KEY = " UNION ALL ".join(
 )
 
 CHECK_PREDICATE = """
-    SELECT 'employees' AS table_name, 'salary >= 0' AS rule, CAST(employee_id AS VARCHAR) AS row_id,
+    SELECT 'employees' AS table_name, 'employees.salary >= 0' AS rule, CAST(employee_id AS VARCHAR) AS row_id,
            CAST(NULL AS VARCHAR) AS detail FROM employees WHERE NOT (salary >= 0)
-    UNION ALL SELECT 'employees', 'commission_bonus >= 0', CAST(employee_id AS VARCHAR), NULL
+    UNION ALL SELECT 'employees', 'employees.commission_bonus >= 0', CAST(employee_id AS VARCHAR), NULL
     FROM employees WHERE NOT (commission_bonus >= 0)
-    UNION ALL SELECT 'onboarding_requests', 'salary >= 0', CAST(request_seq AS VARCHAR), NULL
+    UNION ALL SELECT 'onboarding_requests', 'onboarding_requests.salary >= 0', CAST(request_seq AS VARCHAR), NULL
     FROM onboarding_requests WHERE NOT (salary >= 0)
-    UNION ALL SELECT 'order_lines', 'quantity > 0', CAST(order_line_id AS VARCHAR), NULL
+    UNION ALL SELECT 'order_lines', 'order_lines.quantity > 0', CAST(order_line_id AS VARCHAR), NULL
     FROM order_lines WHERE NOT (quantity > 0)
-    UNION ALL SELECT 'order_lines', 'picked_quantity <= quantity', CAST(order_line_id AS VARCHAR), NULL
+    UNION ALL SELECT 'order_lines', 'order_lines.picked_quantity <= quantity', CAST(order_line_id AS VARCHAR), NULL
     FROM order_lines WHERE NOT (picked_quantity <= quantity)
-    UNION ALL SELECT 'employees', 'hire_date <= run date', CAST(employee_id AS VARCHAR), NULL
+    UNION ALL SELECT 'employees', 'employees.hire_date <= run date', CAST(employee_id AS VARCHAR), NULL
     FROM employees WHERE NOT (hire_date <= DATE '2024-12-31')"""
 
 CHECK_LENGTHS = """
@@ -98,10 +98,10 @@ _LISTED = """
       ('order_lines', 'fk:stock_item_id'), ('sales_orders', 'fk:customer_id'),
       ('customer_accounts', 'fk:delivery_city_id'), ('customer_accounts', 'fk:postal_city_id'),
       ('cities', 'fk:state_province_id'), ('employees', 'fk:department_id'),
-      ('employees', 'fk:manager_employee_id'), ('employees', 'salary >= 0'),
-      ('employees', 'commission_bonus >= 0'), ('onboarding_requests', 'salary >= 0'),
-      ('order_lines', 'quantity > 0'), ('order_lines', 'picked_quantity <= quantity'),
-      ('employees', 'hire_date <= run date'), ('customer_accounts', 'max_length:customer_name'),
+      ('employees', 'fk:manager_employee_id'), ('employees', 'employees.salary >= 0'),
+      ('employees', 'employees.commission_bonus >= 0'), ('onboarding_requests', 'onboarding_requests.salary >= 0'),
+      ('order_lines', 'order_lines.quantity > 0'), ('order_lines', 'order_lines.picked_quantity <= quantity'),
+      ('employees', 'employees.hire_date <= run date'), ('customer_accounts', 'max_length:customer_name'),
       ('supplier_accounts', 'max_length:website_url'), ('employees', 'max_length:file_folder'),
       ('departments', 'max_length:department_desc')) AS t(table_name, rule)"""
 

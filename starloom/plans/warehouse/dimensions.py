@@ -12,9 +12,10 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import assign_keys
 from starloom.operators.scd import (
     DimensionSpec,
     scd1_apply,
@@ -97,8 +98,9 @@ def customers_image(stage: DataFrame, *extra) -> DataFrame:
     )
 
 
-def cities_image(customer_stage: DataFrame) -> DataFrame:
+def cities_image(customer_stage: DataFrame, *extra) -> DataFrame:
     return customer_stage.select(
+        *extra,
         F.col("delivery_city_name").alias("city_name"),
         F.col("delivery_state_province_code").alias("state_prov_code"),
         F.col("delivery_state_province_name").alias("state_prov_name"),
@@ -107,8 +109,9 @@ def cities_image(customer_stage: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def products_image(stage: DataFrame) -> DataFrame:
+def products_image(stage: DataFrame, *extra) -> DataFrame:
     return stage.select(
+        *extra,
         F.col("stock_item_name").alias("product_name"),
         F.col("color_name").alias("product_colour"),
         F.col("brand").alias("product_brand"),
@@ -116,8 +119,9 @@ def products_image(stage: DataFrame) -> DataFrame:
     )
 
 
-def suppliers_image(stage: DataFrame) -> DataFrame:
+def suppliers_image(stage: DataFrame, *extra) -> DataFrame:
     return stage.select(
+        *extra,
         F.col("supplier_name").alias("full_name"), "supplier_category_name", "phone_number",
         "fax_number", "website_url",
     )
@@ -203,25 +207,62 @@ def first_load_all(src: Sources, run_date: dt.date | str) -> dict[str, DataFrame
     )
 
 
-def customer_history(src: Sources, run_dates: DataFrame | None = None) -> DataFrame:
-    """The Type 2 customer dimension replayed over many run dates in one pass.
+#: Of each dimension: its versioned source table and member id, and how rows of that become staged ones.
+_HISTORY: dict[str, tuple[str, str, Callable[[DataFrame, Sources], DataFrame]]] = {
+    CUSTOMERS.name: ("customer_accounts", "customer_id", lambda rows, src: customers_image(
+        extract.flatten_customers(rows, src), "from_date", "to_date")),
+    CITIES.name: ("customer_accounts", "customer_id", lambda rows, src: cities_image(
+        extract.flatten_customers(rows, src), "from_date", "to_date")),
+    PRODUCTS.name: ("stock_items", "stock_item_id", lambda rows, src: products_image(
+        extract.with_colors(rows, src), "from_date", "to_date")),
+    SUPPLIERS.name: ("supplier_accounts", "supplier_id", lambda rows, src: suppliers_image(
+        extract.with_supplier_categories(rows, src), "from_date", "to_date")),
+    SALESPEOPLE.name: ("people", "person_id", lambda rows, src: rows.filter("is_salesperson").select(
+        "from_date", "to_date", *extract.SALESPERSON_STAGE)),
+}
 
-    By default the run dates are every distinct date on which a customer
-    version starts or ends. Each version row is staged on the run dates
-    ``R`` with ``date(valid_from) <= R < date(valid_to)``, exactly the rows a
-    snapshot as of ``R`` would hold.
+
+def _dates_with_rows(source: DataFrame, staged: DataFrame) -> DataFrame:
+    """Days on which a version in ``source`` starts or ends, without those on which none is ``staged``.
+
+    A run on such an empty day would change nothing. One row a day at most.
     """
-    versions = src.customer_accounts.dropDuplicates(["customer_id", "valid_from"])
-    if run_dates is None:
-        run_dates = (
-            versions.select(F.to_date("valid_from").alias("run_date"))
-            .unionByName(versions.select(F.to_date("valid_to").alias("run_date")))
-            .filter(F.col("run_date").isNotNull())
-            .distinct()
-        )
-    dated = versions.withColumns(
+    changes = staged.filter("to_date is null or to_date > from_date").select(
+        F.col("from_date").alias("run_date"), F.lit(1).alias("change")
+    )
+    ends = staged.filter("to_date > from_date").select("to_date", F.lit(-1))
+    dates = source.select("from_date", F.lit(0)).union(source.select("to_date", F.lit(0)))
+    daily = changes.union(ends).union(dates).filter("run_date is not null").groupBy("run_date").agg(F.sum("change").alias("change"))
+    in_force = F.sum("change").over(Window.orderBy("run_date"))
+    return daily.withColumn("rows", in_force).filter("rows > 0").select("run_date")
+
+
+def dimension_history(src: Sources, spec: DimensionSpec, run_dates: DataFrame | None = None) -> DataFrame:
+    """The dimension after a run on each of many dates, in one pass from empty.
+
+    By default the run dates are every distinct date on which a version of the
+    source starts or ends. Each version row is staged on the run dates ``R``
+    with ``date(valid_from) <= R < date(valid_to)``, exactly the rows a snapshot
+    as of ``R`` would hold. A Type 1 member keeps the attributes it was last staged with.
+    """
+    table, member, image = _HISTORY[spec.name]
+    versions = src.table(table).dropDuplicates([member, "valid_from"]).withColumns(
         {"from_date": F.to_date("valid_from"), "to_date": F.to_date("valid_to")}
     )
-    flat = extract.flatten_customers(dated, src)
-    staged = customers_image(flat, "from_date", "to_date")
-    return scd2_replay(staged, run_dates, CUSTOMERS)
+    staged = image(versions, src)
+    if run_dates is None:
+        run_dates = _dates_with_rows(versions, staged)
+    if run_dates.isEmpty():
+        return apply_run(spec, None, staged.select(*spec.columns), dt.date.min)[0]
+    history = scd2_replay(staged, run_dates, spec)
+    if spec in TYPE2:
+        return history
+    last = history.groupBy(*spec.natural_key).agg(
+        F.max_by(F.struct(*spec.attributes), "start_date").alias("last")
+    ).select(*spec.natural_key, "last.*")
+    return assign_keys(last, list(spec.natural_key), spec.key).select(spec.key, *spec.columns)
+
+
+def customer_history(src: Sources, run_dates: DataFrame | None = None) -> DataFrame:
+    """The Type 2 customer dimension replayed over many run dates in one pass."""
+    return dimension_history(src, CUSTOMERS, run_dates)

@@ -97,10 +97,14 @@ def extract_customers(src: Sources, run_date: dt.date | str) -> DataFrame:
 
 def extract_products(src: Sources, run_date: dt.date | str) -> DataFrame:
     """The products stage: every stock item of the snapshot with an optional colour name."""
-    snap = snapshot_as_of(src.stock_items, run_date, ["stock_item_id", "valid_from"])
+    return with_colors(snapshot_as_of(src.stock_items, run_date, ["stock_item_id", "valid_from"]), src).select(*PRODUCT_STAGE)
+
+
+def with_colors(items: DataFrame, src: Sources) -> DataFrame:
+    """Stock items with the name of their colour, if they have one."""
     colors = code_names(src, COLOR_LIST, "color")
-    return snap.join(colors, snap["color_id"] == colors["color_code_id"], "left").select(
-        "stock_item_name", "brand", "size", F.col("color_code_name").alias("color_name")
+    return items.join(colors, items["color_id"] == colors["color_code_id"], "left").withColumn(
+        "color_name", F.col("color_code_name")
     )
 
 
@@ -113,10 +117,16 @@ def extract_salespeople(src: Sources, run_date: dt.date | str) -> DataFrame:
 def extract_suppliers(src: Sources, run_date: dt.date | str) -> DataFrame:
     """The suppliers stage: every supplier of the snapshot with its category name."""
     snap = snapshot_as_of(src.supplier_accounts, run_date, ["supplier_id", "valid_from"])
+    return with_supplier_categories(snap, src).select(
+        "supplier_name", "phone_number", "fax_number", "website_url", "supplier_category_name"
+    )
+
+
+def with_supplier_categories(suppliers: DataFrame, src: Sources) -> DataFrame:
+    """Suppliers with the name of their category, if they have one."""
     cats = code_names(src, SUPPLIER_CATEGORY_LIST, "cat")
-    return snap.join(cats, snap["supplier_category_id"] == cats["cat_code_id"], "left").select(
-        "supplier_name", "phone_number", "fax_number", "website_url",
-        F.col("cat_code_name").alias("supplier_category_name"),
+    return suppliers.join(cats, suppliers["supplier_category_id"] == cats["cat_code_id"], "left").withColumn(
+        "supplier_category_name", F.col("cat_code_name")
     )
 
 

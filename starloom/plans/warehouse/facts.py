@@ -81,10 +81,12 @@ class FactBuild:
     rejects: DataFrame
 
 
-def _lookup_table(dim: DataFrame, lk: Lookup, carry: bool) -> DataFrame:
-    rows = dim.filter(F.col("end_date").isNull()) if lk.current_only else dim
+def _lookup_table(dim: DataFrame, lk: Lookup, carry: bool, on_date: bool) -> DataFrame:
+    dated = on_date and lk.current_only
+    rows = dim.filter(F.col("end_date").isNull()) if lk.current_only and not dated else dim
+    periods = [F.col(c).alias(f"{lk.reason}__{c}") for c in ("start_date", "end_date")] if dated else []
     extra = [F.first(src).alias(f"{lk.reason}__{out}") for src, out in lk.carried] if carry else []
-    return rows.groupBy(*[F.col(c).alias(f"{lk.reason}__k{i}") for i, c in enumerate(lk.dim_cols)]).agg(
+    return rows.groupBy(*[F.col(c).alias(f"{lk.reason}__k{i}") for i, c in enumerate(lk.dim_cols)], *periods).agg(
         F.count(F.lit(1)).alias(f"{lk.reason}__n"),
         F.max(lk.key).alias(lk.key),
         *extra,
@@ -96,18 +98,25 @@ def _match(stage: DataFrame, table: DataFrame, lk: Lookup) -> Column:
     for i, c in enumerate(lk.stage_cols):
         right = table[f"{lk.reason}__k{i}"]
         cond = cond & (stage[c].eqNullSafe(right) if lk.null_safe else stage[c] == right)
+    if f"{lk.reason}__start_date" in table.columns:
+        start, end = table[f"{lk.reason}__start_date"], table[f"{lk.reason}__end_date"]
+        cond = cond & (start <= stage["order_date"]) & (end.isNull() | (end >= stage["order_date"]))
     return cond
 
 
-def resolve_members(stage: DataFrame, dims: dict[str, DataFrame], carry: bool = False) -> DataFrame:
+def resolve_members(
+    stage: DataFrame, dims: dict[str, DataFrame], carry: bool = False, on_date: bool = False
+) -> DataFrame:
     """Left-join the stage to each lookup and classify every row.
 
     Adds the five surrogate keys, ``reason`` (NULL for a fact) and, with
-    ``carry``, the dimension attributes the star report shows. The lookup
+    ``carry``, the dimension attributes the star report shows. Versioned
+    members are found by their current row or, with ``on_date``, by the one
+    that was valid on the order date (a member has at most one). The lookup
     tables are written first, so that Spark can split a hot member's rows.
     """
     tables = in_parallel({
-        lk.reason: lambda lk=lk: materialise(_lookup_table(dims[lk.dimension], lk, carry), f"lookup_{lk.reason}")
+        lk.reason: lambda lk=lk: materialise(_lookup_table(dims[lk.dimension], lk, carry, on_date), f"lookup_{lk.reason}")
         for lk in LOOKUPS
     })
     rows = stage

@@ -19,17 +19,19 @@ from starloom.operators.history import history_violations
 from starloom.operators.scd import change_summary
 from starloom.plans.warehouse import dimensions as dm
 from starloom.plans.warehouse import extract as ex
-from starloom.plans.warehouse import report
+from starloom.plans.warehouse import mart, report
 from starloom.plans.warehouse.facts import build_order_facts as build_facts
 from starloom.plans.warehouse.load import (
+    DATE_DIMENSION,
     EMPTY_DAY,
     LOADED,
     Warehouse,
     batches,
+    date_rows,
     day_range,
 )
 from starloom.session import new_run_dir
-from starloom.sources.sinks import SnapshotStore, require_rows
+from starloom.sources.sinks import SnapshotStore, materialise, require_rows
 from starloom.sources.snapshots import as_date, snapshot_as_of
 from starloom.sources.tables import Sources
 
@@ -142,11 +144,7 @@ def scd1_salespeople(spark, source_dir, run_dates: Sequence = dm.DEFAULT_RUN_DAT
 
 def backfill_customer_history(spark, source_dir) -> DataFrame:
     """Customer history replayed over every date a customer version starts or ends."""
-    history = dm.customer_history(Sources(spark, source_dir))
-    return history.select(
-        "customer_key", "customer_name", "customer_category_name", "delivery_city_name",
-        "start_date", "end_date",
-    )
+    return dm.customer_history(Sources(spark, source_dir)).select(*_DIM_COLUMNS[dm.CUSTOMERS.name])
 
 
 def current_dimension_members(spark, source_dir) -> DataFrame:
@@ -377,14 +375,100 @@ def reload_late_days(spark, source_dir, watermark: dt.datetime | None = None, ru
 
 
 
+#: Ends of the years that the running warehouse is refreshed at by default.
+YEAR_ENDS = tuple(dt.date(year, 12, 31) for year in range(2021, 2025))
+
+
+def _order_days(src: Sources) -> tuple[dt.date | None, dt.date | None]:
+    """The first and the last day with orders."""
+    return tuple(src.sales_orders.agg(F.min("order_date"), F.max("order_date")).first())
+
+
+def dim_date(spark, source_dir, target=None) -> DataFrame:
+    """The stored date dimension, after adding the days of the order history that it lacks."""
+    first, last = _order_days(Sources(spark, source_dir))
+    wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
+    if first is None:
+        stored = wh.dimension(DATE_DIMENSION)
+        return date_rows(spark, FIRST_DAY, FIRST_DAY).limit(0) if stored is None else stored
+    return wh.add_dates(first, last)
+
+
+def refresh_running_warehouse(spark, source_dir, run_dates: Sequence = YEAR_ENDS, target=None) -> DataFrame:
+    """At each run date, refresh the dimensions and then load the order days since the last one.
+
+    Loaded facts stay as they are and keep the member versions that they name: a
+    customer's old facts keep its old category. Days that ``target`` has are
+    not loaded again, so a repeated run changes nothing. Rejected rows are in the
+    warehouse's reject table. Returns all facts with the members that they name.
+    """
+    src = Sources(spark, source_dir)
+    wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
+    start, _ = _order_days(src)
+    for run_date in sorted(map(as_date, run_dates)):
+        _refresh_dimensions(wh, src, run_date)
+        if start is not None and start <= run_date:
+            _load_range(wh, src, start, run_date, True, None)
+            start = run_date + dt.timedelta(days=1)
+    return mart.named_facts(wh)
+
+
+def backfill_warehouse(spark, source_dir, target=None) -> DataFrame:
+    """Load the whole order history into an empty warehouse, with the members of that time.
+
+    Dimensions get every version that a run on each day of change would have
+    made, and each fact names the one valid on its order day. So orders of
+    members that have been closed since become facts too. Rejected rows are in
+    the warehouse's reject table. Returns all facts with the members that they name.
+    """
+    src = Sources(spark, source_dir)
+    wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
+    if wh.has_dimensions():
+        raise ValueError("backfill_warehouse needs an empty warehouse")
+    dm.in_parallel({
+        spec.name: (lambda s=spec: wh.store.write(s.name, dm.dimension_history(src, s))) for spec in dm.ALL_DIMENSIONS
+    })
+    first, last = _order_days(src)
+    if first is not None:
+        wh.add_dates(first, last)
+        wh.load_days(src, first, last, on_date=True)
+    return mart.named_facts(wh)
+
+
 # Reports --------------------------------------------------------------------------
 
 
-def order_facts_report(spark, source_dir, from_date=report.DEFAULT_FROM) -> DataFrame:
-    """Star report from ``from_date`` (default 2024-01-01) over the default daily load."""
-    return report.order_facts_report(Sources(spark, source_dir), from_date)
+def order_facts_report(spark, source_dir, from_date=report.DEFAULT_FROM, target=None) -> DataFrame:
+    """Star report from ``from_date`` (default 2024-01-01).
+
+    With ``target``, it reads the warehouse stored there and nothing else. Without
+    one, it builds the facts of that time as the default daily load would.
+    """
+    if target is None:
+        return report.order_facts_report(Sources(spark, source_dir), from_date)
+    from_key = int(as_date(from_date).strftime("%Y%m%d"))
+    return report.ranked_rows(mart.report_rows(Warehouse(spark, target), from_key))
 
 
 def category_revenue_by_month(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, run_date=None):
     """Monthly revenue after tax per customer category with year-to-date sums."""
     return report.category_revenue_by_month(Sources(spark, source_dir), first, last, run_date)
+
+
+def _stored(spark, source_dir, target) -> Warehouse:
+    """The warehouse at ``target``, or a new one after the default daily load."""
+    if target is None:
+        target = new_run_dir(spark, "warehouse")
+        daily_warehouse_load(spark, source_dir, target=target)
+    return Warehouse(spark, target)
+
+
+def sales_by_place_and_period(spark, source_dir, target=None) -> DataFrame:
+    """Sums and distinct customers of the stored facts at every level of place and calendar."""
+    return mart.sales_by_place_and_period(_stored(spark, source_dir, target))
+
+
+def reconcile_warehouse(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, target=None) -> DataFrame:
+    """Staged order lines against the stored facts for each member, to find revenue that never arrived."""
+    wh = _stored(spark, source_dir, target)
+    return mart.reconcile(materialise(ex.staged_orders(Sources(spark, source_dir), first, last), "staged"), wh)

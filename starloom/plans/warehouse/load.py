@@ -262,6 +262,7 @@ class Warehouse:
         first: dt.date | str,
         last: dt.date | str,
         days: list[dt.date] | None = None,
+        on_date: bool = False,
     ) -> DataFrame:
         """Build the facts of ``[first, last]`` (or of ``days``) once, and publish them by groups of days.
 
@@ -269,7 +270,8 @@ class Warehouse:
         ``error 50001`` and load nothing; the batch continues with the others.
         The date dimension must already hold the days (``add_dates``); the
         key check before the write fails otherwise. A load that stops between
-        groups keeps the days it has logged.
+        groups keeps the days it has logged. With ``on_date``, facts name the
+        member versions that were valid on their order date.
         """
         dims = self.dimensions()
         dates = self.store.read(DATE_DIMENSION)
@@ -277,7 +279,7 @@ class Warehouse:
             dates = self.add_dates(first, last)
         load_id = uuid.uuid4().hex
         resolved = materialise(
-            resolve_members(staged_orders(src, first, last, days), dims), "resolved_orders"
+            resolve_members(staged_orders(src, first, last, days), dims, on_date=on_date), "resolved_orders"
         )
         self._check_keys(_fact_rows(resolved), dims, dates)
         if days is None:

@@ -101,8 +101,13 @@ def order_facts_report(
     reaches the Parquet scan, and both windows see only these rows.
     """
     start = max(as_date(from_date), as_date(first_day))
+    return ranked_rows(wide_facts(src, start, last_day, run_date or last_day))
+
+
+def ranked_rows(rows: DataFrame) -> DataFrame:
+    """The report's columns from facts with their attributes: adds the rank and the running average."""
     # Written once: both windows and the final rows read it instead of re-running the joins.
-    rows = materialise(wide_facts(src, start, last_day, run_date or last_day), "report_rows")
+    rows = materialise(rows, "report_rows")
     ranked = rank_with_gaps(
         rows, ["customer_category_name"], ["total_after_tax", "date_key"], "customer_category_rank"
     )

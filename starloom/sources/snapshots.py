@@ -46,18 +46,31 @@ def snapshot_as_of(versions: DataFrame, run_date: dt.date | str, key: list[str])
 
 
 def version_intervals(versions: DataFrame, member_id: str) -> DataFrame:
-    """Give each version an end that stops at the next version's start.
-
-    Adds ``valid_until`` = the earlier of ``valid_to`` and the next version's
-    ``valid_from``. Copies of a version (same id and start) collapse because
-    all but the last get an empty interval, and overlapping versions can no
-    longer both match one instant, so an as-of join yields at most one row.
-    Write the result before joining many rows to it: Spark does not split a
-    hot member's rows while this window stands below the join.
+    """When each version of a member is the one that counts: in force, with the latest start.
+
+    A member's time is cut wherever one of its versions starts or ends. Each
+    piece belongs to the version in force that started last, so an earlier
+    version counts again once a later one within it has ended. Returns the
+    versions with ``valid_from`` and ``valid_until`` of these pieces; they never
+    overlap, so an as-of join finds at most one. Copies (same id and start)
+    count once. Write the result before joining many rows to it: Spark does not
+    split a hot member's rows while this stands below the join.
     """
-    nxt = F.lead("valid_from").over(Window.partitionBy(member_id).orderBy("valid_from"))
-    return versions.withColumn("valid_until", F.least(F.col("valid_to"), nxt)).filter(
-        F.col("valid_until").isNull() | (F.col("valid_until") > F.col("valid_from"))
+    once = versions.dropDuplicates([member_id, "valid_from"]).withColumn("_start", F.col("valid_from"))
+    cuts = once.select(F.col(member_id).alias("_member"), F.col("valid_from").alias("_cut")).union(
+        once.filter("valid_to is not null").select(member_id, "valid_to")
+    ).distinct()
+    following = F.lead("_cut").over(Window.partitionBy("_member").orderBy("_cut"))
+    pieces = cuts.withColumn("_next", following)
+    inside = (
+        (F.col(member_id) == F.col("_member")) & (F.col("_start") <= F.col("_cut"))
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_cut")))
+    )
+    latest = F.row_number().over(Window.partitionBy("_member", "_cut").orderBy(F.desc("_start")))
+    return (
+        once.join(pieces, inside).withColumn("_rank", latest).filter("_rank = 1")
+        .withColumns({"valid_from": F.col("_cut"), "valid_until": F.col("_next")})
+        .drop("_member", "_cut", "_next", "_start", "_rank")
     )
 
 
