@@ -233,10 +233,19 @@ def load_dimensions(spark, source_dir, run_date=RUN_DATE, target=None) -> DataFr
     )
 
 
-def _refresh_dimensions(wh: Warehouse, src: Sources, run_date) -> None:
-    """Bring the dimensions to ``run_date``; members that exist keep their keys."""
-    failed = [r.dimension for r in wh.load_dimensions(src, run_date, [as_date(run_date)])
-              if r.status != LOADED]
+def _refresh_dimensions(wh: Warehouse, src: Sources, run_date, without_rows: bool = False) -> None:
+    """Bring the dimensions to ``run_date``; members that exist keep their keys.
+
+    With ``without_rows``, a dimension whose extract is empty stays as it is,
+    and one without a table gets an empty one. Otherwise an empty extract is an error.
+    """
+    failed = []
+    for result in wh.load_dimensions(src, run_date, [as_date(run_date)]):
+        if result.empty and without_rows:
+            if wh.dimension(result.dimension) is None:
+                wh.store.write(result.dimension, dm.first_load(src, dm.SPECS[result.dimension], run_date).dimension)
+        elif result.status != LOADED:
+            failed.append(result.dimension)
     if failed:
         raise RuntimeError(f"dimensions failed validation: {', '.join(failed)}")
 
@@ -399,14 +408,15 @@ def refresh_running_warehouse(spark, source_dir, run_dates: Sequence = YEAR_ENDS
 
     Loaded facts stay as they are and keep the member versions that they name: a
     customer's old facts keep its old category. Days that ``target`` has are
-    not loaded again, so a repeated run changes nothing. Rejected rows are in the
+    not loaded again, so a repeated run changes nothing. An empty extract (error
+    50001) leaves its dimension as it was. Rejected rows are in the
     warehouse's reject table. Returns all facts with the members that they name.
     """
     src = Sources(spark, source_dir)
     wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
     start, _ = _order_days(src)
     for run_date in sorted(map(as_date, run_dates)):
-        _refresh_dimensions(wh, src, run_date)
+        _refresh_dimensions(wh, src, run_date, without_rows=True)
         if start is not None and start <= run_date:
             _load_range(wh, src, start, run_date, True, None)
             start = run_date + dt.timedelta(days=1)

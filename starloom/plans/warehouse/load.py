@@ -29,7 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +79,8 @@ class DimensionLoad:
     rows: int
     current_rows: int
     status: str
+    #: The extract found no rows (error 50001).
+    empty: bool = False
 
 
 class Warehouse:
@@ -145,7 +147,7 @@ class Warehouse:
             try:
                 image = dims_mod.run_dimension(src, spec, pending, prep, current).dimension
             except EmptyExtractError:
-                return self._loaded(spec, current, "failed")
+                return replace(self._loaded(spec, current, "failed"), empty=True)
             return self.upsert_dimension(spec, image, facts)
 
         done = dims_mod.in_parallel(

@@ -119,7 +119,8 @@ def test_history_in_one_pass_equals_run_by_run(spark, small, scratch_dir, spec):
     assert rows_of(once.drop(spec.key).select(*runs.drop(spec.key).columns)) == rows_of(runs.drop(spec.key))
 
 
-def test_refreshes_leave_loaded_facts_as_they_are(spark, source, scratch_dir):
+def test_refreshes_leave_loaded_facts_as_they_are(spark, scratch_dir):
+    source = data_dir("sf0.01")
     dates = ["2021-12-31", "2022-12-31", "2023-12-31"]
     before = rows_of(jobs.refresh_running_warehouse(spark, source, dates[:2], scratch_dir))
     after = jobs.refresh_running_warehouse(spark, source, dates, scratch_dir)
@@ -136,6 +137,14 @@ def test_refreshes_leave_loaded_facts_as_they_are(spark, source, scratch_dir):
     assert rows_of(again) == rows_of(after)
 
 
+def test_an_empty_extract_leaves_its_dimension_as_it_was(spark, source, scratch_dir):
+    # The small source has no suppliers before 2023.
+    assert jobs.refresh_running_warehouse(spark, source, ["2021-12-31"], scratch_dir).isEmpty()
+    wh = Warehouse(spark, scratch_dir)
+    assert wh.dimension("dim_suppliers").isEmpty() and not wh.dimension("dim_customers").isEmpty()
+    assert {row.reason for row in wh.rejects().select("reason").distinct().collect()} >= {"supplier"}
+
+
 def test_backfilled_facts_name_the_versions_of_their_day(spark, source, small, scratch_dir):
     facts = jobs.backfill_warehouse(spark, source, scratch_dir)
     wh = Warehouse(spark, scratch_dir)
