@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.sampling import chance
 from starloom.llm.tagger import WINDOW, Tagger, character_ids
 from starloom.sources.tables import table_path
 
@@ -147,10 +148,9 @@ def training_windows(passages: list[str], seed: int = 0) -> tuple[np.ndarray, np
 def fit_tagger(documents: DataFrame, passages: int = SAMPLE_PASSAGES) -> Tagger:
     """Train on about ``passages`` documents' middles, chosen by a hash of the text."""
     count = max(documents.count(), 1)
-    chance = F.pmod(F.xxhash64("text", F.lit("passage")), F.lit(1_000_000))
     middle = F.substring(F.col("text"), (F.length("text") / 2).cast("int"), F.lit(2 * WINDOW))
     rows = (
-        documents.filter(F.length("text") > 20).filter(chance < F.lit(int(2_000_000 * passages / count)))
+        documents.filter(F.length("text") > 20).filter(chance("text", "passage") < 2 * passages / count)
         .select(middle.alias("passage")).limit(passages).collect()
     )
     found = sorted({row["passage"] for row in rows}) or ["text"]
