@@ -280,15 +280,19 @@ class Warehouse:
         if dates is None:
             dates = self.add_dates(first, last)
         load_id = uuid.uuid4().hex
-        resolved = materialise(
-            resolve_members(staged_orders(src, first, last, days), dims, on_date=on_date), "resolved_orders"
-        )
-        self._check_keys(_fact_rows(resolved), dims, dates)
+        resolved = resolve_members(staged_orders(src, first, last, days), dims, on_date=on_date)
         if days is None:
             length = (as_date(last) - as_date(first)).days + 1
             days = [as_date(first) + dt.timedelta(days=k) for k in range(length)]
-        for group in batches(sorted(as_date(d) for d in days), DAYS_PER_COMMIT):
-            self.publish_days(resolved, group, load_id)
+        groups = batches(sorted(as_date(d) for d in days), DAYS_PER_COMMIT)
+        # Each group of days gets a folder of its own, so publishing it reads only its rows.
+        number = F.lit(0)
+        for group in groups[1:]:
+            number = number + (F.col("order_date") >= F.lit(group[0])).cast("int")
+        resolved = materialise(resolved.withColumn("day_group", number), "resolved_orders", "day_group")
+        self._check_keys(_fact_rows(resolved), dims, dates)
+        for k, group in enumerate(groups):
+            self.publish_days(resolved.filter(F.col("day_group") == k), group, load_id)
         return self.day_log().filter(F.col("load_id") == load_id)
 
     def publish_days(self, resolved: DataFrame, days: list[dt.date], load_id: str) -> None:
