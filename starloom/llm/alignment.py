@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.chunks import BYTE_VOCABULARY, distinct_chunks, in_one_text, joined_chunks, open_tokenizer
+from starloom.llm.chunks import BYTE_VOCABULARY, ByteTokenizer, distinct_chunks, in_one_text, joined_chunks
 from starloom.llm.language import PIECE_VOCABULARY
 from starloom.llm.tokens import in_slices, vocabulary_path
 from starloom.sources.sinks import materialise
@@ -27,7 +27,7 @@ from starloom.sources.tables import table_path
 
 #: A pair is one number: the first id, then this many bits for the second.
 _SECOND_BITS = 15
-_KEPT_CHUNKS = 600_000
+_KEPT_CHUNKS = 1_000_000
 #: Pairs whose counts every task holds. Rarer ones are looked up by a join.
 _COMMON_PAIRS = 1 << 20
 _COUNTED_AT_ONCE = 1 << 22
@@ -41,13 +41,9 @@ class ChunkAligner:
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str):
         from sentencepiece import SentencePieceProcessor
 
-        self._first = open_tokenizer(byte_vocabulary, specials_are_text=True)
+        self._first = ByteTokenizer(byte_vocabulary, specials_are_text=True)
         self._second = SentencePieceProcessor(model_file=piece_vocabulary)
-        letters = _letters_of_bytes()
-        self._first_bytes = {
-            i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-            for token, i in self._first.get_vocab().items()
-        }
+        self._first_bytes = [self._first.tokens[i] for i in range(len(self._first.tokens))]
         size = self._second.get_piece_size()
         if size > 1 << _SECOND_BITS:
             raise ValueError("the second vocabulary is too large")
@@ -55,7 +51,7 @@ class ChunkAligner:
             bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self._second.id_to_piece, range(size)))
         ]
-        self._first_sizes = np.array([len(self._first_bytes[i]) for i in range(len(self._first_bytes))])
+        self._first_sizes = np.array([len(token) for token in self._first_bytes])
         self._second_sizes = np.array([len(token) for token in self._second_bytes])
         self.forget()
 
@@ -63,8 +59,11 @@ class ChunkAligner:
         self.number: dict[str, int] = {}
         self.groups: list[str] = []
         #: Of each chunk: tokens of both, groups, links, and whether the tokens don't give back the text.
-        self.measures: list[list[int] | tuple] = []
-        self.pairs: list[np.ndarray] = []
+        self.measures = np.zeros((0, 5), np.int64)
+        #: The linked pairs of all chunks, one after the other, and where those of each begin.
+        self.pairs = np.zeros(0, np.int64)
+        self.begins = np.zeros(0, np.int64)
+        self._new: list[tuple[np.ndarray, np.ndarray]] = []
 
     def learn(self, chunks: list[str]) -> None:
         """Align new chunks, each of which stands after a space."""
@@ -72,6 +71,11 @@ class ChunkAligner:
         for chunk in chunks:
             if chunk not in self.number:
                 self._align([chunk])
+        measures, pairs = zip(*self._new)
+        self._new = []
+        self.measures = np.concatenate([self.measures, *measures])
+        self.pairs = np.concatenate([self.pairs, *pairs])
+        self.begins = np.cumsum(self.measures[:, 3]) - self.measures[:, 3]
 
     def _together(self, chunks: list[str]) -> None:
         """Align chunks as one text, or in halves if its tokens don't give it back."""
@@ -83,14 +87,14 @@ class ChunkAligner:
     def _align(self, chunks: list[str]) -> bool:
         """Align chunks that stand one after the other. Returns false, and keeps nothing, if several have wrong tokens."""
         texts = joined_chunks(chunks)
-        one = np.array([i for found in self._first.encode_batch_fast(texts, add_special_tokens=False) for i in found.ids])
+        one = np.concatenate([self._first.encode(text) for text in texts]).astype(np.int64)
         # The second tokenizer adds a space itself, but makes a lone one a token only after other text.
         others = self._second.encode([text[1:] for text in texts], num_threads=1) if chunks != [""] else [self._second.encode("a ")[1:]]
         other = np.array([i for ids in others for i in ids])
         whole = "".join(texts).encode()
         if any(b"".join([table[i] for i in ids.tolist()]) != whole for table, ids in ((self._first_bytes, one), (self._second_bytes, other))):
             if len(chunks) == 1:
-                self._keep(chunks[0], "", (0, 0, 0, 0, True), np.zeros(0, np.int64))
+                self._keep(chunks, [""], np.array([[0, 0, 0, 0, 1]]), np.zeros(0, np.int64))
             return len(chunks) == 1
         ends = [np.cumsum(sizes[ids]) for sizes, ids in ((self._first_sizes, one), (self._second_sizes, other))]
         common = np.intersect1d(*ends, assume_unique=True)
@@ -111,24 +115,14 @@ class ChunkAligner:
         before = np.concatenate([[0], np.cumsum(links)])
         measures = np.stack([
             cuts[0][last] - cuts[0][first], cuts[1][last] - cuts[1][first], last - first, before[last] - before[first], 0 * last,
-        ], axis=1).tolist()
-        bounds = before[last].tolist()
-        for chunk, a, b, own, low, high in zip(chunks, first.tolist(), last.tolist(), measures, [0, *bounds], bounds):
-            self._keep(chunk, ";".join(groups[a:b]), own, pairs[low:high])
+        ], axis=1)
+        self._keep(chunks, [";".join(groups[a:b]) for a, b in zip(first.tolist(), last.tolist())], measures, pairs)
         return True
 
-    def _keep(self, chunk: str, groups: str, measures: list[int] | tuple, pairs: np.ndarray) -> None:
-        self.number[chunk] = len(self.groups)
-        self.groups.append(groups)
-        self.measures.append(measures)
-        self.pairs.append(pairs)
-
-
-def _letters_of_bytes() -> dict[str, int]:
-    """The letters by which byte-level vocabularies write bytes: printable ones as they are, others from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in set(printable)]
-    return {chr(byte): byte for byte in printable} | {chr(0x100 + k): byte for k, byte in enumerate(others)}
+    def _keep(self, chunks: list[str], groups: list[str], measures: np.ndarray, pairs: np.ndarray) -> None:
+        self.number.update(zip(chunks, range(len(self.groups), len(self.groups) + len(chunks))))
+        self.groups += groups
+        self._new.append((measures, pairs))
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -173,12 +167,13 @@ def _aligned(aligner: ChunkAligner, texts: list[str]) -> list[pa.Array]:
     new = [chunk for chunk in chunks if chunk not in number]
     if new:
         aligner.learn(new)
-    measures = np.array([aligner.measures[number[name]] for name in chunks], np.int64)
-    chunk = np.array([number[name] for name in chunks])[places]
+    numbers = [number[name] for name in chunks]
+    measures = aligner.measures[numbers]
+    chunk = np.array(numbers, np.int64)[places]
     totals = np.stack([_sums(measures[places, k], sizes) for k in range(5)])
     right = totals[4] == 0
     totals[:, ~right] = 0
-    groups, of_text, ends = [aligner.groups[number[name]] for name in chunks], places.tolist(), np.cumsum(sizes).tolist()
+    groups, of_text, ends = [aligner.groups[k] for k in numbers], places.tolist(), np.cumsum(sizes).tolist()
     hashes = [
         hashlib.sha256(";".join([groups[k] for k in of_text[low:high]]).encode()).hexdigest() if ok else ""
         for low, high, ok in zip([0, *ends], ends, right)
@@ -188,8 +183,9 @@ def _aligned(aligner: ChunkAligner, texts: list[str]) -> list[pa.Array]:
     keep = right[text]
     own, times = np.unique(text[keep] << 32 | chunk[keep], return_counts=True)
     own_chunk = own & 0xFFFFFFFF
-    width = np.array([len(aligner.pairs[k]) for k in own_chunk.tolist()], int)
-    pairs = np.concatenate([np.zeros(0, np.int64), *(aligner.pairs[k] for k in own_chunk.tolist())])
+    width = aligner.measures[own_chunk, 3]
+    shift = aligner.begins[own_chunk] - np.cumsum(width) + width
+    pairs = aligner.pairs[np.repeat(shift, width) + np.arange(width.sum())]
     places = np.repeat(own >> 32, width) << 32 | pairs
     order = np.argsort(places, kind="stable")
     places, often = places[order], np.repeat(times, width)[order]

@@ -48,7 +48,7 @@ def cut_documents(
     what is left over by full ones. A NULL or empty text is the end id alone.
     Repeated rows and NULL ids are documents like any other.
     """
-    end = np.asarray([end_id], "<u4").tobytes()
+    end = np.asarray([end_id], "<u4")
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
     )
@@ -59,8 +59,8 @@ def cut_documents(
             doc_ids = iter(batch.column(0).to_pylist())
             for texts in in_slices(batch.column(1).fill_null("").to_pylist(), _SLICE_CHARS):
                 rows: list[tuple] = []
-                for ids in tokenizer.encode(texts):
-                    ids, doc_id = ids + end, next(doc_ids)
+                for text in texts:
+                    ids, doc_id = np.concatenate([tokenizer.encode(text), end]).astype("<u4").tobytes(), next(doc_ids)
                     total = len(ids) // 4
                     bounds = [0, *range((total - 1) % sequence_tokens + 1, total + 1, sequence_tokens)]
                     for piece, (low, high) in enumerate(zip(bounds, bounds[1:])):

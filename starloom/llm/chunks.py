@@ -1,9 +1,9 @@
-"""Texts cut before spaces, where neither byte-level nor sentence-piece tokens cross.
+"""Byte-level tokens, and texts cut before spaces, where no token crosses.
 
-Both tokenizers put a space at the start of a token. A text's tokens are
-therefore those of its chunks, one after the other, where a chunk is a run of
-spaces and the letters up to the next space. Chunks repeat, so a tokenizer sees
-each of them once, and texts cost dictionary lookups.
+Byte-level and sentence-piece tokenizers put a space at the start of a token. A
+text's tokens are therefore those of its chunks, one after the other, where a
+chunk is a run of spaces and the letters up to the next space. Chunks repeat, so
+work on tokens can be done once for each.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
-_KEPT_CHUNKS = 1_000_000
+#: How byte-level vocabularies of this kind split a text before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CHUNKS_OF_A_TEXT = 500
-_SIGNS = ".,;:!?"
 _open: dict[str, "ByteTokenizer"] = {}
 
 _spaced = re.compile(r" +[^ ]*").findall
@@ -61,23 +61,11 @@ def distinct_chunks(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray
     return encoded.dictionary.to_pylist(), places, sizes
 
 
-def open_tokenizer(path: str, specials_are_text: bool = False):
-    """A tokenizer file, read without starting threads of its own."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = specials_are_text
-    return tokenizer
-
-
-def token_bytes(tokenizer) -> np.ndarray:
-    """How many bytes of text each id of a byte-level vocabulary stands for: a letter for each byte."""
-    vocabulary = tokenizer.get_vocab()
-    sizes = np.zeros(max(vocabulary.values()) + 1, int)
-    for token, i in vocabulary.items():
-        sizes[i] = len(token)
-    return sizes
+def letters_of_bytes() -> dict[str, int]:
+    """The letters by which byte-level vocabularies write bytes: printable ones as they are, others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in set(printable)]
+    return {chr(byte): byte for byte in printable} | {chr(0x100 + k): byte for k, byte in enumerate(others)}
 
 
 def in_one_text(chunk: str) -> bool:
@@ -91,70 +79,38 @@ def joined_chunks(chunks: list[str]) -> list[str]:
 
 
 class ByteTokenizer:
-    """Ids as little-endian unsigned 32-bit bytes, the same as ``Tokenizer.encode`` gives."""
-
-    def __init__(self, path: str):
-        self._full = open_tokenizer(path)
-        self._sizes = token_bytes(self._full)
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; new chunks of all the texts are encoded together."""
-        if len(self._known) > _KEPT_CHUNKS:
-            self._known = {}
-        firsts, rests, alone = [], [], []
-        for text in texts:
-            # Only the first chunk of a text can lack a space before it.
-            if text.startswith(" "):
-                first, space, rest = "", " ", text[1:]
-            elif _spanning(text):
-                first, space, rest = text, "", ""
-            else:
-                first, space, rest = text.partition(" ")
-            firsts.append(first)
-            rests.append(rest)
-            alone.append(not space)
-        known = self._known
-        chunks, places, sizes = distinct_chunks(rests)
-        new = [chunk for chunk in chunks if chunk not in known]
-        # No token holds both a letter or digit and the signs after it, so these are encoded apart.
-        apart = [(chunk, chunk.rstrip(_SIGNS)) for chunk in new]
-        apart = [(chunk, word, chunk[len(word) :]) for chunk, word in apart if word[-1:].isalnum() and word != chunk]
-        plain = {word for _, word, _ in apart if word not in known}
-        plain.update(chunk for chunk in new if chunk[-1:].isalnum())
-        self._learn([chunk for chunk in plain if in_one_text(chunk)])
-        signs = list({sign for _, _, sign in apart})
-        ids_of = dict(zip(signs, self._one_by_one(signs)))
-        for chunk, word, sign in apart:
-            if word in known:
-                known[chunk] = known[word] + ids_of[sign]
-        single = [chunk for chunk in new if chunk not in known]
-        for chunk, ids in zip(single, self._one_by_one([" " + chunk for chunk in single])):
-            known[chunk] = ids
-        own = [known[chunk] for chunk in chunks]
-        data, width = np.frombuffer(b"".join(own), "<u4"), np.array([len(ids) for ids in own], int) // 4
-        widths, begins = width[places], (np.cumsum(width) - width)[places]
-        ends = np.cumsum(widths)
-        ids = data[np.repeat(begins - ends + widths, widths) + np.arange(widths.sum())]
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])].tolist()
-        return [
-            first if only else first + ids[low:high].tobytes()
-            for first, only, low, high in zip(self._one_by_one(firsts), alone, bounds, bounds[1:])
-        ]
-
-    def _one_by_one(self, texts: list[str]) -> list[bytes]:
-        encoded = self._full.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(found.ids, "<u4").tobytes() for found in encoded]
-
-    def _learn(self, chunks: list[str]) -> None:
-        encoded = self._full.encode_batch_fast(joined_chunks(chunks), add_special_tokens=False)
-        if not encoded:
-            return
-        ids = np.concatenate([np.asarray(found.ids, "<u4") for found in encoded])
-        ends = np.cumsum([len(chunk.encode()) + 1 for chunk in chunks])
-        last = (4 * np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 4).tolist()
-        data = ids.tobytes()
-        self._known.update(zip(chunks, [data[a:b] for a, b in zip([0, *last], last)]))
+    """The same ids as ``Tokenizer.encode`` gives for a byte-level vocabulary file, several times faster.
+
+    Ids of such a vocabulary are in the order of its merges, so they serve as
+    ranks for a tokenizer that merges bytes by rank.
+    """
+
+    def __init__(self, path: str, specials_are_text: bool = False):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+
+        self._full = Tokenizer.from_file(path)
+        self._full.encode_special_tokens = specials_are_text
+        specials = {token.content: i for i, token in self._full.get_added_tokens_decoder().items()}
+        letters = letters_of_bytes()
+        ranks = {
+            bytes(letters[c] for c in token): i for token, i in self._full.get_vocab().items() if token not in specials
+        }
+        #: The bytes of each id.
+        self.tokens = {i: token for token, i in ranks.items()} | {i: token.encode() for token, i in specials.items()}
+        self._fast = Encoding(
+            os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks,
+            special_tokens={} if specials_are_text else specials,
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text`` as unsigned 32-bit numbers."""
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # Very long runs of white space are too much for its splitting.
+            return np.asarray(self._full.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def byte_tokenizer(path: str) -> ByteTokenizer:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from starloom.llm import alignment, best_fit
-from starloom.llm.chunks import BYTE_VOCABULARY, byte_tokenizer, open_tokenizer
+from starloom.llm.chunks import BYTE_VOCABULARY, ByteTokenizer, letters_of_bytes
 from starloom.llm.language import PIECE_VOCABULARY
 from starloom.llm.tokens import vocabulary_path
 
@@ -39,7 +39,7 @@ def _linked(text: str | None, first, second) -> tuple[list[int], list[int], list
     if not text:
         return [], [], []
     one = first.encode(" " + text, add_special_tokens=False)
-    letters = alignment._letters_of_bytes()
+    letters = letters_of_bytes()
     a = [bytes(letters[c] for c in token) for token in one.tokens]
     ids = second.encode(text)
     b = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i in ids for p in [second.id_to_piece(i)]]
@@ -61,9 +61,11 @@ def _linked(text: str | None, first, second) -> tuple[list[int], list[int], list
 @pytest.mark.parametrize("common", [1 << 20, 20])
 def test_alignment_equals_a_walk_over_the_bytes(documents, monkeypatch, common):
     from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
 
     monkeypatch.setattr(alignment, "_COMMON_PAIRS", common)
-    first, second = open_tokenizer(BYTES, specials_are_text=True), SentencePieceProcessor(model_file=PIECES)
+    first, second = Tokenizer.from_file(BYTES), SentencePieceProcessor(model_file=PIECES)
+    first.encode_special_tokens = True
     every = [_linked(text, first, second) for text in _texts()]
     links = [Counter((a, b) for one, other in groups for a in one for b in other) for _, _, groups in every]
     docs = Counter(pair for own in links for pair in own)
@@ -83,6 +85,18 @@ def test_alignment_equals_a_walk_over_the_bytes(documents, monkeypatch, common):
     assert sum(row[1] > 0 for row in want) > 200
 
 
+@pytest.mark.parametrize("specials_are_text", [False, True])
+def test_byte_tokens_equal_those_of_the_vocabulary_file(specials_are_text):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(BYTES)
+    plain.encode_special_tokens = specials_are_text
+    own = ByteTokenizer(BYTES, specials_are_text)
+    letters = [f"a{chr(c)}b {chr(c)}1" for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    for text in [*filter(None, _texts()), *letters[::7], " " * 1_000_000, "\n" * 1_000_000 + "x"]:
+        assert own.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents_align_to_no_rows(documents):
     assert alignment.align_documents(documents.limit(0), BYTES, PIECES).count() == 0
     assert best_fit.pack_whole_documents(documents.limit(0), BYTES).count() == 0
@@ -90,7 +104,9 @@ def test_no_documents_align_to_no_rows(documents):
 
 def test_sequences_are_full_and_hold_every_id_once(documents):
     rows = best_fit.pack_whole_documents(documents, BYTES, 64).collect()
-    tokenizer = byte_tokenizer(BYTES)._full
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(BYTES)
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for row in rows:
         by_document[row.doc_id].append(row)
