@@ -11,9 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.operators.quality import union_all
 from starloom.operators.schema_audit import ColumnSpec as C
 from starloom.operators.schema_audit import TableSpec, apply_defaults, audit_tables
+from starloom.operators.schema_load import load_tables
+from starloom.session import new_run_dir
 
 MONEY = "decimal(19,4)"
 
@@ -104,3 +108,19 @@ def audit_drone_schema(
 ) -> DataFrame:
     """Every rule of the drone schema over ``tables``: one count per table and rule."""
     return audit_tables(spark, conform_drone_tables(tables, run_date), DRONE_SCHEMA, run_date)
+
+
+def load_drone_rental(
+    spark: SparkSession, tables: dict[str, DataFrame], target: str | None = None, run_date: dt.date = dt.date(2024, 12, 31)
+) -> DataFrame:
+    """Load the drone tables into ``target`` (by default a new folder).
+
+    Returns how many ``rows`` of each ``table_name`` had which ``outcome``:
+    ``loaded``, or the first rule that kept them out.
+    """
+    loaded = load_tables(tables, DRONE_SCHEMA, target or new_run_dir(spark, "drone-rental"), run_date)
+    outcomes = [
+        rows.select(F.lit(name).alias("table_name"), F.coalesce(F.get("reasons", F.lit(0)), F.lit("loaded")).alias("outcome"))
+        for name, rows in loaded.items()
+    ]
+    return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("rows"))

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans.drone import DRONE_SCHEMA, audit_drone_schema, conform_drone_tables
+from starloom.plans.drone import DRONE_SCHEMA, audit_drone_schema, conform_drone_tables, load_drone_rental
 
 RUN = dt.date(2024, 12, 31)
 
@@ -94,3 +94,30 @@ def test_defaults_fill_omitted_columns_only(spark):
     assert omitted["city"] == "London"
     phone = conform_drone_tables(valid_tables(spark), RUN)["phone"].collect()[0]
     assert phone["phone_type"] == "Mobile"
+
+
+def test_a_rejected_parent_rejects_its_children(spark, tmp_path):
+    tables = valid_tables(spark)
+    tables["station"] = spark.createDataFrame(
+        [(1, "North", "5"), (1, "North", "5"), (2, "North", "7"), (3, "South", "many"), (4, "East", "-1"), (None, "West", "1")],
+        "station_id long, station_name string, max_capacity string",
+    )
+    tables["technician"] = spark.createDataFrame(
+        [(1, "Bo", "Ray", "98765", 3), (2, "Al", "Ray", "1234567890", 1), (3, "Cy", "Ray", "12345", 1)],
+        "technician_id long, first_name string, last_name string, technician_sin string, station_id long",
+    )
+    target = str(tmp_path / "loaded")
+    outcomes = {(r.table_name, r.outcome): r.rows for r in load_drone_rental(spark, tables, target, RUN).collect()}
+    stations = {k[1]: n for k, n in outcomes.items() if k[0] == "station"}
+    # Of the three stations called North one stays, whichever it is.
+    assert stations.pop("type:max_capacity") == stations.pop("max_capacity >= 0") == stations.pop("not_null:station_id") == 1
+    assert stations.pop("loaded") == 1 and sum(stations.values()) == 2
+    kept = spark.read.parquet(f"{target}/station/rejected=false").first().station_id
+    technicians = {r.technician_id: r for r in spark.read.parquet(f"{target}/technician").collect()}
+    assert list(technicians[1].reasons) == ["fk:station_id"]
+    assert "max_length:technician_sin" in technicians[2].reasons
+    assert (technicians[3].rejected == "true") == (kept != 1)
+    assert technicians[3].technician_sin == "12345    " and technicians[3].hourly_rate == Decimal("19")
+    # The only repair was made by technician 1, who was rejected.
+    repair = spark.read.parquet(f"{target}/technician_drone").first()
+    assert repair.rejected == "true" and "fk:technician_id" in repair.reasons
