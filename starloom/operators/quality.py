@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import tasks_for
+
 VIOLATION_COLUMNS = ["table_name", "rule", "row_id", "detail"]
 
 
@@ -44,11 +46,15 @@ def key_text(cols: Sequence[str]) -> Column:
 
 
 def check_primary_key(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    """One row per key value held by more than one row, or with a NULL part."""
+    """One row per key value held by more than one row, or with a NULL part.
+
+    Most keys occur once, so counting before the shuffle would only hold them all in
+    memory. The rows are dealt by key instead, over as many tasks as their number needs.
+    """
     null_part = F.lit(False)
     for c in key:
         null_part = null_part | F.col(c).isNull()
-    counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    counted = df.select(*key).repartition(tasks_for(df), *key).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
     bad = counted.filter((F.col("_rows") > 1) | null_part)
     return _shape(bad, table, "primary_key", key_text(key), F.col("_rows"))
 

@@ -6,7 +6,9 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from starloom import session
 from starloom.operators.keys import assign_keys
+from starloom.operators.quality import check_primary_key
 from starloom.plans import orders, organisation, quality
 from starloom.plans.warehouse import extract
 from starloom.sources.tables import Sources
@@ -90,3 +92,14 @@ def test_keys_do_not_depend_on_partition_count(spark):
     assert results[0] == results[1]
     keys = [k for _, k in results[0]]
     assert keys == list(range(11, 11 + len(keys)))
+
+
+def test_tables_with_many_rows_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    rows = spark.range(205).withColumn("id", F.col("id") % 200)
+    with session.enough_tasks(rows):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "21"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    repeated = check_primary_key(rows, "numbers", ["id"])
+    assert ", 21)" in plan_text(repeated)
+    assert repeated.count() == 5
