@@ -10,6 +10,7 @@ equal the stage.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,10 @@ from starloom.plans.warehouse.dimensions import (
     SALESPEOPLE,
     SUPPLIERS,
 )
+from starloom.plans.warehouse.extract import ORDER_STAGE, staged_orders
 from starloom.session import in_parallel
 from starloom.sources.sinks import materialise
+from starloom.sources.tables import Sources
 
 FACT_COLUMNS = [
     "customer_key", "city_key", "product_key", "salesperson_key", "supplier_key", "date_key",
@@ -115,14 +118,45 @@ def resolve_members(
     that was valid on the order date (a member has at most one). The lookup
     tables are written first, so that Spark can split a hot member's rows.
     """
-    tables = in_parallel({
+    return _classify(_look_up(stage, _lookup_tables(dims, carry, on_date)), stage.columns, carry)
+
+
+def resolve_orders(
+    src: Sources, first: dt.date | str, last: dt.date | str, dims: dict[str, DataFrame],
+    days: list[dt.date] | None = None, carry: bool = False, on_date: bool = False,
+) -> DataFrame:
+    """``resolve_members`` of the orders stage, with fewer joins of many rows.
+
+    Members that an order names are looked up once for each order, and only
+    those that a line names for each line. The stage's place names are left out.
+    """
+    tables = _lookup_tables(dims, carry, on_date)
+    of_orders = {lk.reason: tables[lk.reason] for lk in LOOKUPS if lk.reason in ("customer", "city", "salesperson")}
+    places = ("city_name", "state_province_name", "country_name")
+    stage = staged_orders(src, first, last, days, lambda orders: _look_up(orders, of_orders).drop(
+        *places, *(c for c in (f"{r}__k{i}" for r in of_orders for i in range(3)))
+    ))
+    rows = _look_up(stage, {reason: table for reason, table in tables.items() if reason not in of_orders})
+    return _classify(rows, [c for c in ORDER_STAGE if c not in places], carry)
+
+
+def _lookup_tables(dims: dict[str, DataFrame], carry: bool, on_date: bool) -> dict[str, DataFrame]:
+    return in_parallel({
         lk.reason: lambda lk=lk: materialise(_lookup_table(dims[lk.dimension], lk, carry, on_date), f"lookup_{lk.reason}")
         for lk in LOOKUPS
     })
-    rows = stage
+
+
+def _look_up(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     for lk in LOOKUPS:
-        table = tables[lk.reason]
-        rows = rows.join(table, _match(rows, table, lk), "left")
+        if lk.reason in tables:
+            table = tables[lk.reason]
+            rows = rows.join(table, _match(rows, table, lk), "left")
+    return rows
+
+
+def _classify(rows: DataFrame, keep: list[str], carry: bool) -> DataFrame:
+    """The columns ``keep``, the surrogate keys of members found once, and the first reason against a fact."""
     no_line = F.col("quantity").isNull() & F.col("tax_rate").isNull()
     null_measure = (
         F.col("quantity").isNull() | F.col("unit_price").isNull() | F.col("tax_rate").isNull()
@@ -131,7 +165,6 @@ def resolve_members(
     for lk in LOOKUPS:
         found_once = F.coalesce(F.col(f"{lk.reason}__n"), F.lit(0)) == 1
         reason = reason.when(~found_once, F.lit(lk.reason))
-    keep = [c for c in stage.columns]
     keys = [F.when(F.col(f"{lk.reason}__n") == 1, F.col(lk.key)).alias(lk.key) for lk in LOOKUPS]
     carried = (
         [F.col(f"{lk.reason}__{out}").alias(out) for lk in LOOKUPS for _, out in lk.carried

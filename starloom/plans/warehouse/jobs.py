@@ -30,7 +30,7 @@ from starloom.plans.warehouse.load import (
     date_rows,
     day_range,
 )
-from starloom.session import new_run_dir
+from starloom.session import enough_tasks, new_run_dir
 from starloom.sources.sinks import SnapshotStore, materialise, require_rows
 from starloom.sources.snapshots import as_date, snapshot_as_of
 from starloom.sources.tables import Sources
@@ -481,4 +481,7 @@ def sales_by_place_and_period(spark, source_dir, target=None) -> DataFrame:
 def reconcile_warehouse(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, target=None) -> DataFrame:
     """Staged order lines against the stored facts for each member, to find revenue that never arrived."""
     wh = _stored(spark, source_dir, target)
-    return mart.reconcile(materialise(ex.staged_orders(Sources(spark, source_dir), first, last), "staged"), wh)
+    src = Sources(spark, source_dir)
+    with enough_tasks(src.order_lines):
+        stage = materialise(ex.staged_orders(src, first, last), "staged")
+    return mart.reconcile(stage, wh)

@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 from starloom.functions.scalar import calendar_columns, date_key
 from starloom.operators.history import history_violations
 from starloom.plans.warehouse import dimensions as dims_mod
-from starloom.plans.warehouse.extract import staged_orders
-from starloom.plans.warehouse.facts import FACT_COLUMNS, LOOKUPS, fact_measures, resolve_members
+from starloom.plans.warehouse.facts import FACT_COLUMNS, LOOKUPS, fact_measures, resolve_orders
+from starloom.session import enough_tasks
 from starloom.sources.sinks import (
     EmptyExtractError,
     SnapshotStore,
@@ -280,7 +280,10 @@ class Warehouse:
         if dates is None:
             dates = self.add_dates(first, last)
         load_id = uuid.uuid4().hex
-        resolved = resolve_members(staged_orders(src, first, last, days), dims, on_date=on_date)
+        resolved = resolve_orders(src, first, last, dims, days, on_date=on_date)
+        # Facts hold keys only; names are written for rejected rows alone.
+        names = ("customer_name", "stock_item_name", "logon_name", "supplier_name")
+        resolved = resolved.withColumns({c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in names})
         if days is None:
             length = (as_date(last) - as_date(first)).days + 1
             days = [as_date(first) + dt.timedelta(days=k) for k in range(length)]
@@ -289,7 +292,8 @@ class Warehouse:
         number = F.lit(0)
         for group in groups[1:]:
             number = number + (F.col("order_date") >= F.lit(group[0])).cast("int")
-        resolved = materialise(resolved.withColumn("day_group", number), "resolved_orders", "day_group")
+        with enough_tasks(src.order_lines):
+            resolved = materialise(resolved.withColumn("day_group", number), "resolved_orders", "day_group")
         self._check_keys(_fact_rows(resolved), dims, dates)
         for k, group in enumerate(groups):
             self.publish_days(resolved.filter(F.col("day_group") == k), group, load_id)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from starloom.functions.scalar import calendar_columns
 from starloom.operators.windows import rank_with_gaps
 from starloom.plans.warehouse.dimensions import first_load_all
-from starloom.plans.warehouse.extract import staged_orders
-from starloom.plans.warehouse.facts import LOOKUPS, fact_measures, resolve_members
+from starloom.plans.warehouse.facts import LOOKUPS, fact_measures, resolve_orders
+from starloom.session import enough_tasks
 from starloom.sources.sinks import materialise
 from starloom.sources.snapshots import as_date
 from starloom.sources.tables import Sources
@@ -59,7 +59,7 @@ def wide_facts(
 ) -> DataFrame:
     """Facts of ``[first, last]`` carrying their dimension attributes and calendar columns."""
     dims = first_load_all(src, run_date)
-    resolved = resolve_members(staged_orders(src, first, last), dims, carry=True)
+    resolved = resolve_orders(src, first, last, dims, carry=True)
     facts = resolved.filter(F.col("reason").isNull())
     cal = calendar_columns("order_date")
     return facts.select(
@@ -101,7 +101,8 @@ def order_facts_report(
     reaches the Parquet scan, and both windows see only these rows.
     """
     start = max(as_date(from_date), as_date(first_day))
-    return ranked_rows(wide_facts(src, start, last_day, run_date or last_day))
+    with enough_tasks(src.order_lines):
+        return ranked_rows(wide_facts(src, start, last_day, run_date or last_day))
 
 
 def ranked_rows(rows: DataFrame) -> DataFrame:
