@@ -1,89 +1,111 @@
-"""Token ids of whole texts, with the ids of each piece of text between spaces kept.
+"""Token ids of whole texts under a word-level vocabulary.
 
-The word-level BPE vocabulary drops white space, and no token crosses it.
-A text's ids are therefore the ids of its space-separated pieces, one after
-the other. Pieces repeat, so most cost one dictionary lookup.
+Such a vocabulary ignores case, drops white space and marks the last letter of
+each word, and no token crosses two words. A text is therefore written anew, in
+lower case and with one space after every word. That space is the mark, and a
+tokenizer that merges bytes by rank does the rest. Array operations find the
+words of many texts at once.
 """
 
 from __future__ import annotations
 
 import os
-import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-_KEPT_PIECES = 400_000
+_WORD_END = "</w>"
+_SPACE, _LETTER, _DIGIT, _SIGN, _OTHER = range(5)
+#: Characters from here on are left to the vocabulary's own tokenizer.
+_KNOWN_CHARACTERS = 0x20000
+#: Endings that are a word of their own together with the apostrophe before them.
+_ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _open: dict[str, "WordTokenizer"] = {}
 
 
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """The lower case and the kind of each known character, and of one more for all others."""
+    characters = [chr(code) for code in range(_KNOWN_CHARACTERS)]
+    lower = np.array([ord(low) if len(low := c.lower()) == 1 else ord(c) for c in characters] + [_KNOWN_CHARACTERS], np.uint32)
+    # Python may not know characters that the vocabulary's own tokenizer does.
+    kinds = {"L": _LETTER, "N": _DIGIT, "Z": _SPACE, "Cn": _OTHER}
+    kind = [kinds.get(own, kinds.get(own[0], _SIGN)) for own in map(unicodedata.category, characters)]
+    for code in (*range(0x09, 0x0E), 0x85):
+        kind[code] = _SPACE
+    return lower, np.array([*kind, _OTHER], np.uint8)
+
+
 class WordTokenizer:
     """Ids as little-endian unsigned 32-bit bytes, the same as ``Tokenizer.encode`` gives."""
 
     def __init__(self, path: str):
-        import regex
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+
+        from starloom.llm.chunks import letters_of_bytes
 
         self._full = Tokenizer.from_file(path)
-        self._words = Tokenizer(self._full.model)
-        self._words.pre_tokenizer = pre_tokenizers.Sequence(
-            [
-                pre_tokenizers.Split(" ", "removed"),
-                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
-            ]
-        )
+        specials = {token.content for token in self._full.get_added_tokens_decoder().values()}
+        letters, ranks = letters_of_bytes(), {}
         vocabulary = self._full.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        # The vocabulary's own split into words, as its file states it.
-        self._split = regex.compile(
-            r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-        ).findall
-        # Letters whose lower case is one composed letter each, then at most one run of signs.
-        letters = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e"
-        self._common = re.compile(f"([{letters}]+)([.,;:!?()\\[\\]#$%&*-]*)").fullmatch
-        self._plain = regex.compile(r"[^\s<\p{M}]+").fullmatch
-        self._of_piece: dict[str, bytes] = {"": b""}
-        self._of_word: dict[str, bytes] = {"": b""}
+        for token, i in vocabulary.items():
+            if token not in specials:
+                word = token.removesuffix(_WORD_END)
+                ranks[bytes(letters[c] for c in word) + b" " * (word != token)] = i
+        # The mark alone and the byte of a space never remain: the mark always joins the letter before it.
+        ranks[b" "] = max(vocabulary.values()) + 1
+        self._fast = Encoding(os.path.basename(path), pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self._lower, self._kind = _character_tables()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; new pieces of all the texts are encoded in one call."""
-        if len(self._of_piece) > _KEPT_PIECES:
-            self._of_piece = {"": b""}
-        if len(self._of_word) > _KEPT_PIECES:
-            self._of_word = {"": b""}
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self._of_piece
-        new = {piece for pieces in split for piece in pieces if piece not in known}
-        if new:
-            self._learn(new)
-        return [b"".join([known[piece] for piece in pieces]) for pieces in split]
-
-    def _learn(self, pieces: set[str]) -> None:
-        words: dict[str, tuple[str, ...] | list[str]] = {}
-        for piece in pieces:
-            if common := self._common(piece):
-                words[piece] = common[1].lower(), common[2]
-            elif self._plain(piece):
-                words[piece] = self._split(self._full.normalizer.normalize_str(piece))
-            else:  # marks that combine, other white space, names of special tokens
-                ids = self._full.encode(piece, add_special_tokens=False).ids
-                self._of_piece[piece] = np.asarray(ids, "<u4").tobytes()
-        known = self._of_word
-        new = list({word for found in words.values() for word in found if word not in known})
-        if new:
-            encoded = self._words.encode_batch_fast([" ".join(new)], add_special_tokens=False)
-            ids = np.asarray(encoded[0].ids, "<u4")
-            ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
-            if len(ends) != len(new):
-                raise ValueError("the vocabulary does not mark the ends of words")
-            data, last = ids.tobytes(), 0
-            for word, end in zip(new, ends):
-                known[word] = data[4 * last : 4 * end]
-                last = end
-        for piece, found in words.items():
-            self._of_piece[piece] = b"".join([known[word] for word in found])
+        """The ids of each text; the words of all the texts are found together."""
+        composed = [
+            (text if unicodedata.is_normalized("NFC", text) else unicodedata.normalize("NFC", text)).replace("\u0130", "i\u0307") + " "
+            for text in texts
+        ]
+        words, first, other = self._words(composed)
+        return [
+            np.asarray(self._full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            if other[k] or "<|" in text  # the name of a special token, perhaps
+            else self._fast.encode_to_numpy(words[first[k] : first[k + 1]]).astype("<u4", copy=False).tobytes()
+            for k, text in enumerate(texts)
+        ]
+
+    def _words(self, texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
+        """The words of ``texts``, each with a space after it, where each text's begin, and which texts hold other characters."""
+        if not texts:
+            return "", np.zeros(1, int), np.zeros(0, bool)
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        codes = self._lower[np.minimum(codes, _KNOWN_CHARACTERS)]
+        kind = self._kind[codes]
+        starts = np.concatenate([[0], np.cumsum([len(text) for text in texts])])
+        other = np.logical_or.reduceat(kind == _OTHER, starts[:-1])
+        # The last character is a space, so every other one has a next.
+        ends = np.zeros(len(kind), bool)
+        ends[:-1] = (kind[:-1] != kind[1:]) | (kind[:-1] == _DIGIT)
+        ends[kind == _SPACE] = False
+        self._part_endings(codes, kind, ends)
+        kept = np.flatnonzero(kind != _SPACE)
+        after = np.cumsum(ends[kept])
+        words = np.full(len(kept) + int(ends.sum()), ord(" "), "<u4")
+        words[np.arange(len(kept)) + after - ends[kept]] = codes[kept]
+        before = np.searchsorted(kept, starts)
+        first = before + np.concatenate([[0], after])[before]
+        return words.tobytes().decode("utf-32-le"), first, other
+
+    @staticmethod
+    def _part_endings(codes: np.ndarray, kind: np.ndarray, ends: np.ndarray) -> None:
+        """Let words end after endings like ``'s``, and not after their apostrophe."""
+        at = np.flatnonzero(codes == ord("'"))
+        at = at[(at == 0) | (kind[at - 1] != _SIGN) | ends[at - 1]]
+        for ending in _ENDINGS:
+            found = at[at + len(ending) < len(codes)]
+            for k, letter in enumerate(ending, 1):
+                found = found[codes[found + k] == ord(letter)]
+            ends[found] = False
+            ends[found + len(ending)] = True
 
 
 def in_slices(texts: list[str], most_chars: int = 1 << 20) -> Iterator[list[str]]:

@@ -261,3 +261,16 @@ def test_toxic_words_are_learned(spark):
     right = [(scores[k] >= toxicity.DECISION) == bool(toxic) for k, _, toxic in rows if k >= 400]
     assert np.mean(right) > 0.95
     assert toxicity.fit_toxicity(table, table.select("doc_id", F.lit(0).alias("toxic")), None) is None
+
+
+def test_word_ids_equal_the_vocabularys_own():
+    """Texts made up for the test: word endings, marks, white space of all kinds and names of special tokens."""
+    from tokenizers import Tokenizer
+
+    parts = ["'s", "'", "re", "ll", "d", "''", " ", " ", "\n", "A", "É", "é", "İ", "12", ",", "-",
+             "<|endoftext|>", "中", "\U0001f600", "Σ", "कि", "\U00020001", "word"]
+    rng = random.Random(3)
+    texts = ["", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5000))]
+    own = Tokenizer.from_file(vocabulary_path())
+    ids = [np.frombuffer(found, "<u4").tolist() for found in word_tokenizer(vocabulary_path()).encode(texts)]
+    assert ids == [own.encode(text, add_special_tokens=False).ids for text in texts]
