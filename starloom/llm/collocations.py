@@ -32,8 +32,9 @@ _RANKS = 1024
 _FILTER_BITS = 26
 _FILTER_PART_BITS = 16
 _SLOT_BITS = 20
-_SLICE_BYTES = 1 << 22
-_COORDINATES = 1 << 22
+_SLICE_BYTES = 1 << 20
+#: Different words or pairs that a task holds before it hands on their counts.
+_COORDINATES = 1 << 20
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -47,7 +48,7 @@ def join_hashes(first: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, int, object, np.ndarray, np.ndarray]]:
-    """Words of consecutive texts, a few megabytes at a time.
+    """Words of consecutive texts, about a megabyte at a time.
 
     Yields the first and last text, the words, their hashes with the language
     of column 1 (a hash), and whether the next word belongs to the same piece.
@@ -92,6 +93,10 @@ def count_words(texts: DataFrame) -> DataFrame:
                 own = words.data.tobytes()
                 phrases = [own[a:b].lower().decode() for a, b in zip(start, end)]
                 yield _word_rows(found[new], np.zeros(int(new.sum()), np.int64), phrases, names.take(pa.array(text)))
+                if len(held[0][0]) > _COORDINATES:
+                    found, times = _sum_up(held)
+                    yield _word_rows(found, times, [None] * len(found), pa.nulls(len(found), pa.string()))
+                    held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         found, times = _sum_up(held)
         yield _word_rows(found, times, [None] * len(found), pa.nulls(len(found), pa.string()))
 
@@ -172,7 +177,13 @@ class PairCounter:
         self._size += len(self._held[-1][0])
         if self._size > _COORDINATES:
             self._held = [self._coordinates()]
-            self._size = 0
+            self._size = len(self._held[0][0])
+
+    def take_full(self) -> Iterator[pa.RecordBatch]:
+        """Hand on the coordinates if most are different pairs, so that a task's memory has a bound."""
+        if 2 * self._size > _COORDINATES and len(self._held) == 1:
+            held, self._held, self._size = self._held[0], [], 0
+            yield from _pair_rows(*held)
 
     def _coordinates(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first, following, times = (np.concatenate(x) for x in zip(*self._held))
@@ -189,12 +200,16 @@ class PairCounter:
         if self._held:
             parts.append(self._coordinates())
         for part in parts:
-            for low in range(0, len(part[0]), 200_000):
-                first, following, n = (values[low : low + 200_000] for values in part)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(first.view(np.int64)), pa.array(following.view(np.int64)), pa.array(n)],
-                    names=["first", "following", "n"],
-                )
+            yield from _pair_rows(*part)
+
+
+def _pair_rows(first: np.ndarray, following: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for low in range(0, len(first), 200_000):
+        part = slice(low, low + 200_000)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(first[part].view(np.int64)), pa.array(following[part].view(np.int64)), pa.array(n[part])],
+            names=["first", "following", "n"],
+        )
 
 
 def count_phrases(texts: DataFrame, shorter: list[Frequent]) -> DataFrame:
@@ -217,6 +232,7 @@ def count_phrases(texts: DataFrame, shorter: list[Frequent]) -> DataFrame:
                     at, nodes = at[keep], nodes[keep]
                 begins, before, last = _pairs(at, nodes, together, len(shorter))
                 counter.add(before, hashes[last])
+                yield from counter.take_full()
         yield from counter.batches()
 
     return (

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from starloom.llm import collocations
@@ -58,6 +59,26 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, least, top, ranks):
     assert sorted(map(tuple, got.collect())) == _plain(_rows(), least, top)
 
 
+def test_counting_rare_pairs_holds_few_at_a_time(monkeypatch):
+    class Unranked:
+        def ranks(self, nodes):
+            return np.full(len(nodes), -1)
+
+    monkeypatch.setattr(collocations, "_COORDINATES", 1000)
+    counter, rows = collocations.PairCounter(Unranked(), Unranked()), []
+    for k in range(100):
+        nodes = np.arange(90 * k, 90 * k + 100, dtype=np.uint64)
+        counter.add(nodes, nodes)
+        rows += counter.take_full()
+        assert sum(len(part[0]) for part in counter._held) <= 1100
+    rows += counter.batches()
+    counts = Counter()
+    for batch in rows:
+        for first, n in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+            counts[first] += n
+    assert counts == Counter(node for k in range(100) for node in range(90 * k, 90 * k + 100))
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
