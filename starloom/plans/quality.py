@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import quality as q
+from starloom.session import enough_tasks
+from starloom.sources.sinks import materialise
 from starloom.sources.snapshots import snapshot_as_of
 from starloom.sources.tables import Sources
 
@@ -153,6 +155,9 @@ def audit_source_schema(spark: SparkSession, source_dir: str, run_date: dt.date
             length_violations(src),
         ]
     ).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    # Counted here, so that each task's share of a join stays the same however many order lines there are.
+    with enough_tasks(src.order_lines):
+        found = materialise(found, "violations")
     listed = spark.createDataFrame(declared_rules(), "table_name string, rule string").dropDuplicates()
     return listed.join(found, ["table_name", "rule"], "left").select(
         "table_name", "rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")

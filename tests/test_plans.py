@@ -103,3 +103,20 @@ def test_tables_with_many_rows_get_more_tasks(spark, monkeypatch):
     repeated = check_primary_key(rows, "numbers", ["id"])
     assert ", 21)" in plan_text(repeated)
     assert repeated.count() == 5
+
+
+def test_the_schema_audit_counts_in_as_many_tasks_as_the_lines_need(spark, monkeypatch):
+    used, write = [], quality.materialise
+
+    def noted(rows, tag):
+        used.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return write(rows, tag)
+
+    before = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr("starloom.session.ROWS_PER_TASK", 200)
+    monkeypatch.setattr(quality, "materialise", noted)
+    source = data_dir("sf0.001")
+    assert quality.audit_source_schema(spark, source).count() == len(set(quality.declared_rules()))
+    lines = spark.read.parquet(f"{source}/order_lines.parquet").count()
+    assert used == [max(before, -(-lines // 200))] and used[0] > before
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == before
