@@ -148,8 +148,8 @@ def orders_in_range(
     return src.sales_orders.filter(cond).dropDuplicates(["order_id"])
 
 
-def lines_of_orders(src: Sources, orders: DataFrame) -> DataFrame:
-    """Latest line versions whose order is in ``orders``.
+def lines_for_orders(src: Sources, orders: DataFrame) -> DataFrame:
+    """Latest line versions to join to ``orders``: all of theirs, and maybe some of other orders.
 
     If ``orders`` are fewer than half of all, line ids that have any version under
     one of them are found first, so only their versions are shuffled for the
@@ -161,7 +161,7 @@ def lines_of_orders(src: Sources, orders: DataFrame) -> DataFrame:
     if 2 * order_ids.count() < src.sales_orders.count():
         candidate_ids = lines.join(order_ids, "order_id", "left_semi").select("order_line_id").distinct()
         lines = lines.join(candidate_ids, "order_line_id", "left_semi")
-    return latest_order_lines(lines).join(order_ids, "order_id", "left_semi")
+    return latest_order_lines(lines)
 
 
 def staged_rows_per_day(
@@ -173,7 +173,7 @@ def staged_rows_per_day(
     the count needs no name lookups.
     """
     orders = orders_in_range(src, first, last).select("order_id", "order_date")
-    per_order = lines_of_orders(src, orders).groupBy("order_id").agg(
+    per_order = lines_for_orders(src, orders).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_lines")
     )
     return (
@@ -235,7 +235,7 @@ def staged_orders(
     orders = orders_in_range(src, first, last, days).select(
         "order_id", "order_date", "customer_id", "salesperson_person_id"
     )
-    lines = lines_of_orders(src, orders).select(
+    lines = lines_for_orders(src, orders).select(
         "order_id", "stock_item_id", "quantity", "unit_price", "tax_rate"
     )
     versions = _versions_for_orders(src)

@@ -303,16 +303,17 @@ class Warehouse:
         """Write facts and rejects of ``days``, then the log rows that make them visible."""
         within = resolved.filter(F.col("order_date").between(days[0], days[-1]))
         # Rebalance by day: one file per day per load, while adaptive execution
-        # still splits a day that is much larger than the others.
-        facts = _fact_rows(within).withColumn("load_id", F.lit(load_id))
-        (facts.hint("rebalance", "date_key").write.mode("append")
+        # still splits a day that is much larger than the others. Columns that
+        # follow from others are added afterwards, so they are not shuffled.
+        facts = _measured(within.filter(F.col("reason").isNull()).hint("rebalance", "order_date"))
+        (facts.withColumn("load_id", F.lit(load_id)).write.mode("append")
          .partitionBy("date_key", "load_id").parquet(self.facts_path))
-        rejects = within.filter(F.col("reason").isNotNull()).select(
+        rejects = within.filter(F.col("reason").isNotNull()).hint("rebalance", "order_date").select(
             date_key("order_date").alias("date_key"), "order_date", "customer_name",
             "stock_item_name", "logon_name", "supplier_name", "reason",
             F.lit(load_id).alias("load_id"),
         )
-        (rejects.hint("rebalance", "date_key").write.mode("append")
+        (rejects.write.mode("append")
          .partitionBy("date_key", "load_id").parquet(self.rejects_path))
         counts = within.groupBy("order_date").agg(
             F.count(F.lit(1)).alias("staged_rows"),
@@ -359,8 +360,12 @@ class Warehouse:
 
 
 def _fact_rows(resolved: DataFrame) -> DataFrame:
-    return resolved.filter(F.col("reason").isNull()).select(
-        *[F.col(lk.key).cast("long").alias(lk.key) for lk in LOOKUPS], *fact_measures(resolved)
+    return _measured(resolved.filter(F.col("reason").isNull()))
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        *[F.col(lk.key).cast("long").alias(lk.key) for lk in LOOKUPS], *fact_measures(rows)
     ).select(*FACT_COLUMNS)
 
 

@@ -44,6 +44,11 @@ def test_order_extract_pushes_the_date_range_into_the_scan(spark):
     assert not [word for word in FORBIDDEN if word in text]
 
 
+def test_lines_of_all_orders_join_them_once(spark):
+    src = Sources(spark, data_dir("sf0.001"))
+    assert "LeftSemi" not in plan_text(extract.staged_orders(src, "2021-01-01", "2024-12-31"))
+
+
 @pytest.fixture
 def small_skew(spark):
     """Settings under which a few kilobytes of one key count as skew, and nothing is broadcast."""
