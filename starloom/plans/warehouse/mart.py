@@ -14,6 +14,7 @@ from starloom.functions.scalar import total_before_tax
 from starloom.plans.warehouse.dimensions import CITIES, CUSTOMERS, PRODUCTS, SALESPEOPLE, SUPPLIERS
 from starloom.plans.warehouse.facts import LOOKUPS
 from starloom.plans.warehouse.load import DATE_DIMENSION, Warehouse
+from starloom.session import tasks_for
 
 #: Columns that facts show of each member: (dimension, its columns and their names here).
 NAMED = (
@@ -75,9 +76,11 @@ def sales_by_place_and_period(warehouse: Warehouse) -> DataFrame:
     """Sums and distinct customers of the stored facts for each pair of place and period levels.
 
     Facts are summed up by city, month and customer first, so the sixteen
-    levels multiply these sums and not the facts. Customers are then counted
-    by one row each, which spreads even the grand total over many tasks.
+    levels multiply these sums and not the facts. The sums are then dealt by
+    customer: each task adds up the levels of its own customers, and only the
+    numbers of customers and the sums of each cell are shuffled again.
     """
+    facts = warehouse.visible_facts()
     dims = warehouse.dimensions()
     days = warehouse.dimension(DATE_DIMENSION).select("date_key", *(F.col(c).alias(f"_{c}") for c in PERIOD_LEVELS["month"]))
     places = dims[CITIES.name].select("city_key", *(F.col(c).alias(f"_{c}") for c in PLACE_LEVELS["city"]))
@@ -85,9 +88,10 @@ def sales_by_place_and_period(warehouse: Warehouse) -> DataFrame:
     keys = ["city_key", "customer_key", *(f"_{c}" for c in PERIOD_LEVELS["month"])]
     measures = ["fact_rows", "quantity", "total_before_tax", "total_after_tax"]
     reduced = (
-        warehouse.visible_facts().join(F.broadcast(days), "date_key").groupBy(*keys)
+        facts.join(F.broadcast(days), "date_key").groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("fact_rows"), *(F.sum(c).alias(c) for c in measures[1:]))
-        .join(places, "city_key").join(customers, "customer_key")
+        .join(places, "city_key").join(customers, "customer_key").drop("city_key", "customer_key")
+        .repartition(tasks_for(facts), "customer_name")
     )
     by_place = reduced.select("*", _levels("place_level", PLACE_LEVELS, reduced))
     cells = by_place.select("*", _levels("period_level", PERIOD_LEVELS, reduced))

@@ -89,6 +89,11 @@ def test_levels_of_place_and_period_add_up(spark, source, loaded):
     assert got == want
 
 
+def test_levels_are_shuffled_once_after_customers_are_counted(spark, source, loaded):
+    plan = jobs.sales_by_place_and_period(spark, source, loaded)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(place_level") == 1
+
+
 def test_missing_rows_are_the_rejected_ones(spark, source, loaded):
     rows = jobs.reconcile_warehouse(spark, source, target=loaded).collect()
     rejected = Warehouse(spark, loaded).rejects().filter("reason != 'no_line'").count()
