@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -263,6 +264,17 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.fit_toxicity(table, table.select("doc_id", F.lit(0).alias("toxic")), None) is None
 
 
+def test_toxicity_is_learned_from_all_labelled_texts(spark):
+    """Few texts that training starts with do not decide which words are known. The texts are made up for the test."""
+    text = lambda k: f"some words of text{k % 7} number{k % 9}" + (" slur" if k % 4 == 0 else "") + (" seldom" if k % 100 == 1 else "")
+    table = spark.createDataFrame([(k, text(k), int(k % 4 == 0)) for k in range(2000)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table, table.select("doc_id", "toxic"), None, 20)
+    (buckets, _), = toxicity.word_buckets(pa.array(["seldom"]))
+    assert (model.network.rows[buckets] > 0).all()
+    scores = toxicity.score_toxicity(table, model).join(table, "doc_id")
+    assert scores.filter((F.col("toxicity") >= toxicity.DECISION) == (F.col("toxic") == 1)).count() > 1900
+
+
 def test_word_ids_equal_the_vocabularys_own():
     """Texts made up for the test: word endings, marks, white space of all kinds and names of special tokens."""
     from tokenizers import Tokenizer
