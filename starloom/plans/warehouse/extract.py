@@ -20,6 +20,7 @@ from starloom.session import in_parallel
 from starloom.sources.sinks import materialise
 from starloom.sources.snapshots import (
     as_date,
+    join_over_time,
     latest_order_lines,
     snapshot_as_of,
     valid_on,
@@ -215,12 +216,26 @@ def _as_of(left: DataFrame, versions: dict[str, DataFrame], tag: str, left_id: s
     return left.join(v, cond, "left")
 
 
+def _items_over_time(versions: dict[str, DataFrame]) -> DataFrame:
+    """Each stock item's name and supplier name, from ``valid_from`` to ``valid_until``."""
+    items = versions["item"].select(
+        "item_id", F.col("item_from").alias("valid_from"), F.col("item_until").alias("valid_until"),
+        F.col("item_stock_item_name").alias("stock_item_name"), "item_supplier_id",
+    )
+    suppliers = versions["supp"].select(
+        "supp_id", F.col("supp_from").alias("valid_from"), F.col("supp_until").alias("valid_until"),
+        F.col("supp_supplier_name").alias("supplier_name"),
+    )
+    return join_over_time(items, suppliers, {"item_supplier_id": "supp_id"}).drop("item_supplier_id")
+
+
 def staged_orders(
     src: Sources,
     first: dt.date | str,
     last: dt.date | str,
     days: list[dt.date] | None = None,
     named: Callable[[DataFrame], DataFrame] = lambda orders: orders,
+    named_items: Callable[[DataFrame], DataFrame] = lambda items: items,
 ) -> DataFrame:
     """The orders stage for ``[first, last]`` without the emptiness guard.
 
@@ -231,6 +246,8 @@ def staged_orders(
     Customer, place and salesperson are found for each order before its lines
     join it, since an order has several. ``named`` can add columns to the orders
     at that point, or drop names that it has used; added columns follow the stage's.
+    Suppliers are found for each stock item and the time that it had them, so
+    lines are joined once for both. ``named_items`` is ``named`` for these items.
     """
     orders = orders_in_range(src, first, last, days).select(
         "order_id", "order_date", "customer_id", "salesperson_person_id"
@@ -252,10 +269,13 @@ def staged_orders(
         F.col("pers_logon_name").alias("logon_name"),
     ))
     kept = [c for c in rows.columns if c != "order_id"]
+    items = named_items(_items_over_time(versions))
+    added = [c for c in items.columns if c not in ("item_id", "valid_from", "valid_until", *ORDER_STAGE)]
+    # Written, as the versions are.
+    versions["item"] = materialise(
+        items.withColumnsRenamed({"valid_from": "item_from", "valid_until": "item_until"}), "versions_named_item"
+    )
     rows = _as_of(rows.join(lines, "order_id", "left"), versions, "item", "stock_item_id")
-    rows = _as_of(rows, versions, "supp", "item_supplier_id").withColumns({
-        "stock_item_name": F.col("item_stock_item_name"), "supplier_name": F.col("supp_supplier_name"),
-    })
     of_lines = ["quantity", "unit_price", "tax_rate", "stock_item_name", "supplier_name"]
     stage = [c for c in ORDER_STAGE if c in kept or c in of_lines]
-    return rows.select(*stage, *(c for c in kept if c not in stage))
+    return rows.select(*stage, *(c for c in kept if c not in stage), *added)

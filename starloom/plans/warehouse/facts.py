@@ -27,6 +27,7 @@ from starloom.plans.warehouse.dimensions import (
 from starloom.plans.warehouse.extract import ORDER_STAGE, staged_orders
 from starloom.session import in_parallel
 from starloom.sources.sinks import materialise
+from starloom.sources.snapshots import join_over_time
 from starloom.sources.tables import Sources
 
 FACT_COLUMNS = [
@@ -127,17 +128,25 @@ def resolve_orders(
 ) -> DataFrame:
     """``resolve_members`` of the orders stage, with fewer joins of many rows.
 
-    Members that an order names are looked up once for each order, and only
-    those that a line names for each line. The stage's place names are left out.
+    Members that an order names are looked up once for each order. Products and
+    suppliers are looked up for each stock item and time, and lines take both
+    from their item. Without ``carry``, names of members whose key was found are
+    NULL, so that lines move with keys alone.
     """
     tables = _lookup_tables(dims, carry, on_date)
     of_orders = {lk.reason: tables[lk.reason] for lk in LOOKUPS if lk.reason in ("customer", "city", "salesperson")}
-    places = ("city_name", "state_province_name", "country_name")
-    stage = staged_orders(src, first, last, days, lambda orders: _look_up(orders, of_orders).drop(
-        *places, *(c for c in (f"{r}__k{i}" for r in of_orders for i in range(3)))
-    ))
-    rows = _look_up(stage, {reason: table for reason, table in tables.items() if reason not in of_orders})
-    return _classify(rows, [c for c in ORDER_STAGE if c not in places], carry)
+    of_items = {reason: table for reason, table in tables.items() if reason not in of_orders}
+
+    def short(rows: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+        return rows if carry else rows.withColumns({
+            c: F.when(F.col(lk.key).isNull(), F.col(c)) for lk in LOOKUPS if lk.reason in lookups for c in lk.stage_cols
+        })
+
+    rows = staged_orders(
+        src, first, last, days, lambda orders: short(_look_up(orders, of_orders), of_orders),
+        lambda items: short(_look_up_over_time(items, of_items), of_items),
+    )
+    return _classify(rows, ORDER_STAGE, carry)
 
 
 def _lookup_tables(dims: dict[str, DataFrame], carry: bool, on_date: bool) -> dict[str, DataFrame]:
@@ -151,10 +160,34 @@ def _look_up(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     for lk in LOOKUPS:
         if lk.reason in tables:
             table = tables[lk.reason]
-            rows = rows.join(table, _match(rows, table, lk), "left")
+            rows = _found_once(rows.join(table, _match(rows, table, lk), "left"), lk)
     return rows
 
 
+def _found_once(rows: DataFrame, lk: Lookup) -> DataFrame:
+    """Keep the surrogate key where one member was found, without the columns used to find it."""
+    key = F.when(F.col(f"{lk.reason}__n") == 1, F.col(lk.key))
+    used = ["n", "start_date", "end_date", *(f"k{i}" for i in range(len(lk.dim_cols)))]
+    return rows.withColumn(lk.key, key).drop(*(f"{lk.reason}__{c}" for c in used))
+
+
+def _look_up_over_time(items: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """``_look_up`` for stock items with a time: they are cut where a member's next version begins."""
+    for lk in LOOKUPS:
+        if lk.reason not in tables:
+            continue
+        table, start, end = tables[lk.reason], f"{lk.reason}__start_date", f"{lk.reason}__end_date"
+        if start in table.columns:
+            periods = table.withColumns({
+                "valid_from": F.col(start).cast("timestamp_ntz"), "valid_until": F.date_add(end, 1).cast("timestamp_ntz"),
+            }).drop(start, end)
+            names = {c: f"{lk.reason}__k{i}" for i, c in enumerate(lk.stage_cols)}
+            items = _found_once(join_over_time(items, periods, names), lk)
+        else:
+            items = _look_up(items, {lk.reason: table})
+    return items
+
+
 def _classify(rows: DataFrame, keep: list[str], carry: bool) -> DataFrame:
     """The columns ``keep``, the surrogate keys of members found once, and the first reason against a fact."""
     no_line = F.col("quantity").isNull() & F.col("tax_rate").isNull()
@@ -163,16 +196,14 @@ def _classify(rows: DataFrame, keep: list[str], carry: bool) -> DataFrame:
     )
     reason = F.when(no_line, F.lit("no_line")).when(null_measure, F.lit("null_measure"))
     for lk in LOOKUPS:
-        found_once = F.coalesce(F.col(f"{lk.reason}__n"), F.lit(0)) == 1
-        reason = reason.when(~found_once, F.lit(lk.reason))
-    keys = [F.when(F.col(f"{lk.reason}__n") == 1, F.col(lk.key)).alias(lk.key) for lk in LOOKUPS]
+        reason = reason.when(F.col(lk.key).isNull(), F.lit(lk.reason))
     carried = (
         [F.col(f"{lk.reason}__{out}").alias(out) for lk in LOOKUPS for _, out in lk.carried
          if out not in keep]
         if carry
         else []
     )
-    return rows.select(*keep, *keys, *carried, reason.alias("reason"))
+    return rows.select(*keep, *(lk.key for lk in LOOKUPS), *carried, reason.alias("reason"))
 
 
 def fact_measures(rows: DataFrame) -> list[Column]:

@@ -281,9 +281,7 @@ class Warehouse:
             dates = self.add_dates(first, last)
         load_id = uuid.uuid4().hex
         resolved = resolve_orders(src, first, last, dims, days, on_date=on_date)
-        # Facts hold keys only; names are written for rejected rows alone.
-        names = ("customer_name", "stock_item_name", "logon_name", "supplier_name")
-        resolved = resolved.withColumns({c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in names})
+        resolved = resolved.drop("city_name", "state_province_name", "country_name")
         if days is None:
             length = (as_date(last) - as_date(first)).days + 1
             days = [as_date(first) + dt.timedelta(days=k) for k in range(length)]
@@ -308,7 +306,7 @@ class Warehouse:
         facts = _measured(within.filter(F.col("reason").isNull()).hint("rebalance", "order_date"))
         (facts.withColumn("load_id", F.lit(load_id)).write.mode("append")
          .partitionBy("date_key", "load_id").parquet(self.facts_path))
-        rejects = within.filter(F.col("reason").isNotNull()).hint("rebalance", "order_date").select(
+        rejects = self._named(within.filter(F.col("reason").isNotNull())).hint("rebalance", "order_date").select(
             date_key("order_date").alias("date_key"), "order_date", "customer_name",
             "stock_item_name", "logon_name", "supplier_name", "reason",
             F.lit(load_id).alias("load_id"),
@@ -336,6 +334,15 @@ class Warehouse:
         )
         log.coalesce(1).write.mode("append").parquet(self.days_path)
 
+    def _named(self, rejects: DataFrame) -> DataFrame:
+        """Rejected rows with the names of those members that were found for them."""
+        for lk in LOOKUPS:
+            if lk.reason != "city":
+                (name,), (column,) = lk.stage_cols, lk.dim_cols
+                members = self.dimension(lk.dimension).select(lk.key, F.col(column).alias("_name"))
+                rejects = rejects.join(members, lk.key, "left").withColumn(name, F.coalesce(name, "_name")).drop("_name")
+        return rejects
+
     def stored_watermark(self) -> dt.datetime | None:
         marks = read_parquet_or_none(self.spark, self.watermark_path)
         if marks is None:

@@ -74,6 +74,44 @@ def version_intervals(versions: DataFrame, member_id: str) -> DataFrame:
     )
 
 
+def _with_gaps(periods: DataFrame, member: list[str]) -> DataFrame:
+    """``periods`` and a row for each time that a member has none; its other columns are NULL."""
+    in_order = Window.partitionBy(*member).orderBy("valid_from")
+    placed = periods.withColumns({
+        "_before": F.lag("valid_until").over(in_order), "_next": F.lead("valid_from").over(in_order),
+        "_first": F.row_number().over(in_order) == 1,
+    })
+    earlier = placed.filter("_first or _before < valid_from").select(
+        *member, F.col("_before").alias("valid_from"), F.col("valid_from").alias("valid_until")
+    )
+    later = placed.filter("_next is null and valid_until is not null").select(
+        *member, F.col("valid_until").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_until")
+    )
+    return periods.unionByName(earlier.unionByName(later), allowMissingColumns=True)
+
+
+def join_over_time(rows: DataFrame, periods: DataFrame, same: dict[str, str]) -> DataFrame:
+    """Left-join ``rows`` to the ``periods`` of their member, cut wherever another period counts.
+
+    Both have a time from ``valid_from`` to ``valid_until`` (NULL: no end), and
+    ``same`` maps columns of ``rows`` to those that name a member in ``periods``.
+    A member's periods must not overlap. A row keeps its time as a whole: in
+    parts without a period the columns of ``periods`` are NULL.
+    """
+    whole = _with_gaps(periods.filter("valid_from is not null"), list(same.values())).withColumnsRenamed(
+        {"valid_from": "_from", "valid_until": "_until"}
+    )
+    meets = (
+        (F.col("_from").isNull() | F.col("valid_until").isNull() | (F.col("_from") < F.col("valid_until")))
+        & (F.col("_until").isNull() | (F.col("_until") > F.col("valid_from")))
+    )
+    for own, other in same.items():
+        meets = meets & (rows[own] == whole[other])
+    return rows.join(whole, meets, "left").withColumns({
+        "valid_from": F.greatest("valid_from", "_from"), "valid_until": F.least("valid_until", "_until"),
+    }).drop("_from", "_until", *(whole[c] for c in same.values()))
+
+
 def valid_on(day: Column, valid_from: Column, valid_until: Column) -> Column:
     """The version is valid at the end of ``day`` (a date column)."""
     edge = F.date_add(day, 1).cast("timestamp_ntz")

@@ -12,9 +12,10 @@ from starloom.plans import revenue, revenue_reference_sql
 from starloom.plans.warehouse import dimensions as dm
 from starloom.plans.warehouse import jobs, mart
 from starloom.plans.warehouse.extract import staged_orders
+from starloom.plans.warehouse.facts import resolve_orders
 from starloom.plans.warehouse.load import Warehouse
 from starloom.sources.sinks import SnapshotStore
-from starloom.sources.snapshots import valid_on, version_intervals
+from starloom.sources.snapshots import join_over_time, valid_on, version_intervals
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,26 @@ def test_an_earlier_version_counts_again_after_one_within_it(spark):
     assert found.count() == 11
 
 
+def test_rows_are_cut_where_another_period_counts_and_keep_gaps(spark):
+    day = lambda month: dt.datetime(2024, month, 1)
+    times = "valid_from timestamp_ntz, valid_until timestamp_ntz"
+    items = spark.createDataFrame([("a", 1, day(2), None), ("b", 2, day(1), day(3)), ("c", None, day(1), None)], f"item string, id long, {times}")
+    periods = spark.createDataFrame([(7, 1, day(1), day(4)), (8, 1, day(6), day(9))], f"name long, member long, {times}")
+    found = join_over_time(items, periods, {"id": "member"})
+    assert found.columns == ["item", "id", "valid_from", "valid_until", "name"]
+    assert sorted((r.item, r.valid_from.month, r.valid_until and r.valid_until.month, r.name) for r in found.collect()) == [
+        ("a", 2, 4, 7), ("a", 4, 6, None), ("a", 6, 9, 8), ("a", 9, None, None), ("b", 1, 3, None), ("c", 1, None, None),
+    ]
+
+
+def test_lines_find_product_and_supplier_with_one_join(spark, small, loaded):
+    dims = Warehouse(spark, loaded).dimensions()
+    for on_date in (False, True):
+        plan = resolve_orders(small, "2021-01-01", "2024-12-31", dims, on_date=on_date)._jdf.queryExecution().executedPlan().toString()
+        assert "versions_named_item" in plan
+        assert not [name for name in ("versions_supp", "lookup_product", "lookup_supplier") if name in plan]
+
+
 def test_report_of_the_stored_warehouse_equals_the_computed_one(spark, source, loaded):
     stored = jobs.order_facts_report(spark, source, "2024-10-01", loaded)
     computed = jobs.order_facts_report(spark, source, "2024-10-01")
