@@ -21,6 +21,7 @@ from starloom.plans.warehouse import dimensions as dm
 from starloom.plans.warehouse import extract as ex
 from starloom.plans.warehouse import mart, report
 from starloom.plans.warehouse.facts import build_order_facts as build_facts
+from starloom.plans.warehouse.facts import resolve_orders
 from starloom.plans.warehouse.load import (
     DATE_DIMENSION,
     EMPTY_DAY,
@@ -483,5 +484,5 @@ def reconcile_warehouse(spark, source_dir, first=FIRST_DAY, last=LAST_DAY, targe
     wh = _stored(spark, source_dir, target)
     src = Sources(spark, source_dir)
     with enough_tasks(src.order_lines):
-        stage = materialise(ex.staged_orders(src, first, last), "staged")
+        stage = materialise(resolve_orders(src, first, last, wh.dimensions()), "staged")
     return mart.reconcile(stage, wh)

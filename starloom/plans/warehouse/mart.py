@@ -119,6 +119,8 @@ def reconcile(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
     Both sides are summed up by member and then added to one table, so a NULL
     name is a member like any other and members of one side only show up too.
     ``missing_rows`` and ``missing_total`` are what the stage has and the facts lack.
+    A stage with surrogate keys may leave out the names of the members that they
+    name (see ``resolve_orders``); these are added to the sums.
     """
     dims, facts = warehouse.dimensions(), warehouse.visible_facts()
     staged = stage.filter(F.col("quantity").isNotNull() | F.col("tax_rate").isNotNull()).withColumn(
@@ -127,10 +129,16 @@ def reconcile(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
     parts = []
     for dimension, spec, staged_names, names in COMPARED:
         columns = ["member", "state_prov_name", "country_name"][: len(names)]
-        source = staged.groupBy(*(F.col(c).alias(out) for c, out in zip(staged_names, columns))).agg(
+        members = dims[spec.name].select(spec.key, *(F.col(c).alias(out) for c, out in zip(names, columns)))
+        keys = [spec.key] if spec.key in stage.columns else []
+        source = staged.groupBy(*(F.col(c).alias(out) for c, out in zip(staged_names, columns)), *keys).agg(
             F.count(F.lit(1)).alias("staged_rows"), F.sum("_total").alias("staged_total")
         )
-        members = dims[spec.name].select(spec.key, *(F.col(c).alias(out) for c, out in zip(names, columns)))
+        if keys:
+            found = members.withColumnsRenamed({c: f"_{c}" for c in columns})
+            source = source.join(found, spec.key, "left").withColumns({
+                c: F.when(F.col(spec.key).isNull(), F.col(c)).otherwise(F.col(f"_{c}")) for c in columns
+            }).drop(spec.key, *(f"_{c}" for c in columns))
         loaded = (
             facts.groupBy(spec.key).agg(F.count(F.lit(1)).alias("loaded_rows"), F.sum("total_before_tax").alias("loaded_total"))
             .join(members, spec.key).drop(spec.key)

@@ -72,6 +72,13 @@ def test_lines_find_product_and_supplier_with_one_join(spark, small, loaded):
         assert not [name for name in ("versions_supp", "lookup_product", "lookup_supplier") if name in plan]
 
 
+def test_a_stage_with_keys_compares_like_one_with_names(spark, small, loaded):
+    wh, days = Warehouse(spark, loaded), ("2021-01-01", "2024-12-31")
+    with_keys = resolve_orders(small, *days, wh.dimensions())
+    assert with_keys.filter("customer_key is not null and customer_name is not null").isEmpty()
+    assert rows_of(mart.reconcile(with_keys, wh)) == rows_of(mart.reconcile(staged_orders(small, *days), wh))
+
+
 def test_report_of_the_stored_warehouse_equals_the_computed_one(spark, source, loaded):
     stored = jobs.order_facts_report(spark, source, "2024-10-01", loaded)
     computed = jobs.order_facts_report(spark, source, "2024-10-01")
