@@ -19,6 +19,7 @@ def sample_by_label(rows: DataFrame, label: str, per_label: int, key: str = "tex
 
     Rows are chosen by a hash of ``key``, so a rerun chooses the same ones, and
     rows with equal keys are chosen together. NULL labels are left out.
+    There are few labels, so their counts go to the rows, which are not shuffled.
     """
     counts = (
         rows.filter(F.col(label).isNotNull())
@@ -26,7 +27,7 @@ def sample_by_label(rows: DataFrame, label: str, per_label: int, key: str = "tex
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
     return (
-        rows.join(counts, F.col(label) == F.col("_label"))
+        rows.join(F.broadcast(counts), F.col(label) == F.col("_label"))
         .filter(chance(key, "sample") * F.col("_rows") < per_label)
         .drop("_label", "_rows")
     )

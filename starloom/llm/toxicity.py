@@ -234,7 +234,8 @@ def encode_labelled(documents: DataFrame, labels: DataFrame, languages: Language
     ``checked`` rows set the thresholds, and only these get a language.
     """
     known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = documents.select("doc_id", "text").join(known, "doc_id").select(
+    # Labels grow with the documents, so they are never sent to every task.
+    rows = documents.select("doc_id", "text").join(known.hint("merge"), "doc_id").select(
         "text", "toxic", (chance("doc_id", "thresholds") < _CHECKED).alias("checked"), "doc_id"
     )
 
