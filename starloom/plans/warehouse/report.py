@@ -108,12 +108,17 @@ def order_facts_report(
 def ranked_rows(rows: DataFrame) -> DataFrame:
     """The report's columns from facts with their attributes: adds the rank and the running average."""
     # Written once: both windows and the final rows read it instead of re-running the joins.
-    rows = materialise(rows, "report_rows")
+    rows = materialise(rows.withColumn("_row", F.monotonically_increasing_id()), "report_rows")
+    # Both are found without the attributes, so that rows as a whole are shuffled once.
+    to_rank = rows.select("_row", "customer_category_name", "total_after_tax", "date_key")
     ranked = rank_with_gaps(
-        rows, ["customer_category_name"], ["total_after_tax", "date_key"], "customer_category_rank"
+        to_rank, ["customer_category_name"], ["total_after_tax", "date_key"], "customer_category_rank"
+    ).select("_row", "customer_category_rank")
+    to_average = rows.select("_row", "customer_name", "total_after_tax", "date_key")
+    averaged = running_average(to_average, "customer_name", "date_key", "total_after_tax", "avg_by_date").select(
+        "_row", "avg_by_date"
     )
-    averaged = running_average(ranked, "customer_name", "date_key", "total_after_tax", "avg_by_date")
-    return averaged.select(*[F.col(c).cast(t).alias(c) for c, t in REPORT_COLUMNS])
+    return rows.join(ranked, "_row").join(averaged, "_row").select(*[F.col(c).cast(t).alias(c) for c, t in REPORT_COLUMNS])
 
 
 def category_revenue_by_month(

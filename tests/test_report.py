@@ -16,6 +16,18 @@ def test_order_facts_report_matches_reference(small):
     assert_same_rows(result, data_dir("sf0.001"), reference_sql.ORDER_FACTS_REPORT)
 
 
+def test_wide_rows_of_the_report_are_shuffled_once(spark, small):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = report.order_facts_report(small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "website_url" in line]
+    assert len(scans) == 1 and plan.count("Exchange hashpartitioning(_row#") == 3
+
+
 def test_facts_and_rejects_partition_the_stage(small):
     stage = staged_orders(small, "2021-01-01", "2024-12-31")
     built = build_order_facts(stage, first_load_all(small, "2024-12-31"))
